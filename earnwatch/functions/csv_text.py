@@ -11,36 +11,41 @@ from pyspark.sql import functions as F
 
 from earnwatch.functions.money import AMOUNT
 
-# The field values that stand for "no value".
+# The field values that stand for "no value", quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_RECORD = rf'\A(?:(?:"{_QUOTED}"|{_BARE}),)++\z'
+_FIELD_CONTENT = rf'"?+((?<="){_QUOTED}|{_BARE})"?,'
 _AMOUNT = r"\A-?[0-9]++(?:[.][0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, each still in its quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of a record without their enclosing quotes; null if the quoting is broken."""
+    terminated = F.concat(record, F.lit(","))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), quoted_fields
+        terminated.rlike(_RECORD), F.regexp_extract_all(terminated, F.lit(_FIELD_CONTENT), 1)
     )
 
 
-def field_value(field: Column) -> Column:
-    """The text of one field of :func:`split_record`; null for a null token, quoted or not."""
-    no_value = field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(no_value, None).when(field.startswith('"'), unquoted).otherwise(field)
+def is_null_token(field: Column) -> Column:
+    """Whether a field stands for no value."""
+    return field.rlike(rf"\A(?:{'|'.join(NULL_TOKENS)})\z")
 
 
-def parse_amount(text: Column) -> Column:
+def parse_text(field: Column) -> Column:
+    """A field as text, with doubled quotes undone; null for a null token."""
+    return F.when(~is_null_token(field), F.replace(field, F.lit('""'), F.lit('"')))
+
+
+def parse_amount(field: Column) -> Column:
     """A plain decimal number to the nearest cent; null for other text or too large a number."""
-    return F.when(text.rlike(_AMOUNT), text.try_cast(AMOUNT))
+    return F.when(field.rlike(_AMOUNT), field.try_cast(AMOUNT))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(field: Column) -> Column:
     """A real ``YYYY-MM-DD`` day; null for any other text."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when(field.rlike(_DATE), field.try_cast("date"))

@@ -42,9 +42,26 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value)).cast(TOTAL)
 
 
+def as_cents(value: Column) -> Column:
+    """An income in whole cents. Any share of a gross less three deductions fits 64 bits."""
+    return (value * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    """The income that :func:`as_cents` was given."""
+    return (cents * CENT).cast(INCOME)
+
+
 def floor_divide(value: Column, step: Column) -> Column:
-    """How many whole positive ``step``s fit into ``value``, towards minus infinity.
+    """Exactly how many whole positive ``step``s fit into ``value``, towards minus infinity.
 
-    ``floor(value / step)`` is not exact, since Spark cuts a quotient to a fixed scale first.
+    ``floor(value / step)`` is not exact, since Spark cuts a quotient to a fixed scale first, and
+    a decimal remainder is slow. So a quotient of ordinary size is estimated in doubles and then
+    settled by one exact multiplication.
     """
-    return F.call_function("div", value - F.pmod(value, step), step)
+    estimate = F.rint(value.cast("double") / step.cast("double"))
+    nearest = estimate.try_cast("int")
+    return F.coalesce(
+        nearest.cast("long") - (value < nearest * step).cast("long"),
+        F.call_function("div", value - F.pmod(value, step), step),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnwatch.graphs.shuffling import shuffled, unshuffled
@@ -14,7 +14,7 @@ from earnwatch.scale.snapshots import Snapshot, snapshot
 ENDS = ("source", "target")
 
 # Trimming goes on while a pass keeps at most this share of the edges.
-_TRIM_YIELD = 0.7
+_TRIM_YIELD = 0.3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,8 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = snapshot(_undirected(edges))
     merges: list[Snapshot] = []
     while remaining.count or not merges:
-        merges.append(snapshot(_first_neighbours(remaining.frame, seed=len(merges))))
-        merged = _with_ends(remaining.frame, merges[-1], "component")
+        merge = snapshot(_first_neighbours(remaining.frame, seed=len(merges)))
+        merges.append(merge)
+        merged = with_ends(remaining.frame, merge.frame, merge.size)
         contracted = merged.select(*(F.col(f"{end}_component").alias(end) for end in ENDS))
         remaining = remaining.advance(_undirected(contracted))
 
@@ -42,50 +43,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def strong_components(edges: Snapshot) -> DataFrame:
     """Each ``node`` on a cycle with a ``component`` id shared by all nodes on a cycle with it.
 
     Every node learns the first node, in a shuffled order, that reaches it and the first that it
     reaches. If those are one node, it is in that node's component. An edge whose ends disagree on
     either cannot lie within a component, so the graph falls apart and the rest is solved alike.
     """
-    remaining = _trim(snapshot(edges.select(*ENDS).where(_is_proper()).distinct()))
-    found = [remaining.frame.limit(0).toDF("node", "component")]
-    while remaining.count:
-        marks = _first_reachers(remaining.frame, seed=len(found))
-        within = _with_ends(remaining.frame, marks, "upstream", "downstream").where(
-            (F.col("source_upstream") == F.col("target_upstream"))
-            & (F.col("source_downstream") == F.col("target_downstream"))
-        )
-        pivot = F.when(F.col("source_upstream") == F.col("source_downstream"), F.col("source_upstream"))
-        sorted_out = remaining.advance(
-            within.select(*ENDS, pivot.alias("component")), open=F.col("component").isNull()
+    upstream, downstream = F.col("source_upstream"), F.col("source_downstream")
+    ends_agree = (upstream == F.col("target_upstream")) & (downstream == F.col("target_downstream"))
+    unsolved = F.col("component").isNull()
+    remaining = _trim(edges)
+    found: list[DataFrame] = []
+    while True:
+        reachers = _first_reachers(remaining, seed=len(found))
+        kept = reachers.advance(
+            with_ends(remaining, _by_direction(reachers.frame), reachers.size)
+            .where(ends_agree)
+            .select(*ENDS, F.when(upstream == downstream, upstream).alias("component")),
+            unsolved=unsolved,
         )
-        marks.discard()
-        solved = sorted_out.frame.where(F.col("component").isNotNull())
-        found.append(solved.select(F.col("source").alias("node"), "component"))
-        if not sorted_out.tallies["open"]:
-            break
-        remaining = _trim(snapshot(sorted_out.frame.where(F.col("component").isNull()).select(*ENDS)))
-    return reduce(DataFrame.unionByName, found).distinct()
+        found.append(kept.frame.where(~unsolved).select(F.col("source").alias("node"), "component"))
+        if not kept.tallies["unsolved"]:
+            return reduce(DataFrame.union, found).distinct()
+        remaining = kept.frame.where(unsolved).select(*ENDS)
+
+
+def with_ends(edges: DataFrame, nodes: DataFrame, nodes_size: int) -> DataFrame:
+    """The edges between listed nodes, with their columns as ``source_*`` and ``target_*``."""
+    for end in ENDS:
+        renamed = nodes.toDF(*(end if n == "node" else f"{end}_{n}" for n in nodes.columns))
+        edges = lookup(edges, renamed, [end], "inner", nodes_size)
+    return edges
 
 
-def _is_proper():
-    return F.col("source") != F.col("target")
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.select(*ENDS).where(F.col("source") != F.col("target"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(_is_proper())
-        .select(F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target"))
-        .distinct()
-    )
+    ordered = _without_loops(edges).select(F.least(*ENDS), F.greatest(*ENDS))
+    return ordered.toDF(*ENDS).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as it is, with ``forward`` true, and reversed."""
 
-    def edge(forward: bool, source: str, target: str):
+    def edge(forward: bool, source: str, target: str) -> Column:
         return F.struct(
             F.lit(forward).alias("forward"),
             F.col(source).alias("source"),
@@ -95,16 +99,6 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(edge(True, *ENDS), edge(False, *reversed(ENDS)))))
 
 
-def _with_ends(edges: DataFrame, nodes: Snapshot, *names: str) -> DataFrame:
-    """Add the named columns of both end nodes, as ``source_<name>`` and ``target_<name>``."""
-    for end in ENDS:
-        values = nodes.frame.select(
-            F.col("node").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in names)
-        )
-        edges = lookup(edges, values, [end], "inner", nodes.size)
-    return edges
-
-
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     first = F.least(shuffled("node", seed), F.col("first_neighbour"))
     return (
@@ -115,52 +109,65 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _trim(edges: Snapshot) -> Snapshot:
-    """Drop edges that nothing leads into or out of, for as long as that pays."""
-    while edges.count:
-        kept = edges.frame
+def _trim(edges: Snapshot) -> DataFrame:
+    """Drop the edges that nothing leads into or out of, for as long as that pays."""
+    while True:
+        kept = _without_loops(edges.frame)
         for end, other in (ENDS, reversed(ENDS)):
             continued = edges.frame.select(F.col(other).alias(end)).distinct()
             kept = lookup(kept, continued, [end], "left_semi", edges.size)
-        count_before, edges = edges.count, edges.advance(kept.select(*ENDS))
-        if edges.count > _TRIM_YIELD * count_before:
-            break
-    return edges
+        trimmed = snapshot(kept)
+        if not 0 < trimmed.count <= _TRIM_YIELD * edges.count:
+            return trimmed.frame
+        edges = trimmed
 
 
 def _first_reachers(edges: DataFrame, seed: int) -> Snapshot:
-    """For each node the first node ``upstream`` and the first ``downstream``, itself included."""
+    """Per node and direction, the ``first`` node to reach it; no row if no cycle can reach it.
+
+    Besides its neighbours, a node hears from the node that it has taken as first and from ``top``,
+    a pointer that doubles along stretches where each node has one way in. A node drops out when
+    its top or all its neighbours have, so a dangling chain goes in logarithmically many passes.
+    """
     arrows = _both_ways(edges.select(*(shuffled(end, seed).alias(end) for end in ENDS)))
-    ends = F.explode(F.array(*ENDS)).alias("node")
+    arrows = arrows.withColumnRenamed("target", "node")
     state = snapshot(
-        arrows.select("forward", "source", ends)
-        .groupBy("forward", "node")
-        .agg(F.min(F.least("source", "node")).alias("first"))
+        arrows.groupBy("forward", "node").agg(
+            F.least(F.min("source"), "node").alias("first"),
+            F.when(F.count("*") == 1, F.min("source")).otherwise(F.col("node")).alias("top"),
+        )
     )
+    pointer = F.col("pointer")
     while True:
-        # A node also hears from the node that it has taken as first, which skips the path between.
-        shortcuts = state.frame.select(
-            "forward",
-            F.col("first").alias("source"),
-            F.col("node").alias("target"),
-            F.col("first").alias("before"),
+        pointers = state.frame.withColumn("held", F.col("first")).unpivot(
+            ["forward", "node", "held"], ["first", "top"], "pointer", "source"
         )
-        offers = lookup(
-            shortcuts.unionByName(arrows, allowMissingColumns=True),
-            state.frame.select("forward", F.col("node").alias("source"), "first"),
+        heard = lookup(
+            pointers.unionByName(arrows, allowMissingColumns=True),
+            state.frame.select("forward", F.col("node").alias("source"), "first", "top"),
             ["forward", "source"],
             table_size=state.size,
         )
-        advanced = offers.groupBy("forward", F.col("target").alias("node")).agg(
-            F.min("first").alias("first"), (F.min("first") < F.min("before")).alias("changed")
+        advanced = heard.groupBy("forward", "node").agg(
+            F.least(F.min("first"), F.min("held")).alias("first"),
+            F.min(F.when(pointer == "top", F.col("top"))).alias("top"),
+            F.bool_or(pointer.isNull()).alias("has_neighbour"),
+            (F.min("first") < F.min("held")).alias("changed"),
         )
-        state = state.advance(advanced, changed=F.col("changed"))
+        alive = F.col("has_neighbour") & F.col("top").isNotNull()
+        state = state.advance(advanced.where(alive), changed=F.col("changed"))
         if not state.tallies["changed"]:
-            break
-    forward = F.col("forward")
-    return state.advance(
-        state.frame.groupBy(unshuffled(F.col("node")).alias("node")).agg(
-            F.min(F.when(forward, F.col("first"))).alias("upstream"),
-            F.min(F.when(~forward, F.col("first"))).alias("downstream"),
+            return state
+
+
+def _by_direction(reachers: DataFrame) -> DataFrame:
+    """The nodes left in both directions, with their ``upstream`` and ``downstream`` first."""
+    forward, first = F.col("forward"), F.col("first")
+    return (
+        reachers.groupBy(unshuffled(F.col("node")).alias("node"))
+        .agg(
+            F.min(F.when(forward, first)).alias("upstream"),
+            F.min(F.when(~forward, first)).alias("downstream"),
         )
+        .dropna()
     )

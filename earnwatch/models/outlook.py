@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ _RECENT_MONTHS = 12
 # With fewer examples than this, nothing is fitted and a plain rule stands in.
 _LEAST_EXAMPLES = 30
 
-_SWING_FEATURES = ("swing", "previous_swing", "mean_swing", "novelty")
+_SWING_FEATURES = ("swing", "previous_swing", "novelty")
 _STATUS_FEATURES = (*_SWING_FEATURES, "standing", "unproven_standing", "mandatory_share")
 
 
@@ -43,7 +43,7 @@ def next_month_status(ledger: DataFrame, policy: Policy) -> DataFrame:
         model = estimator.fit(_examples(history, _STATUS_FEATURES, label))
         probability = 1 / (1 + F.exp(-_linear_score(model, _STATUS_FEATURES)))
     else:
-        months = F.least("history_months", F.lit(_RECENT_MONTHS))
+        months = F.col("history_months")
         probability = (F.col("mandatory_share") * months + 0.5) / (months + 1)
     return _latest(history, policy).select(c.EARNER, "last_net", probability.alias("probability"))
 
@@ -78,9 +78,6 @@ def _history(ledger: DataFrame, policy: Policy) -> Snapshot:
     def swing(of_level: Column) -> Column:
         return _limited(of_level - usual, _LARGEST_SWING)
 
-    def mean(value_of) -> Column:
-        return F.aggregate(levels, F.lit(0.0), lambda so_far, x: so_far + value_of(x)) / size
-
     median = (F.get(levels, F.shiftright(size - 1, 1)) + F.get(levels, F.shiftright(size, 1))) / 2
     features = (
         earner_months(ledger.where(F.col(c.PERIOD) < policy.period), policy)
@@ -88,6 +85,7 @@ def _history(ledger: DataFrame, policy: Policy) -> Snapshot:
         .withColumns(
             {
                 "history_months": F.count("*").over(so_far).cast("int"),
+                "mandatory_share": F.avg((level >= 0).cast("int")).over(so_far),
                 "levels": F.sort_array(recent_levels),
                 "previous_level": F.coalesce(F.lag(level).over(timeline()), level),
                 "next_level": F.when(goes_on, F.lead(level).over(timeline())),
@@ -103,11 +101,10 @@ def _history(ledger: DataFrame, policy: Policy) -> Snapshot:
             usual,
             swing(level).alias("swing"),
             swing(F.col("previous_level")).alias("previous_swing"),
-            mean(swing).alias("mean_swing"),
             (1 / size).alias("novelty"),
             _limited(usual, _LARGEST_LEVEL).alias("standing"),
             (_limited(usual, _LARGEST_LEVEL) / size).alias("unproven_standing"),
-            mean(lambda x: (x >= 0).cast("double")).alias("mandatory_share"),
+            "mandatory_share",
         )
     )
     following = F.col("next_level")
@@ -124,7 +121,9 @@ def _examples(history: Snapshot, features: Sequence[str], label: Column) -> Data
     return assembler.transform(labelled).select("features", "label")
 
 
-def _linear_score(model, features: Sequence[str]) -> Column:
+def _linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

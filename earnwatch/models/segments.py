@@ -23,7 +23,7 @@ FEATURES = (*_SHARES, "mandatory_share")
 
 
 def earner_profiles(ledger: DataFrame, policy: Policy) -> DataFrame:
-    """Each earner's components as shares of gross, and the share of their rows that is mandatory."""
+    """Each earner's components as shares of gross, and the mandatory share of their rows."""
 
     def share_of_gross(component: str) -> Column:
         share = or_zero(F.sum(component)).cast("double") / F.sum(c.GROSS).cast("double")
@@ -49,7 +49,9 @@ def earner_segments(
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         profiles.frame
     )
-    model = KMeans(k=segments, maxIter=50, tol=1e-3, seed=seed).fit(points.select("features"))
+    # The block solver fails when there are fewer different profiles than segments.
+    estimator = KMeans(k=segments, maxIter=50, tol=1e-3, seed=seed, solver="row")
+    model = estimator.fit(points.select("features"))
     exposure = [centre[-1] for centre in model.clusterCenters()]
     by_exposure = sorted(range(len(exposure)), key=exposure.__getitem__)
     segment = F.array_position(F.lit(by_exposure), F.col("prediction")) - 1

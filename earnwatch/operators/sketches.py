@@ -2,48 +2,54 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
 from earnwatch import labels
 from earnwatch.functions import rules
+from earnwatch.functions.money import as_cents, from_cents
 from earnwatch.functions.periods import month_number
 from earnwatch.operators.classification import attributed, classify, dated
 from earnwatch.policy import Policy
 from earnwatch.scale.joins import heavy_buckets, key_bucket
 
+_MERGE_BRANCHES = 256
 
-def net_quantiles(ledger: DataFrame, policy: Policy, rank_error: float = 0.001) -> DataFrame:
+
+def net_quantiles(ledger: DataFrame, policy: Policy, sketch_size: int = 4096) -> DataFrame:
     """Percentiles 1 to 99 of both actual nets, per month and for ``ALL`` months.
 
-    An estimate's rank is off by at most ``rank_error`` times the number of rows.
+    Each estimate is a net that occurs, read from a KLL sketch. At the default size its rank is
+    within 0.1% of the rows with 99% confidence, and a smaller month is exact.
     """
-    fractions = [percent / 100 for percent in range(1, 100)]
-
-    def summary(position: str, net: str) -> Column:
-        return F.struct(
-            F.lit(position).alias("income_position"),
-            F.percentile_approx(net, fractions, round(1 / rank_error)).alias("estimates"),
-            F.min(net).alias("least"),
-            F.max(net).alias("greatest"),
-        )
-
-    positions = F.array(summary("defense", c.NET), summary("conservative", c.CONSERVATIVE_NET))
-    # The sketch works in doubles, which can put a huge amount a few cents outside the range.
-    estimate = F.least(F.greatest("estimate", "least"), "greatest")
+    nets = {"defense": c.NET, "conservative": c.CONSERVATIVE_NET}
+    merged = [F.kll_merge_agg_bigint(position, sketch_size).alias(position) for position in nets]
+    fractions = F.lit(np.arange(1, 100) / 100)
     return (
         classify(dated(ledger).where(F.col(c.GROSS).isNotNull()), policy)
+        .select(c.PERIOD, _branch(), *(as_cents(F.col(net)).alias(p) for p, net in nets.items()))
+        .groupBy(c.PERIOD, "branch")
+        .agg(*(F.kll_sketch_agg_bigint(position, sketch_size).alias(position) for position in nets))
+        .groupBy(c.PERIOD)
+        .agg(*merged)
         .rollup(c.PERIOD)
-        .agg(F.count("*").alias(c.HEAD_COUNT), positions.alias("positions"))
-        .select(c.PERIOD, c.HEAD_COUNT, F.inline("positions"))
-        .select("*", F.posexplode("estimates").alias("index", "estimate"))
+        .agg(*merged)
+        .unpivot(c.PERIOD, list(nets), "income_position", "sketch")
         .select(
             F.coalesce(c.PERIOD, F.lit(labels.ALL)).alias(c.PERIOD),
             "income_position",
+            F.kll_sketch_get_n_bigint("sketch").alias(c.HEAD_COUNT),
+            F.kll_sketch_get_quantile_bigint("sketch", fractions).alias("estimates"),
+        )
+        .select("*", F.posexplode("estimates").alias("index", "cents"))
+        .select(
+            c.PERIOD,
+            "income_position",
             (F.col("index") + 1).alias("percentile"),
             c.HEAD_COUNT,
-            estimate.alias("net_estimate"),
+            from_cents(F.col("cents")).alias("net_estimate"),
         )
     )
 
@@ -55,7 +61,7 @@ def distinct_earners(ledger: DataFrame, policy: Policy, precision_bits: int = 15
     standard error is about 0.6%.
     """
     # The sketch would skip an empty id, but not that id's hash.
-    sketch = F.hll_sketch_agg(F.xxhash64(c.EARNER), precision_bits)
+    earner = F.xxhash64(c.EARNER).alias(c.EARNER)
     status = rules.status_of(rules.defense_net(policy), policy.threshold)
     months = Window.partitionBy(c.STATUS).orderBy(month_number())
 
@@ -65,8 +71,11 @@ def distinct_earners(ledger: DataFrame, policy: Policy, precision_bits: int = 15
 
     return (
         attributed(dated(ledger))
-        .groupBy(c.PERIOD, status.alias(c.STATUS))
-        .agg(sketch.alias("sketch"))
+        .select(c.PERIOD, status.alias(c.STATUS), _branch(), earner)
+        .groupBy(c.PERIOD, c.STATUS, "branch")
+        .agg(F.hll_sketch_agg(c.EARNER, precision_bits).alias("sketch"))
+        .groupBy(c.PERIOD, c.STATUS)
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             c.PERIOD,
             c.STATUS,
@@ -92,3 +101,8 @@ def frequent_earners(ledger: DataFrame, share: float = 0.002) -> DataFrame:
         .where(F.col("rows_estimate") > ledger_rows * share)
         .withColumn("ledger_rows", F.lit(ledger_rows).cast("long"))
     )
+
+
+def _branch() -> Column:
+    """Spreads the merging of a month's sketches, one from every input task, over many tasks."""
+    return (F.spark_partition_id() % _MERGE_BRANCHES).alias("branch")

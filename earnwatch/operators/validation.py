@@ -28,6 +28,12 @@ LINE = (c.FILE_NAME, c.LINE_NO)
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_PARSERS = {
+    **dict.fromkeys(c.TEXTS, csv_text.parse_text),
+    **dict.fromkeys(c.AMOUNTS, csv_text.parse_amount),
+    **dict.fromkeys(c.DATES, csv_text.parse_date),
+}
+
 
 def is_header() -> Column:
     """Whether a line is the first of its file."""
@@ -40,31 +46,23 @@ def check_lines(lines: DataFrame) -> DataFrame:
     A file whose header is missing or malformed, repeats a name or names a column that the ledger
     lacks is refused whole. Columns that a header leaves out are null.
     """
-    records = lines.withColumn("record", _record()).where(F.col("record") != "")
-    layouts = _layouts(records.where(is_header()))
-    bound = lookup(records, layouts, [c.FILE_NAME], "left")
-    refused = F.col("width").isNull()
+    refused, fields = F.col("width").isNull(), F.col("fields")
     reason = first_match(
         [
             (refused, BAD_HEADER),
-            (~F.array_size("fields").eqNullSafe(F.col("width")), MALFORMED_LINE),
+            (~F.array_size(fields).eqNullSafe(F.col("width")), MALFORMED_LINE),
             (_unreadable(c.AMOUNTS), BAD_AMOUNT),
             (_unreadable(c.DATES), BAD_DATE),
         ]
     )
     return (
-        bound.where(refused | ~is_header())
+        lookup(lines, _layouts(lines.where(is_header())), [c.FILE_NAME], "left")
+        .where(~_is_empty() & (refused | ~is_header()))
+        .withColumn("record", _record())
         .withColumn("fields", csv_text.split_record(F.col("record")))
-        .withColumns({_text(name): F.get("fields", _position(name)) for name in c.LEDGER})
-        .withColumns({_text(name): csv_text.field_value(F.col(_text(name))) for name in c.LEDGER})
-        .withColumns(
-            {
-                **{name: F.col(_text(name)) for name in c.TEXTS},
-                **{name: csv_text.parse_amount(F.col(_text(name))) for name in c.AMOUNTS},
-                **{name: csv_text.parse_date(F.col(_text(name))) for name in c.DATES},
-            }
-        )
-        .withColumn(REASON, reason)
+        .withColumns({_field(name): F.get(fields, _position(name)) for name in c.LEDGER})
+        .withColumns({name: parse(F.col(_field(name))) for name, parse in _PARSERS.items()})
+        .withColumn(REASON, _evaluated_here(reason))
         .withColumn(c.LINE_TEXT, F.when(F.col(REASON).isNotNull(), F.col(c.LINE_TEXT)))
         .select(*LINE, *c.LEDGER, REASON, c.LINE_TEXT)
     )
@@ -82,7 +80,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def refuse_all(lines: DataFrame) -> DataFrame:
     """What :func:`rejected` gives for lines of files that are known to have no header."""
-    return lines.where(_record() != "").select(*LINE, F.lit(BAD_HEADER).alias(REASON), c.LINE_TEXT)
+    return lines.where(~_is_empty()).select(*LINE, F.lit(BAD_HEADER).alias(REASON), c.LINE_TEXT)
 
 
 def _record() -> Column:
@@ -93,18 +91,20 @@ def _record() -> Column:
     return F.when(trimmed == 0, text).otherwise(text.substr(mark + 1, F.length(text) - trimmed))
 
 
+def _is_empty() -> Column:
+    text = F.col(c.LINE_TEXT)
+    only_mark = text.isin(_BYTE_ORDER_MARK, f"{_BYTE_ORDER_MARK}\r")
+    return text.isin("", "\r") | (is_header() & only_mark)
+
+
 def _layouts(headers: DataFrame) -> DataFrame:
-    """For each good header, its number of fields and the index of each column, -1 if absent."""
+    """For each good header, its ``width`` and each ledger column's position, -1 if absent."""
     names = F.col("names")
     # The intersection drops both unknown and repeated names.
     well_named = F.array_size(F.array_intersect(names, F.lit(list(c.LEDGER))))
     return (
-        headers.select(
-            c.FILE_NAME,
-            F.transform(csv_text.split_record(F.col("record")), csv_text.field_value).alias(
-                "names"
-            ),
-        )
+        headers.withColumn("record", _record())
+        .withColumn("names", _evaluated_here(csv_text.split_record(F.col("record"))))
         .where(well_named == F.array_size(names))
         .select(
             c.FILE_NAME,
@@ -115,12 +115,23 @@ def _layouts(headers: DataFrame) -> DataFrame:
 
 
 def _unreadable(names: Sequence[str]) -> Column:
-    return reduce(or_, (F.col(_text(name)).isNotNull() & F.col(name).isNull() for name in names))
+    return reduce(
+        or_, (F.isnull(name) & ~csv_text.is_null_token(F.col(_field(name))) for name in names)
+    )
+
+
+def _evaluated_here(value: Column) -> Column:
+    """The same value, but as a column that Spark will not push filters beneath.
+
+    A pushed filter gets its own copy of the parsing for each value that it looks at. The condition
+    always holds, yet counts as nondeterministic, which keeps filters above.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def _position(name: str) -> str:
     return f"{name}_position"
 
 
-def _text(name: str) -> str:
-    return f"{name}_text"
+def _field(name: str) -> str:
+    return f"{name}_field"

@@ -36,6 +36,10 @@ class LedgerStore:
         self._quarantine = Table(warehouse / "quarantine/csv_lines", _REJECTED_LINES)
         self._files = Table(warehouse / "delivered_files", _FILE_RECORDS)
 
+    def exists(self) -> bool:
+        """Whether a ledger has been stored."""
+        return self._rows.exists()
+
     def read(self) -> DataFrame:
         """The whole ledger."""
         return self.read_traced().select(*c.LEDGER)
@@ -54,7 +58,7 @@ class LedgerStore:
 
     def start_from(self, ledger: DataFrame) -> None:
         """Store an opening ledger, unless the warehouse has a ledger already."""
-        untraced = {field.name: F.lit(None).cast(field.dataType) for field in (_FILE_NAME, _LINE_NO)}
+        untraced = {f.name: F.lit(None).cast(f.dataType) for f in (_FILE_NAME, _LINE_NO)}
         self._rows.start_from(conform_ledger(ledger).withColumns(untraced))
 
     def load(self, lines: DataFrame) -> None:

@@ -53,6 +53,8 @@ class Policy:
             raise ValueError("threshold must be above zero")
         if not exact["multipliers"]:
             raise ValueError("multipliers must name at least one vehicle category")
+        if max(exact["default_multiplier"], *exact["multipliers"].values()) > 1:
+            raise ValueError("a multiplier is a share of income and cannot exceed 1")
         for name, value in exact.items():
             object.__setattr__(self, name, value)
 

@@ -65,6 +65,10 @@ class Table:
         self._partition_by = list(partition_by)
         self._stored_schema = schema
 
+    def exists(self) -> bool:
+        """Whether some write to the table has finished."""
+        return (self.folder / _COMPLETE).exists()
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan(self.folder).select(*self.schema.names)
@@ -86,8 +90,8 @@ class Table:
         self.folder.mark(_COMPLETE)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Store opening rows, unless some earlier write to the table has finished."""
-        if not (self.folder / _COMPLETE).exists():
+        """Store opening rows, unless the table exists."""
+        if not self.exists():
             self.replace(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
