@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from earnwatch import columns as c
 from earnwatch.catalog import sql_definition
+from earnwatch.scale.joins import BROADCAST_SETTING
 from earnwatch.sources import inputs
 from earnwatch.sources.inputs import InputTable
 
@@ -42,6 +46,53 @@ _SHORT_NAMES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed midway."""
+
+
+def spread_session(spark: SparkSession) -> SparkSession:
+    """A session that treats small data as it would treat large, far from UTC.
+
+    Nothing is broadcast by size and no partitions are merged, so joins take their salted path and
+    ordered groups really are cut into slices.
+    """
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.session.timeZone", "America/Tijuana")
+    return session
+
+
+@contextmanager
+def stopping_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped right after a method has run so many times."""
+    original, counter = getattr(owner, method), itertools.count(1)
+
+    def run_then_stop(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(counter) == calls:
+            raise Stopped("stopped on purpose")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, method, run_then_stop)
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files under a folder. Spark never gives a new file an old name."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def money(value: object) -> Decimal | None:
     """An exact amount in cents from any number or text."""
     return None if value is None else round(Decimal(str(value)), 2)
@@ -120,9 +171,9 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     wanted_rows, got_rows = (Counter(row for row, _ in rows) for rows in (wanted, got))
     missing, extra = list(wanted_rows - got_rows), list(got_rows - wanted_rows)
     assert not missing and not extra, f"missing {missing[:3]}, unexpected {extra[:3]}"
-    if inexact:
-        for (row, wanted_floats), (_, got_floats) in zip(wanted, got):
-            assert got_floats == pytest.approx(wanted_floats, rel=1e-9, abs=1e-12), row
+    for (row, wanted_floats), (_, got_floats) in zip(wanted, got):
+        close = [x if x is None else pytest.approx(x, rel=1e-9, abs=1e-12) for x in wanted_floats]
+        assert got_floats == close, row
 
 
 def _arrow(table: InputTable, rows: Iterable[Mapping]) -> pa.Table:
