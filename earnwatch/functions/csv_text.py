@@ -31,14 +31,14 @@ def split_record(record: Column) -> Column:
     )
 
 
-def is_null_token(field: Column) -> Column:
-    """Whether a field stands for no value."""
-    return field.rlike(rf"\A(?:{'|'.join(NULL_TOKENS)})\z")
+def without_null_token(field: Column) -> Column:
+    """The field, or null if it stands for no value."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def parse_text(field: Column) -> Column:
-    """A field as text, with doubled quotes undone; null for a null token."""
-    return F.when(~is_null_token(field), F.replace(field, F.lit('""'), F.lit('"')))
+    """A field as text, with doubled quotes undone."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def parse_amount(field: Column) -> Column:

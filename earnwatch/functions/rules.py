@@ -65,6 +65,11 @@ def status_of(net: Column, threshold: Column | Decimal) -> Column:
     return F.when(net >= threshold, labels.MANDATORY).otherwise(labels.INDEPENDENT)
 
 
+def status_if(present: Column, net: Column, policy: Policy) -> Column:
+    """The status of a net income where the earner is present, else ``ABSENT``."""
+    return F.when(present, status_of(net, policy.threshold)).otherwise(labels.ABSENT)
+
+
 def straddles(one: Column, other: Column, threshold: Decimal) -> Column:
     """Whether two net incomes carry different statuses."""
     return reaches(one, threshold) != reaches(other, threshold)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
+from earnwatch.operators.classification import in_month
 from earnwatch.operators.history import earner_months, timeline
 from earnwatch.policy import Policy
 from earnwatch.scale.snapshots import Snapshot, snapshot
@@ -36,34 +37,69 @@ _STATUS_FEATURES = (*_SWING_FEATURES, "standing", "unproven_standing", "mandator
 def next_month_status(ledger: DataFrame, policy: Policy) -> DataFrame:
     """For each earner of the month before the audit, the chance of being mandatory in it."""
     history = _history(ledger, policy)
-    examples, mandatory = history.tallies["examples"], history.tallies["mandatory"]
-    if examples >= _LEAST_EXAMPLES and 0 < mandatory < examples:
-        label = (F.col("next_level") >= 0).cast("double")
-        estimator = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4)
-        model = estimator.fit(_examples(history, _STATUS_FEATURES, label))
-        probability = 1 / (1 + F.exp(-_linear_score(model, _STATUS_FEATURES)))
-    else:
-        months = F.col("history_months")
-        probability = (F.col("mandatory_share") * months + 0.5) / (months + 1)
-    return _latest(history, policy).select(c.EARNER, "last_net", probability.alias("probability"))
+    return _latest(history, policy).select(c.EARNER, "last_net", _fit_probability(history))
 
 
 def net_income_forecast(ledger: DataFrame, policy: Policy) -> DataFrame:
-    """For each earner of the month before the audit, the net to expect in it.
+    """For each earner of the month before the audit, the net to expect in it."""
+    history = _history(ledger, policy)
+    forecast = _fit_forecast(history, policy)
+    return _latest(history, policy).select(c.EARNER, "last_net", "history_months", forecast)
+
 
-    The forecast is the earner's usual level plus the part of recent swings that tends to last.
+def backtest(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Both models' errors on the audit month, beside those of repeating the month before.
+
+    There is a row for each length of history and one, with a null length, for all earners. Status
+    errors are Brier scores; net errors are mean absolute errors relative to the mean of forecast
+    and outcome, which keeps one mistyped amount from deciding them.
     """
     history = _history(ledger, policy)
+    predictions = _latest(history, policy).select(
+        "*", _fit_probability(history), _fit_forecast(history, policy)
+    )
+    actual, last = F.col(c.MONTH_NET), F.col("last_net")
+
+    def status_error(probability: Column) -> Column:
+        return F.avg(F.pow(probability - (actual >= policy.threshold).cast("double"), 2))
+
+    def net_error(forecast: Column) -> Column:
+        relative = F.try_divide(2 * F.abs(forecast - actual), F.abs(forecast) + F.abs(actual))
+        return F.avg(F.coalesce(relative, F.lit(0.0)))
+
+    return (
+        predictions.join(earner_months(in_month(ledger, policy), policy), c.EARNER)
+        .rollup("history_months")
+        .agg(
+            F.count("*").alias("earners"),
+            status_error(F.col("probability")).alias("status_error"),
+            status_error((last >= policy.threshold).cast("double")).alias("repeat_status_error"),
+            net_error(F.col("forecast_net")).alias("net_error"),
+            net_error(last.cast("double")).alias("repeat_net_error"),
+        )
+    )
+
+
+def _fit_probability(history: Snapshot) -> Column:
+    examples, mandatory = history.tallies["examples"], history.tallies["mandatory"]
+    if examples < _LEAST_EXAMPLES or mandatory in (0, examples):
+        months = F.col("history_months")
+        return ((F.col("mandatory_share") * months + 0.5) / (months + 1)).alias("probability")
+    label = (F.col("next_level") >= 0).cast("double")
+    estimator = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4)
+    model = estimator.fit(_examples(history, _STATUS_FEATURES, label))
+    return (1 / (1 + F.exp(-_linear_score(model, _STATUS_FEATURES)))).alias("probability")
+
+
+def _fit_forecast(history: Snapshot, policy: Policy) -> Column:
+    """The earner's usual level plus the part of their recent swings that tends to last."""
     level = F.col("usual")
     if history.tallies["examples"] >= _LEAST_EXAMPLES:
-        label = _limited(F.col("next_level") - F.col("usual"), _LARGEST_SWING)
+        label = _limited(F.col("next_level") - level, _LARGEST_SWING)
         estimator = LinearRegression(regParam=1e-4, solver="normal")
         model = estimator.fit(_examples(history, _SWING_FEATURES, label))
         level += _limited(_linear_score(model, _SWING_FEATURES), _LARGEST_SWING)
-    forecast = F.exp(level) * float(policy.threshold)
-    return _latest(history, policy).select(
-        c.EARNER, "last_net", "history_months", forecast.alias("forecast_net")
-    )
+    return (F.exp(level) * float(policy.threshold)).alias("forecast_net")
 
 
 def _history(ledger: DataFrame, policy: Policy) -> Snapshot:

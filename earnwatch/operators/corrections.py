@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earnwatch import columns as c
-from earnwatch import labels
 from earnwatch.functions import rules
 from earnwatch.functions.money import INCOME
 from earnwatch.policy import Policy
@@ -73,15 +72,21 @@ def corrected_statuses(corrections: DataFrame, policy: Policy) -> DataFrame:
     return last_per_key(statuses, c.EARNER_MONTH, ISSUE_ORDER)
 
 
-def new_statements(standing: Snapshot) -> DataFrame:
-    """The ledger rows that standing corrections supply."""
-    return standing.frame.where(is_upsert()).select(*c.LEDGER)
+def apply_corrections(ledger: DataFrame, standing: Snapshot) -> DataFrame:
+    """Drop every row of a corrected earner-month, and add the statements that upserts supply."""
+    kept = _match_corrected(ledger, standing, "left_anti")
+    supplied = standing.frame.where(is_upsert())
+    return kept.unionByName(supplied, allowMissingColumns=True).select(*ledger.columns)
 
 
-def replace_corrected(rows: DataFrame, standing: Snapshot, new_rows: DataFrame) -> DataFrame:
-    """Drop every row of a corrected earner-month and add the new rows; keep all the rest."""
-    kept = _match_corrected(rows, standing, "left_anti")
-    return kept.unionByName(new_rows, allowMissingColumns=True).select(*rows.columns)
+def filed_and_restated(ledger: DataFrame, standing: Snapshot) -> DataFrame:
+    """The rows from before and after the corrections, marked ``filed``, ``restated`` or both."""
+    keys = standing.frame.select(*c.EARNER_MONTH, F.lit(False).alias("restated"))
+    filed = lookup(ledger, keys, c.EARNER_MONTH, "left", standing.size).fillna({"restated": True})
+    supplied = standing.frame.where(is_upsert()).select(*c.LEDGER, F.lit(True).alias("restated"))
+    return filed.withColumn("filed", F.lit(True)).unionByName(
+        supplied.withColumn("filed", F.lit(False))
+    )
 
 
 def status_changes(ledger: DataFrame, standing: Snapshot, policy: Policy) -> DataFrame:
@@ -92,10 +97,7 @@ def status_changes(ledger: DataFrame, standing: Snapshot, policy: Policy) -> Dat
         .groupBy(*c.EARNER_MONTH)
         .agg(F.count("*").alias("rows_before"), F.max(net).alias("net_before"))
     )
-
-    def status(present: Column, of_net: Column) -> Column:
-        return F.when(present, rules.status_of(of_net, policy.threshold)).otherwise(labels.ABSENT)
-
+    status_before = rules.status_if(F.col("rows_before") > 0, F.col("net_before"), policy)
     return (
         standing.frame.join(before, list(c.EARNER_MONTH), "left")
         .select(
@@ -103,9 +105,9 @@ def status_changes(ledger: DataFrame, standing: Snapshot, policy: Policy) -> Dat
             "correction_id",
             F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
             "net_before",
-            status(F.col("rows_before") > 0, F.col("net_before")).alias("status_before"),
+            status_before.alias("status_before"),
             F.when(is_upsert(), net).alias("net_after"),
-            status(is_upsert(), net).alias("status_after"),
+            rules.status_if(is_upsert(), net, policy).alias("status_after"),
         )
         .withColumn("status_changed", F.col("status_before") != F.col("status_after"))
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
-from earnwatch import labels
 from earnwatch.functions import rules
 from earnwatch.functions.money import INCOME, to_cents, total
 from earnwatch.functions.periods import month_number, period_label
@@ -46,16 +45,13 @@ def enrollment_movements(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 def status_transitions(ledger: DataFrame, policy: Policy) -> DataFrame:
     """The flows between mandatory, independent and absent into each month up to the audit's."""
-
-    def status(net: Column) -> Column:
-        return F.when(net.isNull(), labels.ABSENT).otherwise(rules.status_of(net, policy.threshold))
-
+    before, now = F.col("previous_net"), F.col(c.MONTH_NET)
     flows = (
         _month_steps(ledger, policy)
         .groupBy(
             c.MONTH_NO,
-            status(F.col("previous_net")).alias("from_status"),
-            status(F.col(c.MONTH_NET)).alias("to_status"),
+            rules.status_if(before.isNotNull(), before, policy).alias("from_status"),
+            rules.status_if(now.isNotNull(), now, policy).alias("to_status"),
         )
         .agg(F.count("*").alias("earners"))
     )

@@ -47,10 +47,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     lacks is refused whole. Columns that a header leaves out are null.
     """
     refused, fields = F.col("width").isNull(), F.col("fields")
+    in_ledger_order = F.transform(
+        "positions", lambda position: csv_text.without_null_token(F.get(fields, position))
+    )
     reason = first_match(
         [
             (refused, BAD_HEADER),
-            (~F.array_size(fields).eqNullSafe(F.col("width")), MALFORMED_LINE),
+            (~F.col("found").eqNullSafe(F.col("width")), MALFORMED_LINE),
             (_unreadable(c.AMOUNTS), BAD_AMOUNT),
             (_unreadable(c.DATES), BAD_DATE),
         ]
@@ -60,8 +63,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .where(~_is_empty() & (refused | ~is_header()))
         .withColumn("record", _record())
         .withColumn("fields", csv_text.split_record(F.col("record")))
-        .withColumns({_field(name): F.get(fields, _position(name)) for name in c.LEDGER})
-        .withColumns({name: parse(F.col(_field(name))) for name, parse in _PARSERS.items()})
+        .withColumns({"found": F.array_size(fields), "bound": in_ledger_order})
+        .withColumns({name: parse(_field(name)) for name, parse in _PARSERS.items()})
         .withColumn(REASON, _evaluated_here(reason))
         .withColumn(c.LINE_TEXT, F.when(F.col(REASON).isNotNull(), F.col(c.LINE_TEXT)))
         .select(*LINE, *c.LEDGER, REASON, c.LINE_TEXT)
@@ -98,26 +101,25 @@ def _is_empty() -> Column:
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
-    """For each good header, its ``width`` and each ledger column's position, -1 if absent."""
-    names = F.col("names")
+    """For each good header, its ``width`` and the ledger columns' ``positions``, -1 if absent."""
+    names, ledger_names = F.col("names"), F.lit(list(c.LEDGER))
     # The intersection drops both unknown and repeated names.
-    well_named = F.array_size(F.array_intersect(names, F.lit(list(c.LEDGER))))
+    well_named = F.array_size(F.array_intersect(names, ledger_names))
+    positions = F.transform(ledger_names, lambda n: (F.array_position(names, n) - 1).cast("int"))
     return (
         headers.withColumn("record", _record())
         .withColumn("names", _evaluated_here(csv_text.split_record(F.col("record"))))
         .where(well_named == F.array_size(names))
-        .select(
-            c.FILE_NAME,
-            F.array_size(names).alias("width"),
-            *((F.array_position(names, n) - 1).cast("int").alias(_position(n)) for n in c.LEDGER),
-        )
+        .select(c.FILE_NAME, F.array_size(names).alias("width"), positions.alias("positions"))
     )
 
 
+def _field(name: str) -> Column:
+    return F.get("bound", c.LEDGER.index(name))
+
+
 def _unreadable(names: Sequence[str]) -> Column:
-    return reduce(
-        or_, (F.isnull(name) & ~csv_text.is_null_token(F.col(_field(name))) for name in names)
-    )
+    return reduce(or_, (F.isnull(name) & _field(name).isNotNull() for name in names))
 
 
 def _evaluated_here(value: Column) -> Column:
@@ -127,11 +129,3 @@ def _evaluated_here(value: Column) -> Column:
     always holds, yet counts as nondeterministic, which keeps filters above.
     """
     return F.when(F.spark_partition_id() >= 0, value)
-
-
-def _position(name: str) -> str:
-    return f"{name}_position"
-
-
-def _field(name: str) -> str:
-    return f"{name}_field"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnwatch.operators import entries, quality, sampling, withholding
+from earnwatch.operators import entries, previews, quality, sampling, validation, withholding
 from earnwatch.policy import DEFAULT_POLICY, Policy
-from earnwatch.sources.inputs import LEDGER, PAYOUT_ENTRIES
+from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
 
 
 def iva_gap_exposure(
@@ -64,6 +64,27 @@ def ledger_entry_reconciliation(
     return entries.reconcile_with_ledger(feed, LEDGER.read(spark, data_dir), policy)
 
 
+def delivery_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what each delivered file would load and lose, to agree it with its sender."""
+    return previews.delivery_control_totals(CSV_LINES.read(spark, data_dir))
+
+
+def reissue_differences(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """List the earners that the re-issued month would add, drop or change, before it is loaded."""
+    reissue = validation.accepted(validation.check_lines(CSV_LINES.read(spark, data_dir)))
+    return previews.reissue_differences(LEDGER.read(spark, data_dir), reissue, policy)
+
+
+def restated_head_counts(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Compare each month's coverage as filed and as corrected, to see which filings to amend."""
+    ledger = LEDGER.read(spark, data_dir)
+    return previews.restated_head_counts(ledger, CORRECTIONS.read(spark, data_dir), policy)
+
+
 def audit_sample(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Draw 25 clean earners per category and status, in a way that an auditor can repeat."""
     return sampling.audit_sample(LEDGER.read(spark, data_dir), policy)

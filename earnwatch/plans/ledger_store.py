@@ -102,10 +102,9 @@ class LedgerStore:
         """Apply the feed of all corrections so far, rewriting only the months that it names."""
         set_aside_corrections(self._warehouse, feed)
         standing = snapshot(corrections.standing_corrections(feed))
-        statements = corrections.new_statements(standing)
         self._rows.rewrite_months(
             months_of(standing.frame),
-            lambda stored: corrections.replace_corrected(stored, standing, statements),
+            lambda stored: corrections.apply_corrections(stored, standing),
         )
         standing.discard()
 

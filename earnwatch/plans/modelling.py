@@ -23,6 +23,13 @@ def net_income_forecast(
     return outlook.net_income_forecast(LEDGER.read(spark, data_dir), policy)
 
 
+def outlook_backtest(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Score both predictions against the audit month, to see whether they can be budgeted on."""
+    return outlook.backtest(LEDGER.read(spark, data_dir), policy)
+
+
 def vehicle_category_model(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,45 +10,46 @@ from pyspark.sql import functions as F
 from earnwatch import columns as c
 from earnwatch.functions.periods import is_valid_period
 from earnwatch.operators import corrections, policies
-from earnwatch.operators.classification import classify
+from earnwatch.operators.classification import classify, final_results, with_terms
 from earnwatch.plans.ledger_store import set_aside_corrections
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.scale.snapshots import snapshot
 from earnwatch.sources.inputs import CORRECTIONS, LEDGER, POLICIES
-from earnwatch.sources.warehouse import MonthlyTable, months_of, open_warehouse, save
-
-_MONTHS_PER_COMMIT = 12
+from earnwatch.sources.warehouse import (
+    MonthlyTable,
+    in_months,
+    month_versions,
+    months_of,
+    open_warehouse,
+    save,
+)
 
 
 def results_backfill(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    redo_months: Collection[str] = (),
+    months_per_commit: int | None = None,
 ) -> DataFrame:
-    """Classify each month not yet stored under the policy then in force; return all results.
+    """Store every month's results under the policy then in force, and return them.
 
-    Months are committed a year at a time, so a run that was stopped goes on where it left off.
-    Stored months named in ``redo_months`` are classified again and replaced.
+    A stored month is classified again only if its rows or its policy have changed, so a run that
+    was stopped goes on with the months that are missing.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     ledger = LEDGER.read(spark, data_dir)
     calendar = snapshot(policies.policy_calendar(ledger, POLICIES.read(spark, data_dir)))
-    covered = months_of(calendar.frame)
-    period = F.col(c.PERIOD)
-
+    covered = in_months(months_of(calendar.frame))
     reason = F.when(is_valid_period(), "NO_POLICY").otherwise("INVALID_PERIOD")
-    uncovered = ledger.where(period.isNull() | ~period.isin(covered)).withColumn("reason", reason)
+    uncovered = ledger.where(F.isnull(c.PERIOD) | ~covered).withColumn("reason", reason)
     save(warehouse / "quarantine/unclassified_rows", uncovered)
 
-    def results_of(months: list[str]) -> DataFrame:
-        return policies.classify_by_calendar(ledger.where(period.isin(months)), calendar)
+    def results_of(months: Sequence[str]) -> DataFrame:
+        return policies.classify_by_calendar(ledger.where(in_months(months)), calendar)
 
     table = MonthlyTable(warehouse / "results_by_policy", results_of([]).schema)
-    done = set(table.months()) - set(redo_months)
-    missing = [month for month in covered if month not in done]
-    for start in range(0, len(missing), _MONTHS_PER_COMMIT):
-        table.replace_partitions(results_of(missing[start : start + _MONTHS_PER_COMMIT]))
+    versions = month_versions(ledger.where(covered).drop(*c.DATES), calendar.frame)
+    table.update_months(versions, results_of, months_per_commit)
     return table.read()
 
 
@@ -60,21 +61,21 @@ def results_refresh(
 ) -> DataFrame:
     """Bring the stored results up to date with the corrections; return how each status moved.
 
-    The first run classifies the whole ledger. After that only corrected statements are classified.
+    Only the months whose rows, standing corrections or policy have changed are written again.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    ledger, feed = LEDGER.read(spark, data_dir), CORRECTIONS.read(spark, data_dir)
-    opening = classify(ledger, policy).select(*c.RESULTS)
-    table = MonthlyTable(warehouse / "results", opening.schema)
-    table.start_from(opening)
-
+    ledger, feed = LEDGER.read(spark, data_dir).drop(*c.DATES), CORRECTIONS.read(spark, data_dir)
     set_aside_corrections(warehouse, feed)
     standing = snapshot(corrections.standing_corrections(feed))
-    reclassified = classify(corrections.new_statements(standing), policy).select(*c.RESULTS)
-    table.rewrite_months(
-        months_of(standing.frame),
-        lambda stored: corrections.replace_corrected(stored, standing, reclassified),
-    )
+
+    def results_of(months: Sequence[str]) -> DataFrame:
+        wanted = in_months(months)
+        corrected = corrections.apply_corrections(ledger.where(wanted), standing).where(wanted)
+        return classify(corrected, policy).select(*c.RESULTS)
+
+    table = MonthlyTable(warehouse / "results", final_results(ledger, policy).schema)
+    versions = month_versions(with_terms(ledger, policy), with_terms(standing.frame, policy))
+    table.update_months(versions, results_of)
     return corrections.status_changes(ledger, standing, policy)
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from earnwatch.sources.folders import WorkFolder, shared_folder
 
@@ -48,7 +48,7 @@ def snapshot(rows: DataFrame, **conditions: Column) -> Snapshot:
     spark = rows.sparkSession
     folder = WorkFolder(shared_folder(spark))
     measured = Observation()
-    row_size = sum(_text_sizes(rows.schema), F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    row_size = sum(_variable_sizes(rows.schema), F.lit(_BYTES_PER_VALUE * len(rows.columns)))
     rows.observe(
         measured,
         F.count("*").alias("count"),
@@ -71,10 +71,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _text_sizes(schema: StructType) -> Iterator[Column]:
-    """The bytes of each text column, beyond the fixed allowance for any value."""
+def _variable_sizes(schema: StructType) -> Iterator[Column]:
+    """The bytes of each text or array column, beyond the fixed allowance for any value."""
     for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
             yield F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            yield F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_VALUE
+        elif not isinstance(kind, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")

@@ -45,6 +45,10 @@ class WorkFolder(Folder):
         self.name = f"earnwatch-work-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{self.name}")
 
+    def unmark(self, name: str) -> None:
+        """Take a marker away again."""
+        self._files.delete((self / name)._location, False)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._location, True)

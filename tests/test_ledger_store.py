@@ -12,7 +12,7 @@ from earnwatch import columns as c
 from earnwatch.plans import ledger, results
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.sources.folders import Folder
-from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
+from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES, POLICIES
 from earnwatch.sources.warehouse import MonthlyTable, Table
 from tests import awkward
 from tests.support import (
@@ -118,31 +118,54 @@ def test_a_merge_stopped_with_a_month_gone_recovers_it(spark, store, warehouse,
     assert contents(store) == ["new 2026-03", "old ", "old 2026-01", "old 2026-03"]
 
 
-def test_a_backfill_resumes_and_redoes_single_months(spark, awkward_dir, warehouse, monkeypatch):
-    def files(month: str) -> set[Path]:
-        return data_files(month_folder(warehouse, month, "results_by_policy"))
+def test_a_backfill_goes_on_with_the_missing_months(spark, awkward_dir, warehouse):
+    table = Path(warehouse.path, "results_by_policy")
+    with stopping_after(MonthlyTable, "_overwrite_months", 2):
+        results.results_backfill(spark, awkward_dir, warehouse.path, months_per_commit=3)
+    august = data_files(table / "month=2025-08")
+    assert august and not data_files(table / "month=2026-03")
 
-    monkeypatch.setattr(results, "_MONTHS_PER_COMMIT", 6)
-    with stopping_after(Table, "replace_partitions"):
-        results.results_backfill(spark, awkward_dir, warehouse.path)
-    august, september = files("2025-08"), files("2025-09")
-    assert august and not files("2026-03")
-
-    stored = results.results_backfill(spark, awkward_dir, warehouse.path, redo_months=["2025-09"])
+    stored = results.results_backfill(spark, awkward_dir, warehouse.path)
     assert_matches_definition(stored, "results_backfill", awkward_dir)
-    assert files("2025-08") == august and files("2025-09").isdisjoint(september)
+    assert data_files(table / "month=2025-08") == august
     set_aside = spark.read.parquet((warehouse / "quarantine/unclassified_rows").path)
     assert set_aside.count() + stored.count() == LEDGER.read(spark, awkward_dir).count()
     assert set(bag(set_aside, "reason")) == {("NO_POLICY",), ("INVALID_PERIOD",)}
 
 
-def test_refreshed_results_equal_a_classification_of_the_merged_ledger(
-    spark, awkward_dir, warehouse
-):
-    expected = bag(classify(ledger.ledger_corrections_merge(spark, awkward_dir)), *c.RESULTS)
-    for _ in range(2):
-        results.results_refresh(spark, awkward_dir, warehouse_dir=warehouse.path)
-        assert bag(spark.read.parquet((warehouse / "results").path), *c.RESULTS) == expected
+def test_a_backfill_redoes_just_the_months_whose_rows_or_policy_changed(spark, tmp_path, warehouse):
+    def backfill(name: str, rows: list[dict], versions: list[dict]) -> set[Path]:
+        deliver(tmp_path / name, LEDGER, rows)
+        deliver(tmp_path / name, POLICIES, versions)
+        stored = results.results_backfill(spark, str(tmp_path / name), warehouse.path)
+        assert_matches_definition(stored, "results_backfill", tmp_path / name)
+        return data_files(Path(warehouse.path, "results_by_policy"))
+
+    enacted = awkward.rows_of(POLICIES)
+    amendment = {**enacted[0], "policy_id": 99, "effective_period": "2026-03"}
+    same = [statement(period="2025-12", gross=1), statement(period="2026-03", gross=1)]
+    gone = statement(period="2026-02")
+    before = backfill("a", [*same, gone, statement(period="2026-01", tips=5)], enacted)
+    after = backfill("b", [*same, statement(period="2026-01", cash=5)], [*enacted, amendment])
+    rewritten = {part.parent.name.removeprefix("month=") for part in after - before}
+    assert rewritten == {"2026-01", "2026-02", "2026-03"}
+
+
+def test_refreshed_results_equal_a_classification_of_the_merged_ledger(spark, tmp_path, warehouse):
+    def refresh() -> set[Path]:
+        results.results_refresh(spark, str(tmp_path), warehouse_dir=warehouse.path)
+        return data_files(Path(warehouse.path, "results"))
+
+    deliver(tmp_path, LEDGER, awkward.rows_of(LEDGER))
+    deliver(tmp_path, CORRECTIONS, awkward.rows_of(CORRECTIONS))
+    first = refresh()
+    assert refresh() == first
+    deliver(tmp_path, CORRECTIONS, [correction(1000, "2026-05-01", earner=awkward.FLEET, gross=7)])
+    assert {part.parent.name for part in refresh() - first} == {"month=2026-03"}
+
+    merged = ledger.ledger_corrections_merge(spark, str(tmp_path))
+    stored = spark.read.parquet((warehouse / "results").path)
+    assert bag(stored, *c.RESULTS) == bag(classify(merged), *c.RESULTS)
 
 
 def test_late_corrections_take_their_place_in_the_history(spark, awkward_dir, tmp_path):

@@ -30,6 +30,10 @@ def ledger(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def nets(data_dir):
+    return nets_by_month(data_dir)
+
+
+def nets_by_month(data_dir):
     """Each earner's net, in one column per month."""
     months = run_sql(sql_definition("earner_months"), data_dir).to_pandas()
     return months.astype({"net": float}).pivot(index=c.EARNER, columns=c.PERIOD, values="net")
@@ -57,6 +61,23 @@ def test_forecasts_beat_repeating_the_last_month(ledger, nets):
     assert (rows.forecast_net - rows.march).abs().median() <= 0.97 * repeat_error
 
 
+def test_the_backtest_reports_the_errors_of_the_published_predictions(spark, awkward_dir):
+    ledger, nets = LEDGER.read(spark, awkward_dir), nets_by_month(awkward_dir)
+    statuses = beside_march(outlook.next_month_status(ledger, DEFAULT_POLICY), nets)
+    rows = beside_march(outlook.net_income_forecast(ledger, DEFAULT_POLICY), nets)
+    outcome = (rows.march >= THRESHOLD).astype(float)
+    expected = [
+        *(((p - outcome) ** 2).mean() for p in (statuses.probability, rows.last_net >= THRESHOLD)),
+        *(
+            (2 * abs(net - rows.march) / (abs(net) + abs(rows.march))).fillna(0).mean()
+            for net in (rows.forecast_net, rows.last_net)
+        ),
+    ]
+    report = {row[0]: row[1:] for row in outlook.backtest(ledger, DEFAULT_POLICY).collect()}
+    assert report.pop(None) == pytest.approx((len(rows), *expected), rel=1e-6)
+    assert {n: row[0] for n, row in report.items()} == rows.history_months.value_counts().to_dict()
+
+
 @pytest.mark.parametrize("predict", [outlook.next_month_status, outlook.net_income_forecast])
 def test_the_predicted_month_and_later_ones_have_no_influence(spark, awkward_dir, predict):
     ledger = LEDGER.read(spark, awkward_dir)
