@@ -34,7 +34,6 @@ THRESHOLD = "threshold"
 TOLERANCE = "tax_discrepancy_tolerance"
 IVA_RATE = "iva_reference_rate"
 PRESUMED_INCOME = "presumptive_base"
-TERMS = (MULTIPLIER, THRESHOLD, TOLERANCE, IVA_RATE, PRESUMED_INCOME)
 
 # The classification. Unqualified, income, net and status mean those of the defense position.
 CLEANSED_INCOME = "income_without_tips"

@@ -59,7 +59,8 @@ class StatementModel:
         """Add ``anomaly_score`` in bits, and the trait that adds most to it as ``main_reason``."""
 
         def bits(trait: str) -> Column:
-            table = F.from_json(F.lit(json.dumps(self.surprise[trait].ravel().tolist())), "array<double>")
+            cells = json.dumps(self.surprise[trait].ravel().tolist())
+            table = F.from_json(F.lit(cells), "array<double>")
             return F.get(table, F.col(f"{self.parents[trait]}_bin") * _BINS + F.col(f"{trait}_bin"))
 
         parts = {trait: F.col(f"{trait}_bits") for trait in self.parents}

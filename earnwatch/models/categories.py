@@ -32,7 +32,7 @@ def repair_categories(ledger: DataFrame, policy: Policy, seed: int = 0) -> DataF
     known = F.col(c.CATEGORY).isin(policy.categories)
     labelled = dated(ledger).where(known & (F.col(c.PERIOD) < policy.period))
     month = in_month(ledger, policy)
-    if labelled.isEmpty():
+    if len(policy.categories) == 1 or labelled.isEmpty():
         predicted = F.lit(max(policy.categories, key=policy.multipliers.get))
     else:
         classes = {"ml_attr": {"type": "nominal", "vals": policy.categories}}

@@ -5,9 +5,10 @@ Everything here is a filter or a projection, so it needs no shuffle and works on
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
@@ -68,13 +69,9 @@ def with_terms(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 def apply_rules(rows: DataFrame) -> DataFrame:
     """Add the classification to ledger rows that each carry their own policy's terms."""
-    return (
-        rows.withColumns(_incomes())
-        .withColumns(_nets())
-        .withColumns(_verdicts())
-        .withColumns(_flags())
-        .withColumn(c.SCENARIO, _scenario())
-    )
+    for stage in _stages(rows.sparkSession):
+        rows = rows.withColumns(stage)
+    return rows
 
 
 def classify(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -87,6 +84,12 @@ def final_results(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return classify(in_month(ledger, policy), policy).select(*c.RESULTS)
 
 
+@lru_cache(maxsize=1)
+def _stages(spark: SparkSession) -> tuple[dict[str, Column], ...]:
+    """The rules in order, each stage using the last. No policy enters, so a session reuses them."""
+    return _incomes(), _nets(), _verdicts(), _flags(), {c.SCENARIO: _scenario()}
+
+
 def _incomes() -> dict[str, Column]:
     cleansed = rules.cleansed_income()
     return {

@@ -9,7 +9,7 @@ from earnwatch.operators.classification import final_results, in_month
 from earnwatch.operators.reports import ALL_REPORTS, REPORTS, Audit, select_reports
 from earnwatch.plans.audit_run import run_monthly_audit, write_reports
 from earnwatch.policy import DEFAULT_POLICY, Policy
-from earnwatch.scale.snapshots import snapshot
+from earnwatch.scale.snapshots import snapshot, temporary_snapshots
 from earnwatch.sources import exports
 from earnwatch.sources.inputs import CSV_LINES, LEDGER
 from earnwatch.sources.warehouse import open_warehouse
@@ -36,12 +36,11 @@ def report_bundle(
 ) -> DataFrame:
     """Write the reports for a ledger that is loaded already, and return their row counts."""
     chosen, ledger = select_reports(report), LEDGER.read(spark, data_dir)
-    # The month is cut out once, so that each report does not search the whole ledger for it.
-    month = snapshot(in_month(ledger, policy))
-    audit = Audit(ledger, final_results(month.frame, policy), policy)
-    summary = write_reports(audit, chosen, open_warehouse(spark, warehouse_dir))
-    month.discard()
-    return summary
+    with temporary_snapshots():
+        # The month is cut out once, so that each report does not search the whole ledger for it.
+        month = snapshot(in_month(ledger, policy)).frame
+        audit = Audit(ledger, final_results(month, policy), policy)
+        return write_reports(audit, chosen, open_warehouse(spark, warehouse_dir))
 
 
 def csv_export(

@@ -11,7 +11,8 @@ from earnwatch.operators import entries, quality, validation
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES, conform_ledger
-from earnwatch.sources.warehouse import MonthlyTable, open_warehouse, save
+from earnwatch.sources.monthly import MonthlyTable
+from earnwatch.sources.warehouse import open_warehouse, save
 
 
 def ledger_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +70,8 @@ def ledger_corrections_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Apply the standing correction of each earner-month to the stored ledger, and return it."""
-    store = _opened_store(spark, data_dir, warehouse_dir)
-    store.merge_corrections(CORRECTIONS.read(spark, data_dir))
+    store = LedgerStore(open_warehouse(spark, warehouse_dir))
+    store.merge_corrections(CORRECTIONS.read(spark, data_dir), opening=LEDGER.read(spark, data_dir))
     return store.read()
 
 
@@ -94,7 +95,7 @@ def ledger_from_entries(
     save(warehouse / "quarantine/payout_entries", entries.unusable_entries(feed))
     rows = entries.ledger_from_entries(feed)
     table = MonthlyTable(warehouse / "ledger_from_entries", rows.schema)
-    table.replace_partitions(rows)
+    table.replace_months(rows)
     return table.read()
 
 

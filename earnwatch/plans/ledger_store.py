@@ -6,8 +6,9 @@ Every change can be run again after a stop, or by mistake, and ends in the same
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
@@ -15,11 +16,11 @@ from earnwatch import columns as c
 from earnwatch.operators import corrections, validation
 from earnwatch.operators.validation import LINE, REASON
 from earnwatch.scale.joins import lookup
-from earnwatch.scale.snapshots import Snapshot, cached, snapshot
-from earnwatch.sources.deliveries import read_delivered_files
+from earnwatch.scale.snapshots import Snapshot, cached, snapshot, temporary_snapshots
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CSV_LINES, LEDGER, conform_ledger, fields
-from earnwatch.sources.warehouse import MonthlyTable, Table, months_of, save
+from earnwatch.sources.monthly import MonthlyTable, months_of
+from earnwatch.sources.warehouse import Table, save
 
 _FILE_NAME, _LINE_NO, _LINE_TEXT = CSV_LINES.schema
 _TRACED_ROWS = StructType([_FILE_NAME, _LINE_NO, *LEDGER.schema])
@@ -61,6 +62,7 @@ class LedgerStore:
         untraced = {f.name: F.lit(None).cast(f.dataType) for f in (_FILE_NAME, _LINE_NO)}
         self._rows.start_from(conform_ledger(ledger).withColumns(untraced))
 
+    @temporary_snapshots()
     def load(self, lines: DataFrame) -> None:
         """Make a delivery the whole ledger, in place of all that was stored."""
         with cached(validation.check_lines(lines)) as checked:
@@ -68,6 +70,7 @@ class LedgerStore:
             self._quarantine.replace(validation.rejected(checked))
         self._files.replace(lines.select(c.FILE_NAME).distinct().withColumn("applied", F.lit(True)))
 
+    @temporary_snapshots()
     def append(self, lines: DataFrame, whole_files: bool = True) -> None:
         """Add a delivery, skipping the files that were applied before.
 
@@ -78,6 +81,7 @@ class LedgerStore:
             whole_files: False if more lines of these files may follow, as in a stream. The files
                 then stay begun.
         """
+        self._rows.recover()
         files = self._begin(lines)
         if files.tallies["applied"] == files.count:
             return
@@ -90,23 +94,30 @@ class LedgerStore:
         if whole_files:
             self._files.append(pending.withColumn("applied", F.lit(True)))
 
+    @temporary_snapshots()
     def reload_month(self, lines: DataFrame, period: str) -> None:
         """Replace one month by the delivery's rows of that month, if it has any."""
         files = self._begin(lines)
         with cached(validation.check_lines(lines)) as checked:
             reissue = validation.accepted(checked).where(F.col(c.PERIOD) == period)
-            self._rows.replace_partitions(reissue)
+            self._rows.replace_months(reissue)
             self._set_aside(checked, files)
 
-    def merge_corrections(self, feed: DataFrame) -> None:
-        """Apply the feed of all corrections so far, rewriting only the months that it names."""
+    @temporary_snapshots()
+    def merge_corrections(self, feed: DataFrame, opening: DataFrame | None = None) -> None:
+        """Apply the feed of all corrections so far, rewriting only the months that it names.
+
+        Args:
+            opening: The ledger to start from if none is stored. It is corrected on its way in,
+                which saves writing it out only to rewrite it.
+        """
         set_aside_corrections(self._warehouse, feed)
         standing = snapshot(corrections.standing_corrections(feed))
-        self._rows.rewrite_months(
-            months_of(standing.frame),
-            lambda stored: corrections.apply_corrections(stored, standing),
-        )
-        standing.discard()
+        correct = partial(corrections.apply_corrections, standing=standing)
+        if opening is None or self.exists():
+            self._rows.rewrite_months(months_of(standing.frame), correct)
+        else:
+            self.start_from(correct(conform_ledger(opening)))
 
     def _begin(self, lines: DataFrame) -> Snapshot:
         """Record new files as begun. Return all offered files with their ``applied`` before."""
@@ -127,18 +138,14 @@ class LedgerStore:
         _append_missing(self._quarantine, rejected, [*LINE, c.LINE_TEXT], files)
 
 
-def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger rows that the CSV files at a path would give, without storing anything."""
-    checked = validation.check_lines(read_delivered_files(spark, path))
-    return validation.accepted(checked).select(*c.LEDGER)
-
-
 def set_aside_corrections(warehouse: Folder, feed: DataFrame) -> None:
     """Store the corrections of a feed that cannot be applied, each with its reason."""
     save(warehouse / "quarantine/corrections", corrections.unusable_corrections(feed))
 
 
-def _append_missing(table: Table, rows: DataFrame, key: Sequence[str], files: Snapshot) -> None:
+def _append_missing(
+    table: MonthlyTable | Table, rows: DataFrame, key: Sequence[str], files: Snapshot
+) -> None:
     """Append rows, less those that an earlier attempt at their file has stored."""
     if files.tallies["begun"]:
         begun = files.frame.where(~F.col("applied")).select(c.FILE_NAME)

@@ -15,14 +15,8 @@ from earnwatch.plans.ledger_store import set_aside_corrections
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.scale.snapshots import snapshot
 from earnwatch.sources.inputs import CORRECTIONS, LEDGER, POLICIES
-from earnwatch.sources.warehouse import (
-    MonthlyTable,
-    in_months,
-    month_versions,
-    months_of,
-    open_warehouse,
-    save,
-)
+from earnwatch.sources.monthly import MonthlyTable, in_months, month_versions, months_of
+from earnwatch.sources.warehouse import open_warehouse, save
 
 
 def results_backfill(
@@ -34,7 +28,7 @@ def results_backfill(
     """Store every month's results under the policy then in force, and return them.
 
     A stored month is classified again only if its rows or its policy have changed, so a run that
-    was stopped goes on with the months that are missing.
+    was stopped goes on with the months that are missing. Months that the ledger lacks are kept.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     ledger = LEDGER.read(spark, data_dir)
@@ -50,7 +44,7 @@ def results_backfill(
     table = MonthlyTable(warehouse / "results_by_policy", results_of([]).schema)
     versions = month_versions(ledger.where(covered).drop(*c.DATES), calendar.frame)
     table.update_months(versions, results_of, months_per_commit)
-    return table.read()
+    return table.read_months(versions)
 
 
 def results_refresh(

@@ -1,4 +1,5 @@
-SELECT category_group, stage_no, ['gross', 'tips', 'cash', 'referrals', 'vehicle'][stage_no] AS stage,
+SELECT category_group, stage_no,
+       ['gross', 'tips', 'cash', 'referrals', 'vehicle'][stage_no] AS stage,
        sum(incomes[stage_no]) AS income_total,
        count(*) FILTER (incomes[stage_no] >= 9582.47) AS rows_reaching,
        count(*) FILTER (incomes[stage_no] < 9582.47 AND incomes[stage_no - 1] >= 9582.47)

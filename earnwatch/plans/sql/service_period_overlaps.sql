@@ -6,8 +6,8 @@ days AS (
     SELECT earner_uuid, day, count(*) AS covering
     FROM (
         SELECT earner_uuid,
-               unnest(generate_series(service_period_start, service_period_end, INTERVAL 1 DAY))::DATE
-                   AS day
+               unnest(generate_series(service_period_start, service_period_end,
+                                      INTERVAL 1 DAY))::DATE AS day
         FROM statements
     )
     GROUP BY ALL

@@ -56,8 +56,13 @@ class OrderedGroups:
     The rows are cut into even, consecutive slices of their sort order. Each function is worked out
     within the slices and then corrected where a group crosses a cut. Only one group can cross each
     cut, so the corrections are fewer than the shuffle partitions and safe to broadcast.
+
+    Attributes:
+        sliced: The given rows with their slice. Values are expressions over these columns.
+        rows: The same rows with the columns added so far.
     """
 
+    sliced: DataFrame
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -67,7 +72,8 @@ class OrderedGroups:
         """Group rows by ``keys``, never null, and sort each group by ``order``, unique in it."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # The cuts come from a sample, so they have to be fixed before two plans rely on them.
-        return cls(snapshot(ranged).frame, tuple(keys), tuple(order))
+        sliced = snapshot(ranged).frame
+        return cls(sliced, sliced, tuple(keys), tuple(order))
 
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of a non-null value over the group, up to and including each row."""
@@ -111,10 +117,18 @@ class OrderedGroups:
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
+    def _at_cuts(self) -> DataFrame:
+        """The rows of the groups that open a slice, since no other group can cross a cut."""
+        if not self.keys:
+            return self.sliced
+        opening = self.sliced.groupBy(_SLICE).agg(F.min(F.struct(*self.keys)).alias("key"))
+        return self.sliced.join(F.broadcast(opening.select("key.*")), list(self.keys), "left_semi")
+
     def _add(self, name: str, per_slice: Column, carried: Column, result: Column) -> OrderedGroups:
         piece = [*self.keys, _SLICE]
         corrections = (
-            self.rows.groupBy(*piece)
+            self._at_cuts()
+            .groupBy(*piece)
             .agg(per_slice.alias(_CARRIED))
             .withColumn(_CARRIED, carried)
             .where(F.col(_CARRIED).isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -14,6 +15,8 @@ from earnwatch.sources.folders import WorkFolder, shared_folder
 
 _BYTES_PER_VALUE = 16
 
+_temporary_folders: ContextVar[list[WorkFolder]] = ContextVar("temporary_folders")
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -44,9 +47,14 @@ class Snapshot:
 
 
 def snapshot(rows: DataFrame, **conditions: Column) -> Snapshot:
-    """Write rows to the shared folder, where they stay until the application ends."""
+    """Write rows to the shared folder.
+
+    They stay there until the enclosing :func:`temporary_snapshots` block ends or, without one,
+    until the application does.
+    """
     spark = rows.sparkSession
     folder = WorkFolder(shared_folder(spark))
+    _temporary_folders.get([]).append(folder)
     measured = Observation()
     row_size = sum(_variable_sizes(rows.schema), F.lit(_BYTES_PER_VALUE * len(rows.columns)))
     rows.observe(
@@ -61,6 +69,19 @@ def snapshot(rows: DataFrame, **conditions: Column) -> Snapshot:
     return Snapshot(frame, figures.pop("count"), figures.pop("size") or 0, figures, folder)
 
 
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Discard the snapshots of a block or function that returns nothing computed from them."""
+    folders: list[WorkFolder] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost parts are recomputed."""

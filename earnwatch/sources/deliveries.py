@@ -1,4 +1,4 @@
-"""Delivered CSV files, read as a table of numbered lines."""
+"""Delivered CSV files, read as numbered lines or as ledger rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
+from earnwatch.operators.validation import accepted, check_lines
 from earnwatch.scale.joins import lookup
 from earnwatch.scale.snapshots import snapshot
 
@@ -35,3 +36,8 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, shifts, block).select(
         c.FILE_NAME, (F.col("position") + F.col("shift")).alias(c.LINE_NO), c.LINE_TEXT
     )
+
+
+def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger rows that loading the CSV files at a path would accept."""
+    return accepted(check_lines(read_delivered_files(spark, path))).select(*c.LEDGER)

@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
@@ -42,8 +46,13 @@ class WorkFolder(Folder):
     """A new, uniquely named folder of this run. It is the only kind that can be removed."""
 
     def __init__(self, parent: Folder) -> None:
-        self.name = f"earnwatch-work-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{self.name}")
+        name = f"earnwatch-work-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{name}")
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder its final name, which must be free."""
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def unmark(self, name: str) -> None:
         """Take a marker away again."""
@@ -52,6 +61,7 @@ class WorkFolder(Folder):
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 from earnwatch import columns as c
 from earnwatch.functions.money import AMOUNT, RATE
+from earnwatch.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,10 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
-        reader = spark.readStream.schema(self.schema)
+        if not Folder(spark, self.path(data_dir)).exists():
+            raise FileNotFoundError(self.path(data_dir))
+        # By default a file dated a week before the newest one would be passed over.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a folder unless its path is a pattern.

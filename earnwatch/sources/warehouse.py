@@ -8,30 +8,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from earnwatch import columns as c
-from earnwatch.functions.periods import is_valid_period
 from earnwatch.sources.folders import Folder, WorkFolder, shared_folder
 
 log = logging.getLogger(__name__)
 
-MONTH = "month"
-UNDATED = "undated"
-
-# Empty marker files, which Spark skips when it reads.
-_COMPLETE = "_COMPLETE"
-_OUTDATED = "_OUTDATED"
-_VERSION = "_VERSION."
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-_REPLACES = "_REPLACES."
-
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Folder:
     """The given warehouse folder, or a new one in the shared folder for a one-off run."""
@@ -49,193 +36,41 @@ def save(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> D
     return table.read()
 
 
-def month_partition() -> Column:
-    """The partition of a row: its period, or ``undated`` if that is missing or malformed."""
-    return F.when(is_valid_period(), F.col(c.PERIOD)).otherwise(UNDATED)
-
-
-def in_months(months: Collection[str]) -> Column:
-    """Whether a row falls into one of some partitions, in a form that a scan can often apply."""
-    return (month_partition() if UNDATED in months else F.col(c.PERIOD)).isin(list(months))
-
-
-def months_of(rows: DataFrame) -> list[str]:
-    """The partitions that rows fall into. The calendar bounds their number, not the data."""
-    return sorted(row[0] for row in rows.select(month_partition()).distinct().collect())
-
-
-def month_versions(*inputs: DataFrame) -> dict[str, str]:
-    """Per partition, a checksum of the inputs' rows in it that does not depend on their order."""
-
-    def digests(rows: DataFrame) -> DataFrame:
-        # The hash skips nulls, so it is told separately which values are null.
-        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-        return rows.select(month_partition().alias(MONTH), digest.alias("digest"))
-
-    sums = (
-        reduce(DataFrame.union, map(digests, inputs))
-        .groupBy(MONTH)
-        .agg(F.count("*"), F.sum(F.col("digest").cast("decimal(20,0)")))
-    )
-    return {month: f"{rows}.{checksum}" for month, rows, checksum in sums.collect()}
-
-
+@dataclass(frozen=True)
 class Table:
     """A Parquet table with a fixed schema. It reads as empty until it is written."""
 
-    def __init__(
-        self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
-        self.folder = folder
-        self.schema = schema
-        self._partition_by = list(partition_by)
-        self._stored_schema = schema
-
-    def exists(self) -> bool:
-        """Whether some write to the table has finished."""
-        return (self.folder / _COMPLETE).exists()
+    folder: Folder
+    schema: StructType
+    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self.folder).select(*self.schema.names)
+        spark = self.folder.spark
+        if not self.folder.exists():
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return spark.range(1).select(*blanks).limit(0)
+        return spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store rows in place of all earlier ones. They must not be read from this table."""
-        self._writer(rows).mode("overwrite").parquet(self.folder.path)
-        self.folder.mark(_COMPLETE)
+    def start_from(self, rows: DataFrame) -> None:
+        """Store opening rows, unless the table exists. They appear all at once or not at all."""
+        if not self.folder.exists():
+            draft = WorkFolder(self.folder.parent())
+            Table(draft, self.schema, self.partition_by).append(rows)
+            draft.move_to(self.folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
-        self.folder.mark(_COMPLETE)
+        self._write(rows, "append")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store rows in place of all earlier ones. They must not be read from this table."""
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that rows fall into, leaving the files of all others alone."""
-        self._overwrite_partitions(self._writer(rows))
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store opening rows, unless the table exists."""
-        if not self.exists():
-            self.replace(rows)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self._stored_schema.names).write.partitionBy(self._partition_by)
-
-    def _overwrite_partitions(self, writer: DataFrameWriter) -> None:
-        dynamic = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        dynamic.parquet(self.folder.path)
-        self.folder.mark(_COMPLETE)
-
-    def _scan(self, folder: Folder) -> DataFrame:
-        reader = folder.spark.read.schema(self._stored_schema)
-        return reader.parquet(folder.path) if folder.exists() else self._nothing()
-
-    def _nothing(self) -> DataFrame:
-        blanks = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema)
-        return self.folder.spark.range(1).select(*blanks).limit(0)
-
-
-class MonthlyTable(Table):
-    """A table with a ``period`` column, stored in one folder per month.
-
-    The folders are named by a derived ``month`` column. The period itself stays in the files, so
-    empty, padded and malformed values survive unchanged and cannot multiply the folders.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        super().__init__(folder, schema, [MONTH])
-        self._stored_schema = StructType([*schema, StructField(MONTH, StringType())])
-        self._staging = Folder(folder.spark, f"{folder.path}_staging")
-
-    def months(self) -> list[str]:
-        """The months that have a folder."""
-        return _names_after(f"{MONTH}=", self.folder)
-
-    def read_months(self, months: Collection[str]) -> DataFrame:
-        """The rows of some months, read from their folders only."""
-        wanted = F.col(MONTH).isin(list(months))
-        return self._scan(self.folder).where(wanted).select(*self.schema.names)
-
-    def update_months(
-        self,
-        versions: Mapping[str, str],
-        derive: Callable[[Sequence[str]], DataFrame],
-        months_per_commit: int | None = None,
-    ) -> None:
-        """Derive again the months that are missing or were made from other inputs.
-
-        Args:
-            versions: The :func:`month_versions` of the inputs. Other stored months are emptied.
-            derive: Gives all rows of some months.
-            months_per_commit: Commit after so many months, so that a stop loses less work. Each
-                commit reads the inputs once, which is cheap if they are laid out by month.
-        """
-        self._publish_leftovers()
-        wanted = {**dict.fromkeys(self.months(), "none"), **versions}
-        stale = sorted(month for month, to in wanted.items() if not self._is_at(month, to))
-        step = months_per_commit or len(stale) or 1
-        for months in (stale[start : start + step] for start in range(0, len(stale), step)):
-            self._overwrite_months(months, derive(months))
-            for month in months:
-                self._month_folder(month).mark(_VERSION + wanted[month])
-
-    def rewrite_months(
-        self, months: Collection[str], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace some months by a function of their present rows.
-
-        The old rows are the only source of the new ones, so they are not touched until the new
-        ones lie complete in a staging folder. If the job stops after that, the next write to the
-        table first publishes what was staged.
-        """
-        self._publish_leftovers()
-        changed = change(self.read_months(months))
-        if set(months).isdisjoint(self.months()):
-            self._overwrite_months(months, changed)
-            return
-        stage = WorkFolder(self._staging)
-        self._by_month(changed).parquet(stage.path)
-        for month in months:
-            stage.mark(_REPLACES + month)
-        stage.mark(_READY)
-        self._publish(stage)
-        stage.unmark(_READY)
-        stage.remove()
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._publish_leftovers()
-        return self._by_month(rows)
-
-    def _month_folder(self, month: str) -> Folder:
-        return self.folder / f"{MONTH}={month}"
-
-    def _is_at(self, month: str, version: str) -> bool:
-        folder = self._month_folder(month)
-        return (folder / (_VERSION + version)).exists() and not (folder / _OUTDATED).exists()
-
-    def _by_month(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.withColumn(MONTH, month_partition()))
-
-    def _overwrite_months(self, months: Collection[str], rows: DataFrame) -> None:
-        outdated = [self._month_folder(month) for month in self.months() if month in months]
-        for folder in outdated:
-            folder.mark(_OUTDATED)
-        self._overwrite_partitions(self._by_month(rows))
-        # A dynamic overwrite passes over the months for which it has no rows, marker and all.
-        for folder in outdated:
-            if (folder / _OUTDATED).exists():
-                self._nothing().drop(MONTH).write.mode("overwrite").parquet(folder.path)
-
-    def _publish(self, stage: Folder) -> None:
-        self._overwrite_months(_names_after(_REPLACES, stage), self._scan(stage))
-
-    def _publish_leftovers(self) -> None:
-        for stage in (self._staging / name for name in self._staging.names()):
-            if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
-                log.warning("finishing an interrupted rewrite from %s", stage.path)
-                self._publish(stage)
-                stage.mark(_PUBLISHED)
-
-
-def _names_after(prefix: str, folder: Folder) -> list[str]:
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        writer.mode(mode).options(**options).parquet(self.folder.path)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +20,8 @@ class HeaderGate:
     def __init__(self, folder: Folder) -> None:
         self._held = BatchLog(folder, CSV_LINES.schema)
 
-    @contextmanager
-    def admit(self, lines: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Yield the lines, new or held, that this batch makes readable, with their headers."""
+    def admit(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The lines, new or held, that this batch makes readable, with their headers."""
         earlier = self._held.read(before=batch_id)
         files = lines.select(c.FILE_NAME).distinct()
         remembered = earlier.where(is_header()).join(files, c.FILE_NAME, "left_semi")
@@ -45,12 +41,11 @@ class HeaderGate:
 
         waiting = data_lines(lines, headers.frame, "left_anti")
         self._held.write(new_headers.unionByName(waiting), batch_id)
-        yield (
+        return (
             headers.frame.drop("new")
             .unionByName(data_lines(lines, headers.frame, "left_semi"))
             .unionByName(data_lines(earlier, new_headers, "left_semi"))
         )
-        headers.discard()
 
     def still_waiting(self) -> DataFrame:
         """The lines of files whose header has not come so far."""

@@ -17,10 +17,11 @@ from earnwatch.operators.classification import classify
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.scale.joins import lookup
-from earnwatch.scale.snapshots import snapshot
+from earnwatch.scale.snapshots import snapshot, temporary_snapshots
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
-from earnwatch.sources.warehouse import MonthlyTable, Table, months_of, open_warehouse, save
+from earnwatch.sources.monthly import MonthlyTable, months_of
+from earnwatch.sources.warehouse import Table, open_warehouse, save
 from earnwatch.streaming.headers import HeaderGate
 from earnwatch.streaming.runner import CATCH_UP, LARGE_STATE, Pace, run_stream
 from earnwatch.streaming.tables import BATCH, BatchLog, CurrentRows
@@ -33,14 +34,14 @@ def stream_ledger_load(
     warehouse = open_warehouse(spark, warehouse_dir)
     store, gate = LedgerStore(warehouse), HeaderGate(warehouse / "held_lines")
 
+    @temporary_snapshots()
     def load(lines: DataFrame, batch_id: int) -> None:
-        with gate.admit(lines, batch_id) as readable:
-            store.append(readable, whole_files=False)
+        store.append(gate.admit(lines, batch_id), whole_files=False)
 
     arrivals = CSV_LINES.stream(spark, data_dir, pace.files_per_batch)
     run_stream(arrivals.writeStream.foreachBatch(load), warehouse, "ledger_load", pace)
-    headerless = validation.refuse_all(gate.still_waiting())
-    save(warehouse / "quarantine/headerless_lines", headerless)
+    with temporary_snapshots():
+        save(warehouse / "quarantine/headerless_lines", validation.refuse_all(gate.still_waiting()))
     return store.read_traced()
 
 
@@ -142,13 +143,13 @@ def stream_threshold_crossings(
         pace.batches_per_compaction,
     )
 
+    @temporary_snapshots()
     def update(income: DataFrame, batch_id: int) -> None:
         seen.append(income)
         touched = snapshot(income.select(*c.EARNER_MONTH).distinct())
         months = seen.read_months(months_of(touched.frame))
         affected = lookup(months, touched.frame, c.EARNER_MONTH, "left_semi", touched.size)
         crossings.upsert(entries.threshold_crossings(affected, policy), batch_id)
-        touched.discard()
 
     run_stream(arrivals.writeStream.foreachBatch(update), warehouse, "threshold_crossings", pace)
     return crossings.read().where(F.col("entry_id").isNotNull())

@@ -11,7 +11,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from earnwatch import columns as c
 from earnwatch.scale.ordering import last_per_key
 from earnwatch.sources.folders import Folder
-from earnwatch.sources.warehouse import MonthlyTable, Table, months_of
+from earnwatch.sources.monthly import MonthlyTable, months_of
+from earnwatch.sources.warehouse import Table
 
 BATCH = "batch"
 

@@ -22,11 +22,11 @@ PRESUMED, STANDARD = labels.SCENARIO_PRESUMPTIVE, labels.SCENARIO_STANDARD
 
 # Each case is a category, its amounts, and then the net, status, VAT check and scenario.
 CASES = {
-    "tips come off": ("A", dict(gross=8500, tips=500, iva=332.8), 4160, IND, OK, CLEAN),
-    "cash comes off": ("B", dict(gross=14900, tips=500, cash=200, iva=772.48), 9656, MAND, OK, CLEAN),
-    "referrals decide": ("A", dict(gross=23000, referrals=7000, iva=665.6), 8320, IND, OK, REFERRAL),
-    "referrals do not": ("B", dict(gross=21500, referrals=4500, iva=924.8), 11560, MAND, OK, STANDARD),
-    "promotions stay": ("B", dict(gross=14000, promotions=3000, iva=761.6), 9520, IND, OK, PRESUMED),
+    "less tips": ("A", dict(gross=8500, tips=500, iva=332.8), 4160, IND, OK, CLEAN),
+    "less cash": ("B", dict(gross=14900, tips=500, cash=200, iva=772.48), 9656, MAND, OK, CLEAN),
+    "bonus decides": ("A", dict(gross=23000, referrals=7000, iva=665.6), 8320, IND, OK, REFERRAL),
+    "bonus moot": ("B", dict(gross=21500, referrals=4500, iva=924.8), 11560, MAND, OK, STANDARD),
+    "promotions": ("B", dict(gross=14000, promotions=3000, iva=761.6), 9520, IND, OK, PRESUMED),
     "too little VAT": ("B", dict(gross=15500, iva=200), 10540, MAND, ALERT, STANDARD),
     "too much VAT": ("A", dict(gross=9000, iva=1000), 4680, IND, ALERT, PRESUMED),
     "on the threshold": ("X", dict(gross=9582.47, iva=766.6), 9582.47, MAND, OK, CLEAN),
@@ -44,7 +44,7 @@ CASES = {
     "negative net": ("A", dict(gross=100, tips=600, iva=-20.8), -260, IND, ALERT, PRESUMED),
     "all zero": ("A", dict(gross=0, iva=0), 0, IND, OK, CLEAN),
     "three lists": ("B", dict(gross=20000, referrals=8000, iva=100), 8160, IND, ALERT, REFERRAL),
-    "bonus taken back": ("X", dict(gross=9000, referrals=-1000, iva=800), 10000, MAND, OK, STANDARD),
+    "bonus undone": ("X", dict(gross=9000, referrals=-1000, iva=800), 10000, MAND, OK, STANDARD),
 }
 
 OTHER_POLICY = Policy(
@@ -76,13 +76,14 @@ def by_earner(rows):
 def test_worked_case(results, name):
     net, *verdicts = CASES[name][2:]
     row = results[name]
-    assert [row[c.NET], row[c.STATUS], row[c.IVA_CHECK], row[c.SCENARIO]] == [money(net), *verdicts]
+    assert row[c.NET] == money(net)
+    assert [row[c.STATUS], row[c.IVA_CHECK], row[c.SCENARIO]] == verdicts
 
 
 def test_other_positions_and_the_implied_income(results):
-    assert results["referrals decide"][c.CONSERVATIVE_NET] == 11960
-    assert results["bonus taken back"][c.CONSERVATIVE_STATUS] == IND
-    assert results["bonus taken back"][c.REFERRAL_FLAG] == labels.NO_REFERRAL_IMPACT
+    assert results["bonus decides"][c.CONSERVATIVE_NET] == 11960
+    assert results["bonus undone"][c.CONSERVATIVE_STATUS] == IND
+    assert results["bonus undone"][c.REFERRAL_FLAG] == labels.NO_REFERRAL_IMPACT
     assert results["exact quotient"][c.IVA_BASE] == money("10500.13")
     presumed = {row[c.PRESUMPTIVE_NET] for row in results.values()}
     assert presumed == set(map(money, ["19931.54", "26064.32", "37179.98", "38329.88"]))
@@ -103,7 +104,7 @@ def test_only_the_exact_month_is_classified_and_repeats_stay(spark):
 
 def test_the_presumed_income_follows_the_threshold_and_can_fall_below_it(ledger):
     rows = by_earner(final_results(ledger, Policy(threshold=4000, presumptive_multiple=1)))
-    low, plain = rows["tips come off"], rows["no category"]
+    low, plain = rows["less tips"], rows["no category"]
     assert (low[c.STATUS], low[c.PRESUMPTIVE_NET], low[c.PRESUMPTIVE_STATUS]) == (MAND, 2080, IND)
     assert (plain[c.PRESUMPTIVE_NET], plain[c.PRESUMPTIVE_STATUS]) == (4000, MAND)
     assert rows["negative net"][c.SCENARIO] == STANDARD
@@ -139,7 +140,7 @@ def test_headroom_flips_every_status_and_a_cent_less_flips_none(spark, awkward_d
     ).collect()
 
     def statuses(short_by: Decimal) -> list[str]:
-        changes = (r.gross_change_to_flip - short_by.copy_sign(r.gross_change_to_flip) for r in rows)
+        changes = (row[-1] - short_by.copy_sign(row[-1]) for row in rows)
         moved = [
             statement(category=row[c.CATEGORY], gross=row[c.GROSS] + change)
             for row, change in zip(rows, changes)

@@ -39,7 +39,8 @@ def test_audit_then_append_then_query(command, tmp_path):
 
 def test_a_job_runs_under_the_given_policy(spark, command, awkward_dir, tmp_path):
     output = tmp_path / "result"
-    command("run", "period_filter", "--data", awkward_dir, "--period", "2025-12", "--output", output)
+    places = ("--data", awkward_dir, "--output", output)
+    command("run", "period_filter", *places, "--period", "2025-12")
     assert set(bag(spark.read.parquet(str(output)), "period")) == {("2025-12",)}
 
 

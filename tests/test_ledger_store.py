@@ -13,7 +13,8 @@ from earnwatch.plans import ledger, results
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES, POLICIES
-from earnwatch.sources.warehouse import MonthlyTable, Table
+from earnwatch.sources.monthly import MonthlyTable
+from earnwatch.sources.warehouse import Table
 from tests import awkward
 from tests.support import (
     Stopped,
@@ -47,8 +48,17 @@ def contents(store: LedgerStore) -> list[str]:
     return sorted(f"{row[c.EARNER]} {row[c.PERIOD]}" for row in store.read().collect())
 
 
-def month_folder(warehouse: Folder, month: str, table: str = "ledger") -> Path:
-    return Path(warehouse.path, table, f"month={month}")
+def month_folder(warehouse: Folder, month: str) -> Path:
+    return Path(warehouse.path, "ledger", f"month={month}")
+
+
+def test_an_opening_ledger_appears_whole_or_not_at_all(spark, warehouse):
+    store, opening = LedgerStore(warehouse), frame(spark, LEDGER, OPENING)
+    with stopping_after(Table, "append"):
+        store.start_from(opening)
+    assert not store.exists()
+    store.start_from(opening)
+    assert bag(store.read()) == bag(opening)
 
 
 def test_a_load_replaces_everything_and_its_files_count_as_applied(spark, store):
@@ -104,6 +114,12 @@ def test_a_merge_can_empty_a_month_and_leaves_uncorrected_ones_alone(spark, stor
     assert bag(set_aside, "correction_id", "reason") == {(4, "UNKNOWN_TYPE"): 1}
 
 
+def test_a_merge_into_a_stored_ledger_gives_the_defined_result(spread, awkward_dir, tmp_path):
+    LedgerStore(Folder(spread, tmp_path)).start_from(LEDGER.read(spread, awkward_dir))
+    merged = ledger.ledger_corrections_merge(spread, awkward_dir, str(tmp_path))
+    assert_matches_definition(merged, "ledger_corrections_merge", awkward_dir)
+
+
 def test_a_merge_stopped_with_a_month_gone_recovers_it(spark, store, warehouse, monkeypatch):
     feed = frame(spark, CORRECTIONS, [correction(1, "2026-04-01", earner="new")])
 
@@ -120,7 +136,7 @@ def test_a_merge_stopped_with_a_month_gone_recovers_it(spark, store, warehouse,
 
 def test_a_backfill_goes_on_with_the_missing_months(spark, awkward_dir, warehouse):
     table = Path(warehouse.path, "results_by_policy")
-    with stopping_after(MonthlyTable, "_overwrite_months", 2):
+    with stopping_after(MonthlyTable, "_overwrite", 2):
         results.results_backfill(spark, awkward_dir, warehouse.path, months_per_commit=3)
     august = data_files(table / "month=2025-08")
     assert august and not data_files(table / "month=2026-03")
@@ -148,7 +164,8 @@ def test_a_backfill_redoes_just_the_months_whose_rows_or_policy_changed(spark, t
     before = backfill("a", [*same, gone, statement(period="2026-01", tips=5)], enacted)
     after = backfill("b", [*same, statement(period="2026-01", cash=5)], [*enacted, amendment])
     rewritten = {part.parent.name.removeprefix("month=") for part in after - before}
-    assert rewritten == {"2026-01", "2026-02", "2026-03"}
+    assert rewritten == {"2026-01", "2026-03"}
+    assert {part.parent.name for part in after & before} == {"month=2025-12", "month=2026-02"}
 
 
 def test_refreshed_results_equal_a_classification_of_the_merged_ledger(spark, tmp_path, warehouse):

@@ -132,8 +132,8 @@ def test_segments_are_tight_and_earners_lie_nearest_their_own(ledger):
 
 def test_profiles_are_shares_of_positive_gross_within_zero_and_one(spark):
     rows = [
-        statement(gross=10000, tips=1000, referrals=-5, cash=90000),
-        statement(period=None, gross=2500, tips=250),
+        statement(gross=20000, tips=2000, referrals=-5),
+        statement(period=None, gross=5000, tips=500, cash=90000),
         statement(gross=0, promotions=70),
         statement(None, gross=5),
     ]

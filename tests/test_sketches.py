@@ -20,8 +20,9 @@ def data_dir(request, samples, awkward_dir) -> str:
 
 @pytest.fixture(scope="module")
 def dated_rows(data_dir) -> list[dict]:
-    sql = f"SELECT earner_uuid, period, status, net, wide_net FROM ({sql_definition('scored_ledger')})"
-    return run_sql(f"{sql} WHERE valid", data_dir).to_pylist()
+    scored = sql_definition("scored_ledger")
+    sql = f"SELECT earner_uuid, period, status, net, wide_net FROM ({scored}) WHERE valid"
+    return run_sql(sql, data_dir).to_pylist()
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, dated_rows):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
 
 from earnwatch import columns as c
 from earnwatch.plans.ledger_store import LedgerStore
+from earnwatch.scale import snapshots
+from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
 from earnwatch.sources.warehouse import Table
 from earnwatch.streaming import jobs
@@ -17,9 +20,11 @@ from tests.support import (
     assert_matches_definition,
     bag,
     correction,
+    data_files,
     deliver,
     instant,
     money,
+    statement,
     stopping_after,
 )
 
@@ -58,13 +63,16 @@ def forget_commit(warehouse, batch_id: int) -> None:
 
 @pytest.mark.parametrize("name", INPUTS)
 def test_batches_replays_and_restarts_do_not_change_the_result(
-    spark, catch_up, warehouse, tmp_path, name
+    spark, catch_up, warehouse, tmp_path, monkeypatch, name
 ):
     rows = awkward.rows_of(INPUTS[name])
+    shared = Folder(spark, tmp_path / "shared")
+    monkeypatch.setattr(snapshots, "shared_folder", lambda _: shared)
     assert_matches_definition(catch_up(name, rows[0::3], rows[1::3]), name, tmp_path)
     forget_commit(warehouse, 1)
     assert_matches_definition(catch_up(name, rows[2::3]), name, tmp_path)
     assert not any(spark.conf.get(setting, None) for setting in LARGE_STATE)
+    assert not shared.names()
 
 
 def test_every_line_is_loaded_or_quarantined_even_if_headers_come_last(
@@ -104,3 +112,16 @@ def test_late_entries_move_and_cancel_a_crossing(catch_up):
     assert crossings(entry(10, 6000), entry(20, 4000)) == [(20, 10000, 10000)]
     assert crossings(entry(5, 5000), entry(20, 4000)) == [(10, 11000, 15000)]
     assert crossings(entry(1, -9000)) == []
+
+
+def test_a_file_with_an_old_date_is_still_taken_in(catch_up, tmp_path):
+    assert catch_up("stream_audit_routing", [statement(gross=20000)]).count() == 1
+    deliver(tmp_path, LEDGER, [statement(gross=30000)])
+    long_ago = instant("2001-01-01").timestamp()
+    os.utime(max(data_files(LEDGER.path(str(tmp_path)))), (long_ago, long_ago))
+    assert catch_up("stream_audit_routing").count() == 2
+
+
+def test_a_missing_input_is_an_error_rather_than_an_empty_stream(catch_up):
+    with pytest.raises(FileNotFoundError):
+        catch_up("stream_scenario_counts")

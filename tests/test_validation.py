@@ -10,8 +10,7 @@ from random import Random
 
 from earnwatch import columns as c
 from earnwatch.operators import validation
-from earnwatch.plans.ledger_store import scan_csv_files
-from earnwatch.sources.deliveries import read_delivered_files
+from earnwatch.sources.deliveries import read_delivered_files, scan_csv_files
 from earnwatch.sources.inputs import CSV_LINES
 from tests import awkward
 from tests.support import bag, delivery, frame, money
@@ -48,8 +47,9 @@ def read_by_hand(names: list[str], text: str) -> tuple | str:
         if abs(row[name]) > awkward.LARGEST:
             return validation.BAD_AMOUNT
     for name in set(row) & set(c.DATES):
+        matches = re.findall(r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\Z", row[name])
         try:
-            row[name] = date(*map(int, re.findall(r"\A(\d{4})-(\d\d)-(\d\d)\Z", row[name], re.A)[0]))
+            row[name] = date(*map(int, matches[0]))
         except (IndexError, ValueError):
             return validation.BAD_DATE
     return tuple(row.get(name) for name in c.LEDGER)
