@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from earnwatch.catalog import jobs
 from earnwatch.operators.audit_views import publish_views
@@ -38,13 +39,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         policy = _policy(arguments)
     except ValueError as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("earnwatch").setLevel(logging.INFO)
     arguments.command(arguments, policy)
 
 
 def _audit(arguments: argparse.Namespace, policy: Policy) -> None:
     spark = build_session()
     warehouse = Folder(spark, arguments.warehouse)
-    lines = read_delivered_files(spark, arguments.deliveries)
+    lines = _delivered_lines(spark, arguments.deliveries)
     summary = run_monthly_audit(lines, warehouse, policy, arguments.report)
     if arguments.rows:
         audit = stored_audit(warehouse, policy)
@@ -58,7 +61,7 @@ def _audit(arguments: argparse.Namespace, policy: Policy) -> None:
 def _load(arguments: argparse.Namespace, policy: Policy) -> None:
     spark = build_session()
     store = LedgerStore(Folder(spark, arguments.warehouse))
-    lines = read_delivered_files(spark, arguments.deliveries)
+    lines = _delivered_lines(spark, arguments.deliveries)
     if arguments.mode == "replace":
         store.load(lines)
     elif arguments.mode == "append":
@@ -76,7 +79,7 @@ def _sql(arguments: argparse.Namespace, policy: Policy) -> None:
         raise SystemExit(f"no ledger is stored in {arguments.warehouse}")
     audit = stored_audit(warehouse, policy)
     publish_views(audit.ledger, audit.results)
-    _deliver(spark.sql(arguments.query, args=dict(arguments.param)), arguments)
+    _present(spark.sql(arguments.query, args=dict(arguments.param)), arguments)
 
 
 def _run(arguments: argparse.Namespace, policy: Policy) -> None:
@@ -88,7 +91,7 @@ def _run(arguments: argparse.Namespace, policy: Policy) -> None:
     }
     taken = inspect.signature(job).parameters
     options = {name: value for name, value in offered.items() if name in taken}
-    _deliver(job(build_session(), arguments.data, **options), arguments)
+    _present(job(build_session(), arguments.data, **options), arguments)
 
 
 def _list_jobs(arguments: argparse.Namespace, policy: Policy) -> None:
@@ -96,7 +99,15 @@ def _list_jobs(arguments: argparse.Namespace, policy: Policy) -> None:
         print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+def _delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """An empty inbox is refused, since loading it could replace the ledger with nothing."""
+    lines = read_delivered_files(spark, path)
+    if lines.isEmpty():
+        raise SystemExit(f"nothing has been delivered to {path}")
+    return lines
+
+
+def _present(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
         result = result.sparkSession.read.parquet(arguments.output)

@@ -6,12 +6,14 @@ to set such lines aside instead, so the accepted forms are spelled out here.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earnwatch.functions.money import AMOUNT
 
-# The field values that stand for "no value", quoted or not.
+# The field values that by default stand for "no value", quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
@@ -31,9 +33,9 @@ def split_record(record: Column) -> Column:
     )
 
 
-def without_null_token(field: Column) -> Column:
+def without_null_token(field: Column, null_tokens: Collection[str]) -> Column:
     """The field, or null if it stands for no value."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    return F.when(~field.isin(list(null_tokens)), field)
 
 
 def parse_text(field: Column) -> Column:

@@ -50,7 +50,7 @@ def earner_segments(
         profiles.frame
     )
     # The block solver fails when there are fewer different profiles than segments.
-    estimator = KMeans(k=segments, maxIter=50, tol=1e-3, seed=seed, solver="row")
+    estimator = KMeans(k=segments, maxIter=60, seed=seed, solver="row")
     model = estimator.fit(points.select("features"))
     exposure = [centre[-1] for centre in model.clusterCenters()]
     by_exposure = sorted(range(len(exposure)), key=exposure.__getitem__)

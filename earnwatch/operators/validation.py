@@ -6,7 +6,7 @@ any size is thus read by as many tasks as its lines are spread over.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
@@ -40,7 +40,7 @@ def is_header() -> Column:
     return F.col(c.LINE_NO) == 1
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, null_tokens: Collection[str] = csv_text.NULL_TOKENS) -> DataFrame:
     """Every line that is neither empty nor a good header, as ledger values or with a reason.
 
     A file whose header is missing or malformed, repeats a name or names a column that the ledger
@@ -48,7 +48,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     refused, fields = F.col("width").isNull(), F.col("fields")
     in_ledger_order = F.transform(
-        "positions", lambda position: csv_text.without_null_token(F.get(fields, position))
+        "positions", lambda index: csv_text.without_null_token(F.get(fields, index), null_tokens)
     )
     reason = first_match(
         [

@@ -5,7 +5,7 @@ Every change can be run again after a stop, or by mistake, and ends in the same
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
 from earnwatch import columns as c
+from earnwatch.functions.csv_text import NULL_TOKENS
 from earnwatch.operators import corrections, validation
 from earnwatch.operators.validation import LINE, REASON
 from earnwatch.scale.joins import lookup
@@ -31,8 +32,9 @@ _FILE_RECORDS = StructType([_FILE_NAME, *fields(BooleanType(), "applied")])
 class LedgerStore:
     """The ledger of one warehouse. Delivered rows keep their file name and line number."""
 
-    def __init__(self, warehouse: Folder) -> None:
+    def __init__(self, warehouse: Folder, null_tokens: Collection[str] = NULL_TOKENS) -> None:
         self._warehouse = warehouse
+        self._null_tokens = null_tokens
         self._rows = MonthlyTable(warehouse / "ledger", _TRACED_ROWS)
         self._quarantine = Table(warehouse / "quarantine/csv_lines", _REJECTED_LINES)
         self._files = Table(warehouse / "delivered_files", _FILE_RECORDS)
@@ -65,7 +67,7 @@ class LedgerStore:
     @temporary_snapshots()
     def load(self, lines: DataFrame) -> None:
         """Make a delivery the whole ledger, in place of all that was stored."""
-        with cached(validation.check_lines(lines)) as checked:
+        with cached(validation.check_lines(lines, self._null_tokens)) as checked:
             self._rows.replace(validation.accepted(checked))
             self._quarantine.replace(validation.rejected(checked))
         self._files.replace(lines.select(c.FILE_NAME).distinct().withColumn("applied", F.lit(True)))
@@ -88,7 +90,7 @@ class LedgerStore:
         pending = files.frame.where(~F.col("applied").eqNullSafe(True)).select(c.FILE_NAME)
         if files.tallies["applied"]:
             lines = lookup(lines, pending, [c.FILE_NAME], "left_semi", files.size)
-        with cached(validation.check_lines(lines)) as checked:
+        with cached(validation.check_lines(lines, self._null_tokens)) as checked:
             _append_missing(self._rows, validation.accepted(checked), LINE, files)
             self._set_aside(checked, files)
         if whole_files:
@@ -98,7 +100,7 @@ class LedgerStore:
     def reload_month(self, lines: DataFrame, period: str) -> None:
         """Replace one month by the delivery's rows of that month, if it has any."""
         files = self._begin(lines)
-        with cached(validation.check_lines(lines)) as checked:
+        with cached(validation.check_lines(lines, self._null_tokens)) as checked:
             reissue = validation.accepted(checked).where(F.col(c.PERIOD) == period)
             self._rows.replace_months(reissue)
             self._set_aside(checked, files)

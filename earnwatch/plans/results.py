@@ -13,7 +13,7 @@ from earnwatch.operators import corrections, policies
 from earnwatch.operators.classification import classify, final_results, with_terms
 from earnwatch.plans.ledger_store import set_aside_corrections
 from earnwatch.policy import DEFAULT_POLICY, Policy
-from earnwatch.scale.snapshots import snapshot
+from earnwatch.scale.snapshots import snapshot, temporary_snapshots
 from earnwatch.sources.inputs import CORRECTIONS, LEDGER, POLICIES
 from earnwatch.sources.monthly import MonthlyTable, in_months, month_versions, months_of
 from earnwatch.sources.warehouse import open_warehouse, save
@@ -87,8 +87,10 @@ def correction_history(
     folder = open_warehouse(spark, warehouse_dir) / "correction_history"
     table = MonthlyTable(folder, corrections.HISTORY_SCHEMA)
     arrived = corrections.versions(CORRECTIONS.read(spark, data_dir), policy)
-    table.rewrite_months(
-        months_of(arrived),
-        lambda stored: corrections.version_history(arrived.union(stored.select(*arrived.columns))),
-    )
+
+    def renumber(stored: DataFrame) -> DataFrame:
+        return corrections.version_history(arrived.union(stored.select(*arrived.columns)))
+
+    with temporary_snapshots():
+        table.rewrite_months(months_of(arrived), renumber)
     return table.read()

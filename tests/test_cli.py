@@ -24,6 +24,10 @@ def test_audit_then_append_then_query(command, tmp_path):
     inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
     places = ("--deliveries", inbox, "--warehouse", warehouse)
     inbox.mkdir()
+    with pytest.raises(SystemExit, match="nothing has been delivered"):
+        command("audit", *places)
+
+    # The earners and the unreadable amount are made up.
     (inbox / "one.csv").write_text(HEADER + "ana,2026-03,A,20000\nbo,2026-03,A,lots\n")
     printed = command("audit", *places, "--report", "edge_cases")
     assert "10400.00" in printed and "BAD_AMOUNT: 1" in printed

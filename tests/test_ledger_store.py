@@ -31,6 +31,7 @@ from tests.support import (
     stopping_after,
 )
 
+# Two made-up deliveries, the first with an unreadable amount.
 HEADER = "earner_uuid,period,gross_monthly_income"
 FIRST = delivery("first.csv", HEADER, "a,2026-03,1", "a,2026-03,1", "b,2026-02,2", "c,2026-03,?")
 SECOND = delivery("second.csv", HEADER, "a,2026-03,1", "d,,3")
@@ -88,6 +89,12 @@ def test_an_append_completes_a_half_committed_file(spark, store, warehouse):
     assert contents(store)[:4] == ["a 2026-03", "a 2026-03", "b 2026-02", "old "]
 
 
+def test_null_tokens_can_be_chosen(spark, warehouse):
+    store = LedgerStore(warehouse, null_tokens=["?"])
+    store.load(frame(spark, CSV_LINES, delivery("f.csv", HEADER, "NA,,?", "b,2026-03,NA")))
+    assert bag(store.read(), c.EARNER, c.PERIOD, c.GROSS) == {("NA", "", None): 1}
+
+
 def test_a_reload_replaces_one_month_and_touches_no_other(spark, store, warehouse):
     others = data_files(warehouse.path) - data_files(month_folder(warehouse, "2026-03"))
     for period in ("2026-03", "2026-03", "2026-01"):

@@ -9,9 +9,11 @@ import pytest
 from earnwatch import DEFAULT_POLICY
 from earnwatch import columns as c
 from earnwatch.catalog import jobs
+from earnwatch.operators import validation
 from earnwatch.plans.audit_run import stored_audit
 from earnwatch.plans.ledger_store import LedgerStore
-from earnwatch.sources.inputs import LEDGER
+from earnwatch.scale.snapshots import cached
+from earnwatch.sources.inputs import CSV_LINES, LEDGER
 from tests.support import physical_plan
 
 
@@ -68,6 +70,13 @@ def test_a_month_of_entries_is_filtered_in_the_scan(plan_of):
     assert "GreaterThanOrEqual(earned_at," in plan_of("ledger_entry_reconciliation")
 
 
+def test_delivered_lines_are_parsed_once(spark, awkward_dir):
+    checked = validation.check_lines(CSV_LINES.read(spark, awkward_dir))
+    assert physical_plan(validation.rejected(checked)).count("regexp_extract_all") == 1
+    with cached(checked):
+        assert "InMemoryTableScan" in physical_plan(validation.accepted(checked))
+
+
 def test_a_stored_month_is_read_from_its_own_folder(spark, awkward_dir, warehouse):
     LedgerStore(warehouse).start_from(LEDGER.read(spark, awkward_dir))
     plan = physical_plan(stored_audit(warehouse, DEFAULT_POLICY).results)
