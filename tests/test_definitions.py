@@ -11,6 +11,7 @@ from earnwatch.catalog import jobs, sql_definition
 from tests.support import assert_matches_definition, spread_session
 
 JOBS = jobs()
+DATA = ["sample", *(pytest.param(data, marks=pytest.mark.slow) for data in ("awkward", "empty"))]
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,6 @@ def outcomes(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dic
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data", DATA)
 def test_job_gives_its_defined_result(request, outcomes, name, data):
     outcomes[request.node.name].result()

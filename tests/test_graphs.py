@@ -13,6 +13,8 @@ from earnwatch.graphs.hierarchy import descendant_totals, trace_roots
 from earnwatch.scale.snapshots import Snapshot, snapshot
 from tests.support import bag
 
+pytestmark = pytest.mark.slow
+
 LONG = 700
 
 

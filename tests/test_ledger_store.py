@@ -71,6 +71,7 @@ def test_a_load_replaces_everything_and_its_files_count_as_applied(spark, store)
     assert contents(store) == ["a 2026-03"] * 3 + ["b 2026-02", "d None"]
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("writes_done", [1, 2, 3, 4])
 def test_an_append_stopped_after_any_write_loses_and_doubles_nothing(spark, store, writes_done):
     with stopping_after(Table, "append", writes_done):

@@ -61,6 +61,7 @@ def forget_commit(warehouse, batch_id: int) -> None:
         commit.unlink()
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", INPUTS)
 def test_batches_replays_and_restarts_do_not_change_the_result(
     spark, catch_up, warehouse, tmp_path, monkeypatch, name
@@ -75,6 +76,7 @@ def test_batches_replays_and_restarts_do_not_change_the_result(
     assert not shared.names()
 
 
+@pytest.mark.slow
 def test_every_line_is_loaded_or_quarantined_even_if_headers_come_last(
     spark, catch_up, warehouse, tmp_path
 ):
