@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnwatch.functions.names import spare_name
 from earnwatch.scale.snapshots import snapshot
 
 BROADCAST_SETTING = "spark.earnwatch.broadcastBytes"
@@ -16,8 +17,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY_BUCKETS = 16_384
 HOT_SHARE = 0.001
 
-_SALT = "_salt"
-
 
 def lookup(
     rows: DataFrame,
@@ -74,8 +73,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return rows.join(table, list(on), how)
     entries = ", ".join(f"{b}, {math.ceil(n / total / HOT_SHARE)}" for b, n in heavy.items())
     pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_bucket(on)), F.lit(1))
+    salt = spare_name("salt", rows, table)
     # Unlike a hash of the row, the input partition tells identical copies apart, and unlike a
     # random number it is the same when a lost task runs again.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
+    spread = rows.withColumn(salt, F.spark_partition_id() % pieces)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies, [*on, salt], how).drop(salt)

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from earnwatch.functions.names import named
 from earnwatch.sources.folders import WorkFolder, shared_folder
 
 _BYTES_PER_VALUE = 16
@@ -93,12 +94,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _variable_sizes(schema: StructType) -> Iterator[Column]:
-    """The bytes of each text or array column, beyond the fixed allowance for any value."""
+    """The bytes of each text or nested column, beyond the fixed allowance for any value."""
     for field in schema:
-        kind = field.dataType
+        kind, value = field.dataType, named(field.name)
         if isinstance(kind, (StringType, BinaryType)):
-            yield F.coalesce(F.octet_length(field.name), F.lit(0))
+            yield F.zeroifnull(F.octet_length(value))
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            yield F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_VALUE
-        elif not isinstance(kind, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
+            yield F.zeroifnull(F.array_size(value)) * _BYTES_PER_VALUE
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            yield F.zeroifnull(F.octet_length(F.to_json(value)))

@@ -27,6 +27,14 @@ class Folder:
         """The folder that holds this one."""
         return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self._files.mkdirs(self._location)
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)
