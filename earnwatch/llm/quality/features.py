@@ -60,13 +60,15 @@ def _length_counts(words: Words) -> np.ndarray:
 def _repeated_phrases(words: Words, longest: int) -> list[np.ndarray]:
     """For each length up to ``longest``, how many phrases of a row repeat an earlier one."""
     codes = words.text.dictionary_encode().indices.to_numpy().astype(np.uint64)
-    row, hashes = words.row, words.row.astype(np.uint64)
+    rows = len(words.bounds) - 1
+    row_bits = rows.bit_length()
+    # A phrase's key is its row in the top bits and a hash of its words in the others.
+    tags, hashes = words.row.astype(np.uint64) << (64 - row_bits), np.zeros_like(codes)
     counts = []
     for step in range(longest):
-        row = row[: len(codes[step:])]
-        hashes = hashes[: len(row)] * _HASH_MULTIPLIER + codes[step:]
-        within = np.flatnonzero(row == words.row[step:])
-        order = within[np.argsort(hashes[within])]
-        again = order[1:][np.diff(hashes[order]) == 0]
-        counts.append(np.bincount(row[again], minlength=len(words.bounds) - 1))
+        own_tags = tags[: len(codes[step:])]
+        hashes = (hashes[: len(own_tags)] + codes[step:]) * _HASH_MULTIPLIER
+        keys = np.sort((own_tags | hashes >> row_bits)[own_tags == tags[step:]])
+        again = keys[1:][keys[1:] == keys[:-1]] >> (64 - row_bits)
+        counts.append(np.bincount(again.astype(np.int64), minlength=rows))
     return counts
