@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
@@ -64,8 +64,12 @@ def bunching_estimate(
     """Per month and for ``ALL``, the excess of distinct statements just below the threshold.
 
     ``excess_low`` and ``excess_high`` bound its 95% interval, and ``missing_above`` is the
-    shortfall just above the threshold. The error of ``ALL`` allows for an earner acting alike from
-    month to month; several statements in one month count as different workers, as a fleet's do.
+    shortfall just above the threshold. Several statements in one month count as different workers,
+    as a fleet's do.
+
+    For ``ALL`` these estimates are those of an average month, with an error that allows for an
+    earner acting alike from month to month. Its counts of statements and ``excess_earner_months``
+    are sums over the ``months``.
     """
     band = F.col("band")
     reach = design.band_width * design.fitted_bands
@@ -99,14 +103,18 @@ def bunching_estimate(
             + F.sum(F.when(alone, 0).otherwise(F.col("variance")))
         ).alias("variance"),
     )
-    excess, error = F.col("excess"), F.sqrt("variance")
-    expected = F.col("observed_below") - excess
+    # By now there is one row for each month, which is all that this window sees.
+    all_months = F.count("*").over(Window.partitionBy()) - 1
+    excess, error = F.col("excess") / F.col("months"), F.sqrt("variance") / F.col("months")
+    expected = F.col("observed_below") - F.col("excess")
     return (
         months.unionByName(earners)
         .groupBy(c.PERIOD)
         .agg(*(F.sum(name).alias(name) for name in (*counts, "variance")))
+        .withColumn("months", F.when(F.col(c.PERIOD) == labels.ALL, all_months).otherwise(1))
         .select(
             c.PERIOD,
+            "months",
             "statements",
             "observed_below",
             expected.alias("expected_below"),
@@ -114,7 +122,8 @@ def bunching_estimate(
             error.alias("standard_error"),
             (excess - _Z_95 * error).alias("excess_low"),
             (excess + _Z_95 * error).alias("excess_high"),
-            F.when(expected > 0, excess / expected).alias("excess_share"),
-            "missing_above",
+            F.when(expected > 0, F.col("excess") / expected).alias("excess_share"),
+            (F.col("missing_above") / F.col("months")).alias("missing_above"),
+            F.col("excess").alias("excess_earner_months"),
         )
     )

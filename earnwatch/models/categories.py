@@ -7,6 +7,8 @@ missing or were withheld on a wrong base.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from earnwatch.functions.money import or_zero
 from earnwatch.operators.classification import dated, in_month
 from earnwatch.policy import Policy
 
+log = logging.getLogger(__name__)
+
 # Stands in for a ratio that cannot be formed. The tree can split it off from all real ones.
 _NO_RATIO = -1.0
 
@@ -33,7 +37,9 @@ def repair_categories(ledger: DataFrame, policy: Policy, seed: int = 0) -> DataF
     labelled = dated(ledger).where(known & (F.col(c.PERIOD) < policy.period))
     month = in_month(ledger, policy)
     if len(policy.categories) == 1 or labelled.isEmpty():
-        predicted = F.lit(max(policy.categories, key=policy.multipliers.get))
+        assumed = max(policy.categories, key=policy.multipliers.get)
+        log.warning("there is nothing to learn categories from; every prediction is %s", assumed)
+        predicted = F.lit(assumed)
     else:
         classes = {"ml_attr": {"type": "nominal", "vals": policy.categories}}
         label = (F.array_position(names, F.col(c.CATEGORY)) - 1.0).alias("label", metadata=classes)

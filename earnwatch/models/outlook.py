@@ -1,15 +1,21 @@
 """Predict the month under audit from the months before it.
 
-Incomes are modelled as levels: the logarithm of net income over the threshold. Each past month
-that has a following one is a training example, described only by what was known at the time.
+Incomes are modelled as levels: the inverse hyperbolic sine of net income, set to zero at the
+threshold. That is a logarithm for ordinary amounts, and goes on smoothly through zero and negative
+ones. Each past month that has a following one is a training example, described only by what was
+known at the time. A few weighted examples of a prior belief join them, so one model serves at every
+size: it is the prior when there is no data, and follows the data as that grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,45 +24,62 @@ from earnwatch import columns as c
 from earnwatch.operators.classification import in_month
 from earnwatch.operators.history import earner_months, timeline
 from earnwatch.policy import Policy
-from earnwatch.scale.snapshots import Snapshot, snapshot
+from earnwatch.scale.snapshots import snapshot
 
-# Zero and negative nets have no logarithm, and count as this share of the threshold.
-_LOWEST_SHARE = 0.01
-# How far a month's level may pull from the earner's usual one. A typing error moves it no more.
-_LARGEST_SWING = 0.5
-# Beyond this distance from the threshold a level says nothing new about the status.
-_LARGEST_LEVEL = 1.5
-_RECENT_MONTHS = 12
-# With fewer examples than this, nothing is fitted and a plain rule stands in.
-_LEAST_EXAMPLES = 30
+# The features of each model, with the weights that they are believed to have before any data.
+_SWING_PRIOR = {"swing": 0.0, "previous_swing": 0.0, "novelty": 0.0}
+_STATUS_PRIOR = {**_SWING_PRIOR, "standing": 4.0, "unproven_standing": 0.0, "mandatory_share": 0.0}
 
-_SWING_FEATURES = ("swing", "previous_swing", "novelty")
-_STATUS_FEATURES = (*_SWING_FEATURES, "standing", "unproven_standing", "mandatory_share")
 
+@dataclass(frozen=True)
+class OutlookDesign:
+    """How incomes become features. The limits apply to features and labels, not to the history.
 
-def next_month_status(ledger: DataFrame, policy: Policy) -> DataFrame:
+    Attributes:
+        linear_share: The share of the threshold below which levels are linear, not logarithmic.
+        largest_swing: How far a month's level may pull from the earner's usual one, which is the
+            median of all their months so far. A typing error moves it no more.
+        largest_standing: Beyond this distance from the threshold, the usual level says nothing new
+            about the status.
+        prior_weight: How many real examples each of the prior's counts for.
+    """
+
+    linear_share: float = 0.01
+    largest_swing: float = 0.5
+    largest_standing: float = 1.5
+    prior_weight: float = 1.0
+
+
+def next_month_status(
+    ledger: DataFrame, policy: Policy, design: OutlookDesign = OutlookDesign()
+) -> DataFrame:
     """For each earner of the month before the audit, the chance of being mandatory in it."""
-    history = _history(ledger, policy)
-    return _latest(history, policy).select(c.EARNER, "last_net", _fit_probability(history))
+    history = _history(ledger, policy, design)
+    probability = _fit_probability(history, design)
+    return _latest(history, policy).select(c.EARNER, "last_net", probability)
 
 
-def net_income_forecast(ledger: DataFrame, policy: Policy) -> DataFrame:
+def net_income_forecast(
+    ledger: DataFrame, policy: Policy, design: OutlookDesign = OutlookDesign()
+) -> DataFrame:
     """For each earner of the month before the audit, the net to expect in it."""
-    history = _history(ledger, policy)
-    forecast = _fit_forecast(history, policy)
+    history = _history(ledger, policy, design)
+    forecast = _fit_forecast(history, policy, design)
     return _latest(history, policy).select(c.EARNER, "last_net", "history_months", forecast)
 
 
-def backtest(ledger: DataFrame, policy: Policy) -> DataFrame:
+def backtest(
+    ledger: DataFrame, policy: Policy, design: OutlookDesign = OutlookDesign()
+) -> DataFrame:
     """Both models' errors on the audit month, beside those of repeating the month before.
 
     There is a row for each length of history and one, with a null length, for all earners. Status
     errors are Brier scores; net errors are mean absolute errors relative to the mean of forecast
     and outcome, which keeps one mistyped amount from deciding them.
     """
-    history = _history(ledger, policy)
+    history = _history(ledger, policy, design)
     predictions = _latest(history, policy).select(
-        "*", _fit_probability(history), _fit_forecast(history, policy)
+        "*", _fit_probability(history, design), _fit_forecast(history, policy, design)
     )
     actual, last = F.col(c.MONTH_NET), F.col("last_net")
 
@@ -80,51 +103,53 @@ def backtest(ledger: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _fit_probability(history: Snapshot) -> Column:
-    examples, mandatory = history.tallies["examples"], history.tallies["mandatory"]
-    if examples < _LEAST_EXAMPLES or mandatory in (0, examples):
-        months = F.col("history_months")
-        return ((F.col("mandatory_share") * months + 0.5) / (months + 1)).alias("probability")
-    label = (F.col("next_level") >= 0).cast("double")
-    estimator = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-4)
-    model = estimator.fit(_examples(history, _STATUS_FEATURES, label))
-    return (1 / (1 + F.exp(-_linear_score(model, _STATUS_FEATURES)))).alias("probability")
+def _fit_probability(history: DataFrame, design: OutlookDesign) -> Column:
+    believed = _logistic(F.col("label"))
+    outcomes = F.explode(F.create_map(F.lit(1.0), believed, F.lit(0.0), 1 - believed))
+    prior = _prior_examples(history, _STATUS_PRIOR).select("features", outcomes)
+    prior = prior.select("features", "key", F.col("value") * design.prior_weight)
+    observed = _examples(history, _STATUS_PRIOR, F.col("next_mandatory").cast("double"))
+    estimator = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5)
+    model = estimator.fit(observed.union(prior))
+    return _logistic(_linear_score(model, _STATUS_PRIOR)).alias("probability")
 
 
-def _fit_forecast(history: Snapshot, policy: Policy) -> Column:
+def _fit_forecast(history: DataFrame, policy: Policy, design: OutlookDesign) -> Column:
     """The earner's usual level plus the part of their recent swings that tends to last."""
-    level = F.col("usual")
-    if history.tallies["examples"] >= _LEAST_EXAMPLES:
-        label = _limited(F.col("next_level") - level, _LARGEST_SWING)
-        estimator = LinearRegression(regParam=1e-4, solver="normal")
-        model = estimator.fit(_examples(history, _SWING_FEATURES, label))
-        level += _limited(_linear_score(model, _SWING_FEATURES), _LARGEST_SWING)
-    return (F.exp(level) * float(policy.threshold)).alias("forecast_net")
+    label = _limited(F.col("next_level") - F.col("usual"), design.largest_swing)
+    prior = _prior_examples(history, _SWING_PRIOR).withColumn("weight", F.lit(design.prior_weight))
+    estimator = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
+    model = estimator.fit(_examples(history, _SWING_PRIOR, label).union(prior))
+    level = F.col("usual") + _linear_score(model, _SWING_PRIOR)
+    share = F.sinh(level + math.asinh(1 / design.linear_share)) * design.linear_share
+    return (share * float(policy.threshold)).alias("forecast_net")
 
 
-def _history(ledger: DataFrame, policy: Policy) -> Snapshot:
+def _history(ledger: DataFrame, policy: Policy, design: OutlookDesign) -> DataFrame:
     """The features of every earner-month before the audit, and the level that followed it."""
     month, level, usual = F.col(c.MONTH_NO), F.col("level"), F.col("usual")
     share = F.col(c.MONTH_NET).cast("double") / float(policy.threshold)
+    linear, standing = design.linear_share, _limited(usual, design.largest_standing)
     so_far = timeline().rowsBetween(Window.unboundedPreceding, 0)
-    recent_levels = F.collect_list(level).over(timeline().rowsBetween(1 - _RECENT_MONTHS, 0))
+    mandatory = F.col(c.MONTH_NET) >= policy.threshold
     goes_on = F.lead(month).over(timeline()) == month + 1
     levels, size = F.col("levels"), F.size("levels")
 
     def swing(of_level: Column) -> Column:
-        return _limited(of_level - usual, _LARGEST_SWING)
+        return _limited(of_level - usual, design.largest_swing)
 
     median = (F.get(levels, F.shiftright(size - 1, 1)) + F.get(levels, F.shiftright(size, 1))) / 2
     features = (
         earner_months(ledger.where(F.col(c.PERIOD) < policy.period), policy)
-        .withColumn("level", F.log(F.greatest(share, F.lit(_LOWEST_SHARE))))
+        .withColumn("level", F.asinh(share / linear) - math.asinh(1 / linear))
         .withColumns(
             {
                 "history_months": F.count("*").over(so_far).cast("int"),
-                "mandatory_share": F.avg((level >= 0).cast("int")).over(so_far),
-                "levels": F.sort_array(recent_levels),
+                "mandatory_share": F.avg(mandatory.cast("int")).over(so_far),
+                "levels": F.sort_array(F.collect_list(level).over(so_far)),
                 "previous_level": F.coalesce(F.lag(level).over(timeline()), level),
                 "next_level": F.when(goes_on, F.lead(level).over(timeline())),
+                "next_mandatory": F.lead(mandatory).over(timeline()),
             }
         )
         .withColumn("usual", median)
@@ -134,31 +159,49 @@ def _history(ledger: DataFrame, policy: Policy) -> Snapshot:
             F.col(c.MONTH_NET).alias("last_net"),
             "history_months",
             "next_level",
+            "next_mandatory",
             usual,
             swing(level).alias("swing"),
             swing(F.col("previous_level")).alias("previous_swing"),
             (1 / size).alias("novelty"),
-            _limited(usual, _LARGEST_LEVEL).alias("standing"),
-            (_limited(usual, _LARGEST_LEVEL) / size).alias("unproven_standing"),
+            standing.alias("standing"),
+            (standing / size).alias("unproven_standing"),
             "mandatory_share",
         )
     )
-    following = F.col("next_level")
-    return snapshot(features, examples=following.isNotNull(), mandatory=following >= 0)
+    return snapshot(features).frame
 
 
-def _latest(history: Snapshot, policy: Policy) -> DataFrame:
-    return history.frame.where(F.col(c.MONTH_NO) == policy.month_no - 1)
+def _latest(history: DataFrame, policy: Policy) -> DataFrame:
+    return history.where(F.col(c.MONTH_NO) == policy.month_no - 1)
 
 
-def _examples(history: Snapshot, features: Sequence[str], label: Column) -> DataFrame:
-    labelled = history.frame.where(F.col("next_level").isNotNull()).withColumn("label", label)
+def _examples(history: DataFrame, features: Iterable[str], label: Column) -> DataFrame:
+    labelled = history.where(F.col("next_level").isNotNull()).withColumn("label", label)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(labelled).select("features", "label")
+    return assembler.transform(labelled).select("features", "label", F.lit(1.0).alias("weight"))
+
+
+def _prior_examples(history: DataFrame, prior: Mapping[str, float]) -> DataFrame:
+    """Half a unit either way along each feature, labelled with the score that the prior gives."""
+    points = (
+        F.struct(
+            F.lit([step * (name == moved) for name in prior]).alias("point"),
+            F.lit(step * weight).alias("label"),
+        )
+        for moved, weight in prior.items()
+        for step in (-0.5, 0.5)
+    )
+    rows = history.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*points)))
+    return rows.select(array_to_vector("point").alias("features"), "label")
+
+
+def _logistic(score: Column) -> Column:
+    return 1 / (1 + F.exp(-score))
 
 
 def _linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+    model: LinearRegressionModel | LogisticRegressionModel, features: Iterable[str]
 ) -> Column:
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

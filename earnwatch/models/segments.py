@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from earnwatch.operators.classification import attributed, with_net
 from earnwatch.policy import Policy
 from earnwatch.scale.snapshots import snapshot
 
+log = logging.getLogger(__name__)
+
 _SHARES = {
     "tips_share": c.TIPS,
     "referral_share": c.REFERRALS,
@@ -40,9 +44,12 @@ def earner_profiles(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 
 def earner_segments(
-    ledger: DataFrame, policy: Policy, segments: int = 5, seed: int = 0
+    ledger: DataFrame, policy: Policy, segments: int = 5, seed: int = 0, max_passes: int = 300
 ) -> DataFrame:
-    """The profiles with their k-means ``segment``, numbered from the least to the most exposed."""
+    """The profiles with their k-means ``segment``, numbered from the least to the most exposed.
+
+    The passes go on until the centres settle. If ``max_passes`` ends them first, that is logged.
+    """
     profiles = snapshot(earner_profiles(ledger, policy))
     if not profiles.count:
         return profiles.frame.withColumn("segment", F.lit(0))
@@ -50,8 +57,10 @@ def earner_segments(
         profiles.frame
     )
     # The block solver fails when there are fewer different profiles than segments.
-    estimator = KMeans(k=segments, maxIter=60, seed=seed, solver="row")
+    estimator = KMeans(k=segments, maxIter=max_passes, seed=seed, solver="row")
     model = estimator.fit(points.select("features"))
+    if model.summary.numIter >= max_passes:
+        log.warning("the segments had not settled after %d passes", max_passes)
     exposure = [centre[-1] for centre in model.clusterCenters()]
     by_exposure = sorted(range(len(exposure)), key=exposure.__getitem__)
     segment = F.array_position(F.lit(by_exposure), F.col("prediction")) - 1

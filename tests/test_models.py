@@ -92,12 +92,40 @@ def test_the_predicted_month_and_later_ones_have_no_influence(spark, awkward_dir
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
     rows = [statement("a", "2026-02", gross=20000), statement("a", "2026-03", None)]
     ledger = frame(spark, LEDGER, rows)
-    assert outlook.next_month_status(ledger, DEFAULT_POLICY).first().probability == 0.75
+    by_the_prior = pytest.approx(1 / (1 + (THRESHOLD / 20000) ** 4), abs=0.005)
+    assert outlook.next_month_status(ledger, DEFAULT_POLICY).first().probability == by_the_prior
     assert outlook.net_income_forecast(ledger, DEFAULT_POLICY).first()[-1] == pytest.approx(20000)
     assert categories.repair_categories(ledger, DEFAULT_POLICY).first().repaired_category == "C"
     assert segments.earner_segments(ledger, DEFAULT_POLICY).first().segment == 0
 
 
+def test_one_more_example_moves_the_predictions_only_a_little(spark):
+    def predictions(examples: int) -> list[float]:
+        rows = [statement("watched", "2026-02", gross=9000)] + [
+            statement(f"e{n}", period, gross=(5000 + 200 * n) * growth)
+            for n in range(examples)
+            for period, growth in (("2025-11", 1), ("2025-12", 1.2))
+        ]
+        models = (outlook.next_month_status, outlook.net_income_forecast)
+        return [model(frame(spark, LEDGER, rows), DEFAULT_POLICY).first()[-1] for model in models]
+
+    probability, forecast = fewer = predictions(29)
+    assert 0.5 < probability < 0.99 and 9500 < forecast < 10800
+    assert predictions(30) == pytest.approx(fewer, rel=0.02)
+
+
+def test_forecasts_use_the_whole_history_and_can_be_negative(spark):
+    periods = [f"{2024 + n // 12}-{n % 12 + 1:02d}" for n in range(26)]
+    nets = {"negative": [-500] * 26, "zero": [0] * 26, "once higher": [9000] * 14 + [5000] * 12}
+    rows = [statement(e, p, gross=net) for e, own in nets.items() for p, net in zip(periods, own)]
+    ledger, usual_only = frame(spark, LEDGER, rows), outlook.OutlookDesign(prior_weight=1e9)
+    forecasts = outlook.net_income_forecast(ledger, DEFAULT_POLICY, usual_only).collect()
+    expected = {"negative": -500, "zero": 0, "once higher": 9000}
+    assert {row[0]: row[-1] for row in forecasts} == pytest.approx(expected, abs=0.01)
+    fitted = outlook.net_income_forecast(ledger, DEFAULT_POLICY)
+    assert fitted.where(F.col(c.EARNER) == "negative").first().forecast_net < 0
+
+
 def test_categories_are_recovered_from_amounts_alone(ledger):
     in_march = F.col(c.PERIOD) == "2026-03"
     # The month's true categories travel in the id column, out of the model's sight.
@@ -191,3 +219,12 @@ def test_bunching_finds_what_was_planted_and_equals_a_direct_fit(spark, moved):
     away = (bands < -5) | (bands >= 5)
     curve = np.polynomial.Polynomial.fit(bands[away], counts[away], 3)
     assert month.excess_earners == pytest.approx((counts - curve(bands))[35:40].sum())
+
+
+def test_earners_who_bunch_in_several_months_count_once_overall(spark):
+    periods = ("2026-01", "2026-02", "2026-03")
+    rows = [statement(f"e{n}", period, gross=9500) for n in range(300) for period in periods]
+    estimates = bunching.bunching_estimate(frame(spark, LEDGER, rows), DEFAULT_POLICY)
+    *_, month, overall = estimates.orderBy(c.PERIOD).collect()
+    assert (overall.months, overall.excess_earners, overall.excess_earner_months) == (3, 300, 900)
+    assert overall.standard_error == pytest.approx(month.standard_error)
