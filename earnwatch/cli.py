@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnwatch.catalog import jobs
 from earnwatch.operators.audit_views import publish_views
 from earnwatch.operators.reports import ALL_REPORTS, REPORTS, select_reports
-from earnwatch.plans.audit_run import run_monthly_audit, stored_audit
+from earnwatch.plans.audit_run import report_stored_ledger, run_monthly_audit, stored_audit
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.session import build_session
@@ -72,12 +72,14 @@ def _load(arguments: argparse.Namespace, policy: Policy) -> None:
     _print_quarantine(store)
 
 
+def _report(arguments: argparse.Namespace, policy: Policy) -> None:
+    chosen = select_reports(arguments.report)
+    report_stored_ledger(_loaded_warehouse(arguments), policy, chosen).show(truncate=False)
+
+
 def _sql(arguments: argparse.Namespace, policy: Policy) -> None:
     spark = build_session()
-    warehouse = Folder(spark, arguments.warehouse)
-    if not LedgerStore(warehouse).exists():
-        raise SystemExit(f"no ledger is stored in {arguments.warehouse}")
-    audit = stored_audit(warehouse, policy)
+    audit = stored_audit(_loaded_warehouse(arguments), policy)
     publish_views(audit.ledger, audit.results)
     _present(spark.sql(arguments.query, args=dict(arguments.param)), arguments)
 
@@ -99,6 +101,13 @@ def _list_jobs(arguments: argparse.Namespace, policy: Policy) -> None:
         print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _loaded_warehouse(arguments: argparse.Namespace) -> Folder:
+    warehouse = Folder(build_session(), arguments.warehouse)
+    if not LedgerStore(warehouse).exists():
+        raise SystemExit(f"no ledger is stored in {arguments.warehouse}")
+    return warehouse
+
+
 def _delivered_lines(spark: SparkSession, path: str) -> DataFrame:
     """An empty inbox is refused, since loading it could replace the ledger with nothing."""
     lines = read_delivered_files(spark, path)
@@ -169,6 +178,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", choices=["append", "replace", "replace-month"], default="append")
     load.set_defaults(command=_load)
 
+    report = commands.add_parser(
+        "report", parents=[policy], help="write reports and exports from the stored ledger"
+    )
+    report.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    report.add_argument("--report", choices=[ALL_REPORTS, *REPORTS], default=ALL_REPORTS)
+    report.set_defaults(command=_report)
+
     sql = commands.add_parser(
         "sql", parents=[result, policy], help="query the stored ledger and its views"
     )

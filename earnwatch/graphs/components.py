@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = with_ends(remaining.frame, merge.frame, merge.size)
         contracted = merged.select(*(F.col(f"{end}_component").alias(end) for end in ENDS))
         remaining = remaining.advance(_undirected(contracted))
+    remaining.discard()
 
     # Going from the last merge to the first, the large tables are each joined only once.
     components = merges.pop().frame
@@ -111,12 +112,13 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _trim(edges: Snapshot) -> DataFrame:
     """Drop the edges that nothing leads into or out of, for as long as that pays."""
+    given = edges
     while True:
         kept = _without_loops(edges.frame)
         for end, other in (ENDS, reversed(ENDS)):
             continued = edges.frame.select(F.col(other).alias(end)).distinct()
             kept = lookup(kept, continued, [end], "left_semi", edges.size)
-        trimmed = snapshot(kept)
+        trimmed = snapshot(kept) if edges is given else edges.advance(kept)
         if not 0 < trimmed.count <= _TRIM_YIELD * edges.count:
             return trimmed.frame
         edges = trimmed

@@ -82,7 +82,8 @@ def apply_corrections(ledger: DataFrame, standing: Snapshot) -> DataFrame:
 def filed_and_restated(ledger: DataFrame, standing: Snapshot) -> DataFrame:
     """The rows from before and after the corrections, marked ``filed``, ``restated`` or both."""
     keys = standing.frame.select(*c.EARNER_MONTH, F.lit(False).alias("restated"))
-    filed = lookup(ledger, keys, c.EARNER_MONTH, "left", standing.size).fillna({"restated": True})
+    size = standing.size_of(c.EARNER_MONTH)
+    filed = lookup(ledger, keys, c.EARNER_MONTH, "left", size).fillna({"restated": True})
     supplied = standing.frame.where(is_upsert()).select(*c.LEDGER, F.lit(True).alias("restated"))
     return filed.withColumn("filed", F.lit(True)).unionByName(
         supplied.withColumn("filed", F.lit(False))
@@ -140,7 +141,8 @@ def version_history(known_versions: DataFrame) -> DataFrame:
 
 
 def _match_corrected(rows: DataFrame, standing: Snapshot, how: str) -> DataFrame:
-    return lookup(rows, standing.frame.select(*c.EARNER_MONTH), c.EARNER_MONTH, how, standing.size)
+    keys = c.EARNER_MONTH
+    return lookup(rows, standing.frame.select(*keys), keys, how, standing.size_of(keys))
 
 
 def _defect() -> Column:

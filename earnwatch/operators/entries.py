@@ -7,15 +7,13 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earnwatch import columns as c
 from earnwatch.functions import rules
-from earnwatch.functions.money import TOTAL, to_cents, total
+from earnwatch.functions.money import total
 from earnwatch.functions.periods import period_of, utc_date, utc_month_start
 from earnwatch.operators.classification import attributed, in_month
 from earnwatch.policy import Policy
-from earnwatch.scale.ordering import OrderedGroups
 
 # The ledger column that each type of entry adds to.
 COMPONENT_OF_TYPE = {
@@ -31,15 +29,7 @@ INCOME_TYPES = ("SERVICE", "PROMOTION")
 
 LATE_AFTER = timedelta(hours=72)
 
-CROSSING_SCHEMA = (
-    StructType()
-    .add(c.EARNER, "string")
-    .add(c.PERIOD, "string")
-    .add("entry_id", "long")
-    .add("crossed_at", "timestamp")
-    .add("net_at_crossing", TOTAL)
-    .add("month_net", TOTAL)
-)
+DAY = "earned_day"
 
 
 def unusable_entries(entries: DataFrame) -> DataFrame:
@@ -116,40 +106,18 @@ def reconcile_with_ledger(
 
 
 def income_entries(entries: DataFrame, policy: Policy) -> DataFrame:
-    """The entries that count towards net income, each with its period and exact ``value``."""
+    """The entries that count as net income, with their UTC month and day and exact ``value``."""
     counting = entries.where(_defect().isNull() & F.col("entry_type").isin(*INCOME_TYPES))
     return counting.select(
         c.EARNER,
         period_of(utc_date("earned_at")).alias(c.PERIOD),
+        utc_date("earned_at").cast("string").alias(DAY),
         "earned_at",
         "entry_id",
         (F.col("amount") * rules.vehicle_multiplier(policy)).alias("value"),
     )
 
 
-def threshold_crossings(income: DataFrame, policy: Policy) -> DataFrame:
-    """Each earner-month's net and the entry at which its running net first reached the threshold.
-
-    ``income`` comes from :func:`income_entries`. The crossing is null in a month without one.
-    """
-    running_net = to_cents(F.col("running"), TOTAL)
-    moment = F.struct(
-        F.col("earned_at").alias("crossed_at"), "entry_id", running_net.alias("net_at_crossing")
-    )
-    return (
-        OrderedGroups.of(income.distinct(), c.EARNER_MONTH, ["earned_at", "entry_id"])
-        .running_sum("running", F.col("value"))
-        .to_frame()
-        .groupBy(*c.EARNER_MONTH)
-        .agg(
-            F.min(F.when(running_net >= policy.threshold, moment)).alias("first"),
-            to_cents(F.sum("value"), TOTAL).alias("month_net"),
-        )
-        .select("*", "first.*")
-        .select(*CROSSING_SCHEMA.names)
-    )
-
-
 def daily_withholding(entries: DataFrame, policy: Policy) -> DataFrame:
     """Payouts and taxes per UTC day and category. The entries may be a stream."""
     delay = F.unix_micros("posted_at") - F.unix_micros("earned_at")
@@ -157,7 +125,7 @@ def daily_withholding(entries: DataFrame, policy: Policy) -> DataFrame:
         entries.where(F.col("earned_at").isNotNull())
         .select(
             "entry_id",
-            utc_date("earned_at").alias("earned_day"),
+            utc_date("earned_at").alias(DAY),
             rules.category_group(policy),
             (delay > LATE_AFTER // timedelta(microseconds=1)).alias("late"),
             "amount",
@@ -165,7 +133,7 @@ def daily_withholding(entries: DataFrame, policy: Policy) -> DataFrame:
             c.ISR,
         )
         .dropDuplicates(["entry_id"])
-        .groupBy("earned_day", c.GROUP)
+        .groupBy(DAY, c.GROUP)
         .agg(
             F.count("*").alias("entries"),
             F.count_if("late").alias("late_entries"),

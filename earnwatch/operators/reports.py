@@ -100,18 +100,19 @@ def edge_cases(audit: Audit, limit: int = 10) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is drawn up, and the name of its CSV export if it has one."""
+    """How a report is drawn up, its CSV export if it has one, and the column that it totals."""
 
     build: Callable[[Audit], DataFrame]
     export_name: str | None = None
+    control: str = c.NET
 
 
 REPORTS = {
-    "raw": Report(raw),
-    "cleansed": Report(cleansed),
+    "raw": Report(raw, control=c.GROSS),
+    "cleansed": Report(cleansed, control=c.CLEANSED_INCOME),
     "vehicle": Report(vehicle),
-    "classification": Report(status_counts),
-    "mapping": Report(scenario_counts),
+    "classification": Report(status_counts, control=c.HEAD_COUNT),
+    "mapping": Report(scenario_counts, control=c.HEAD_COUNT),
     "iva": Report(iva_clean, "scenario_1_iva_clean_sample"),
     "referrals": Report(referrals, "scenario_2_referral_defense"),
     "presumptive": Report(presumptive, "scenario_3_presumptive_risk"),

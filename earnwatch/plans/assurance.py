@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnwatch.operators import entries, previews, quality, sampling, validation, withholding
+from earnwatch.operators import (
+    cutoff,
+    entries,
+    previews,
+    quality,
+    sampling,
+    validation,
+    withholding,
+)
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
 
@@ -95,3 +103,10 @@ def monetary_unit_sample(
 ) -> DataFrame:
     """Select earners for a withholding audit in proportion to the VAT withheld from them."""
     return sampling.monetary_unit_sample(LEDGER.read(spark, data_dir), policy)
+
+
+def income_cutoff_review(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find months whose status turns on dating income by period, payout or days worked."""
+    return cutoff.income_cutoff_review(LEDGER.read(spark, data_dir), policy)

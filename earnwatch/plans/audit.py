@@ -1,4 +1,7 @@
-"""The monthly audit from delivery to exports, and each of its reports as a job of its own."""
+"""The monthly audit from delivery to exports, and each of its reports as a job of its own.
+
+A report reads the ledger of its warehouse if one is stored there, and otherwise the input ledger.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from earnwatch.operators import reports
 from earnwatch.operators.classification import final_results, in_month
 from earnwatch.operators.reports import ALL_REPORTS, REPORTS, Audit, select_reports
-from earnwatch.plans.audit_run import run_monthly_audit, write_reports
+from earnwatch.plans.audit_run import (
+    CONTROL_TOTAL,
+    report_stored_ledger,
+    run_monthly_audit,
+    stored_audit,
+    write_reports,
+)
+from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.policy import DEFAULT_POLICY, Policy
-from earnwatch.scale.snapshots import snapshot, temporary_snapshots
+from earnwatch.scale.snapshots import ordered_snapshot, snapshot, temporary_snapshots
 from earnwatch.sources import exports
-from earnwatch.sources.inputs import CSV_LINES, LEDGER
+from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER
 from earnwatch.sources.warehouse import open_warehouse
 
 
@@ -23,8 +33,28 @@ def monthly_audit_run(
     report: str = ALL_REPORTS,
 ) -> DataFrame:
     """Load the delivery, classify the month, publish the views and write the reports."""
-    lines = CSV_LINES.read(spark, data_dir)
-    return run_monthly_audit(lines, open_warehouse(spark, warehouse_dir), policy, report)
+    lines, warehouse = CSV_LINES.read(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    return run_monthly_audit(lines, warehouse, policy, report).drop(CONTROL_TOTAL)
+
+
+def month_end_close(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse_dir: str | None = None,
+    report: str = ALL_REPORTS,
+) -> DataFrame:
+    """Apply the deliveries and corrections to the stored ledger, then report from what is stored.
+
+    The delivered rows of the policy's month replace it and all others are appended. Corrections
+    come last, so they override both. Each report is returned with its row count and control total.
+    """
+    chosen, warehouse = select_reports(report), open_warehouse(spark, warehouse_dir)
+    store = LedgerStore(warehouse)
+    store.start_from(LEDGER.read(spark, data_dir))
+    store.take_delivery(CSV_LINES.read(spark, data_dir), policy.period)
+    store.merge_corrections(CORRECTIONS.read(spark, data_dir))
+    return report_stored_ledger(warehouse, policy, chosen)
 
 
 def report_bundle(
@@ -35,12 +65,15 @@ def report_bundle(
     report: str = ALL_REPORTS,
 ) -> DataFrame:
     """Write the reports for a ledger that is loaded already, and return their row counts."""
-    chosen, ledger = select_reports(report), LEDGER.read(spark, data_dir)
+    chosen, warehouse = select_reports(report), open_warehouse(spark, warehouse_dir)
+    if LedgerStore(warehouse).exists():
+        return report_stored_ledger(warehouse, policy, chosen).drop(CONTROL_TOTAL)
+    ledger = LEDGER.read(spark, data_dir)
     with temporary_snapshots():
         # The month is cut out once, so that each report does not search the whole ledger for it.
         month = snapshot(in_month(ledger, policy)).frame
         audit = Audit(ledger, final_results(month, policy), policy)
-        return write_reports(audit, chosen, open_warehouse(spark, warehouse_dir))
+        return write_reports(audit, chosen, warehouse).drop(CONTROL_TOTAL)
 
 
 def csv_export(
@@ -50,43 +83,55 @@ def csv_export(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export the month's full results as CSV, and return them as a recipient would read them."""
-    results = _audit(spark, data_dir, policy).results
+    results = _audit(spark, data_dir, policy, warehouse_dir).results
     folder = exports.export_folder(open_warehouse(spark, warehouse_dir), "final_results")
     exports.write_csv(results, folder)
     return exports.read_csv(folder, results.schema)
 
 
-def report_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the whole ledger by earner."""
-    return reports.raw(_audit(spark, data_dir, DEFAULT_POLICY))
+    return reports.raw(_audit(spark, data_dir, DEFAULT_POLICY, warehouse_dir))
 
 
 def report_cleansed(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show the month's income before and after tips and cash adjustments, by earner."""
-    return reports.cleansed(_audit(spark, data_dir, policy))
+    return reports.cleansed(_audit(spark, data_dir, policy, warehouse_dir))
 
 
 def report_vehicle(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Show the month's income before and after the vehicle multiplier, by earner."""
-    return reports.vehicle(_audit(spark, data_dir, policy))
+    return reports.vehicle(_audit(spark, data_dir, policy, warehouse_dir))
 
 
 def classification_counts(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Count the month's mandatory and independent rows."""
-    return reports.status_counts(_audit(spark, data_dir, policy))
+    return reports.status_counts(_audit(spark, data_dir, policy, warehouse_dir))
 
 
 def scenario_counts(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Count the month's rows in each strategy scenario, largest first."""
-    return reports.scenario_counts(_audit(spark, data_dir, policy))
+    return reports.scenario_counts(_audit(spark, data_dir, policy, warehouse_dir))
 
 
 def report_iva_clean(
@@ -96,7 +141,7 @@ def report_iva_clean(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export and return the month's clean sample."""
-    return _exported("iva", _audit(spark, data_dir, policy), warehouse_dir)
+    return _exported("iva", _audit(spark, data_dir, policy, warehouse_dir), warehouse_dir)
 
 
 def report_referrals(
@@ -106,7 +151,7 @@ def report_referrals(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export and return the month's referral cases."""
-    return _exported("referrals", _audit(spark, data_dir, policy), warehouse_dir)
+    return _exported("referrals", _audit(spark, data_dir, policy, warehouse_dir), warehouse_dir)
 
 
 def report_presumptive(
@@ -116,7 +161,7 @@ def report_presumptive(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export and return the month's presumptive risks."""
-    return _exported("presumptive", _audit(spark, data_dir, policy), warehouse_dir)
+    return _exported("presumptive", _audit(spark, data_dir, policy, warehouse_dir), warehouse_dir)
 
 
 def report_tax_alerts(
@@ -126,7 +171,7 @@ def report_tax_alerts(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export and return the month's VAT alerts."""
-    return _exported("tax_alerts", _audit(spark, data_dir, policy), warehouse_dir)
+    return _exported("tax_alerts", _audit(spark, data_dir, policy, warehouse_dir), warehouse_dir)
 
 
 def report_edge_cases(
@@ -136,16 +181,18 @@ def report_edge_cases(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Export and return the month's ten cases nearest the threshold."""
-    return _exported("edge_cases", _audit(spark, data_dir, policy), warehouse_dir)
+    return _exported("edge_cases", _audit(spark, data_dir, policy, warehouse_dir), warehouse_dir)
 
 
-def _audit(spark: SparkSession, data_dir: str, policy: Policy) -> Audit:
+def _audit(spark: SparkSession, data_dir: str, policy: Policy, warehouse_dir: str | None) -> Audit:
+    if warehouse_dir and LedgerStore(warehouse := open_warehouse(spark, warehouse_dir)).exists():
+        return stored_audit(warehouse, policy)
     return Audit.of(LEDGER.read(spark, data_dir), policy)
 
 
 def _exported(name: str, audit: Audit, warehouse_dir: str | None) -> DataFrame:
     report = REPORTS[name]
-    rows = report.build(audit)
+    rows = ordered_snapshot(report.build(audit))
     warehouse = open_warehouse(rows.sparkSession, warehouse_dir)
     exports.write_csv(rows, exports.export_folder(warehouse, report.export_name))
     return rows

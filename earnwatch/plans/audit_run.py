@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from earnwatch.functions.money import TOTAL, total
 from earnwatch.operators.audit_views import publish_views
 from earnwatch.operators.classification import final_results
 from earnwatch.operators.reports import ALL_REPORTS, Audit, Report, select_reports
@@ -17,6 +18,8 @@ from earnwatch.policy import Policy
 from earnwatch.sources import exports
 from earnwatch.sources.folders import Folder
 
+CONTROL_TOTAL = "control_total"
+
 _REPORTS_AT_ONCE = 5
 
 
@@ -26,6 +29,13 @@ def run_monthly_audit(
     """Make the delivery the stored ledger, publish its views and write one report or all."""
     chosen = select_reports(report)
     LedgerStore(warehouse).load(lines)
+    return report_stored_ledger(warehouse, policy, chosen)
+
+
+def report_stored_ledger(
+    warehouse: Folder, policy: Policy, chosen: Mapping[str, Report]
+) -> DataFrame:
+    """Publish the views over a warehouse's ledger and write reports; it stays unchanged."""
     audit = stored_audit(warehouse, policy)
     publish_views(audit.ledger, audit.results)
     return write_reports(audit, chosen, warehouse)
@@ -38,31 +48,33 @@ def stored_audit(warehouse: Folder, policy: Policy) -> Audit:
 
 
 def write_reports(audit: Audit, chosen: Mapping[str, Report], warehouse: Folder) -> DataFrame:
-    """Write reports in their row order, and return how many rows were written for each.
+    """Write reports in their row order, and return the count and control total of each.
 
     One with an export name becomes CSV under ``exports``, any other Parquet under ``reports``.
     Several are written at once, so that the small ones do not leave the cluster idle.
     """
     spark = warehouse.spark
 
-    def write(name: str, report: Report) -> int:
+    def write(name: str, report: Report) -> dict:
         written = Observation()
-        rows = report.build(audit).observe(written, F.count("*").alias("rows"))
+        figures = F.count("*").alias("rows"), total(report.control).cast("string").alias("total")
+        rows = report.build(audit).observe(written, *figures)
         if report.export_name:
             exports.write_csv(rows, exports.export_folder(warehouse, report.export_name))
         else:
             rows.write.mode("overwrite").parquet((warehouse / f"reports/{name}").path)
-        return written.get["rows"]
+        return written.get
 
     with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
-        counts = {
+        outcomes = {
             name: pool.submit(inheritable_thread_target(spark)(write), name, report)
             for name, report in chosen.items()
         }
     summary = (
         F.struct(
             F.lit(name).alias("report"),
-            F.lit(counts[name].result()).cast("long").alias("row_count"),
+            F.lit(outcomes[name].result()["rows"]).cast("long").alias("row_count"),
+            F.lit(outcomes[name].result()["total"]).cast(TOTAL).alias(CONTROL_TOTAL),
             F.lit(report.export_name).cast("string").alias("export_name"),
         )
         for name, report in chosen.items()

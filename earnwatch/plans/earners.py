@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnwatch.operators import history, networks
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.sources import exports
-from earnwatch.sources.inputs import ACCOUNT_LINKS, LEDGER, REFERRALS
+from earnwatch.sources.inputs import ACCOUNT_IDENTIFIERS, ACCOUNT_LINKS, LEDGER, REFERRALS
 from earnwatch.sources.warehouse import open_warehouse, save
 
 
@@ -115,3 +115,17 @@ def linked_account_status(
     """Group accounts by holder, and find who reaches the threshold only across accounts."""
     ledger = LEDGER.read(spark, data_dir)
     return networks.linked_account_status(ACCOUNT_LINKS.read(spark, data_dir), ledger, policy)
+
+
+def own_account_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find referral bonuses paid for recruiting another account of the same holder."""
+    tables = (REFERRALS, ACCOUNT_LINKS, ACCOUNT_IDENTIFIERS)
+    return networks.own_account_referrals(*(table.read(spark, data_dir) for table in tables))
+
+
+def referral_defense_review(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Test each referral defense with unrecorded, own-account and ring bonuses as income."""
+    tables = (LEDGER, REFERRALS, ACCOUNT_LINKS, ACCOUNT_IDENTIFIERS)
+    return networks.referral_defense_review(*(t.read(spark, data_dir) for t in tables), policy)

@@ -1,16 +1,20 @@
-"""The stored ledger, with its quarantine and its record of delivered files.
+"""The stored ledger, with its quarantine and its record of what has been applied.
 
-Every change can be run again after a stop, or by mistake, and ends in the same state.
+Rows, rejects and the record change together, so every operation can be run again after a stop, or
+by mistake, and ends in the same state. What was applied is never inferred from the ledger's rows,
+which corrections may have removed since.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from earnwatch import columns as c
 from earnwatch.functions.csv_text import NULL_TOKENS
@@ -18,6 +22,7 @@ from earnwatch.operators import corrections, validation
 from earnwatch.operators.validation import LINE, REASON
 from earnwatch.scale.joins import lookup
 from earnwatch.scale.snapshots import Snapshot, cached, snapshot, temporary_snapshots
+from earnwatch.sources.changes import Change, changing, finish_changes, unfinished_changes
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CSV_LINES, LEDGER, conform_ledger, fields
 from earnwatch.sources.monthly import MonthlyTable, months_of
@@ -25,23 +30,38 @@ from earnwatch.sources.warehouse import Table, save
 
 _FILE_NAME, _LINE_NO, _LINE_TEXT = CSV_LINES.schema
 _TRACED_ROWS = StructType([_FILE_NAME, _LINE_NO, *LEDGER.schema])
-_REJECTED_LINES = StructType([_FILE_NAME, _LINE_NO, *fields(StringType(), REASON), _LINE_TEXT])
-_FILE_RECORDS = StructType([_FILE_NAME, *fields(BooleanType(), "applied")])
+REJECTED_LINES = StructType([_FILE_NAME, _LINE_NO, *fields(StringType(), REASON), _LINE_TEXT])
+
+# A record with only a name says that the whole file was applied. One with a period covers the
+# file's rows of that month, and one with a block has a bit for each of 64 lines that was streamed.
+_APPLIED = StructType(
+    [_FILE_NAME, *fields(StringType(), c.PERIOD), *fields(LongType(), "block", "streamed")]
+)
+
+
+class _Delivery(NamedTuple):
+    """Offered lines, the same lines checked, the records of their files, and the change to make."""
+
+    lines: DataFrame
+    checked: DataFrame
+    applied: Snapshot
+    change: Change
 
 
 class LedgerStore:
     """The ledger of one warehouse. Delivered rows keep their file name and line number."""
 
     def __init__(self, warehouse: Folder, null_tokens: Collection[str] = NULL_TOKENS) -> None:
+        self.folder = warehouse / "ledger"
         self._warehouse = warehouse
         self._null_tokens = null_tokens
-        self._rows = MonthlyTable(warehouse / "ledger", _TRACED_ROWS)
-        self._quarantine = Table(warehouse / "quarantine/csv_lines", _REJECTED_LINES)
-        self._files = Table(warehouse / "delivered_files", _FILE_RECORDS)
+        self._rows = MonthlyTable(self.folder, _TRACED_ROWS)
+        self._quarantine = Table(warehouse / "quarantine/csv_lines", REJECTED_LINES)
+        self._applied = Table(warehouse / "delivered_files", _APPLIED)
 
     def exists(self) -> bool:
         """Whether a ledger has been stored."""
-        return self._rows.exists()
+        return self.folder.exists() or bool(unfinished_changes(self.folder))
 
     def read(self) -> DataFrame:
         """The whole ledger."""
@@ -49,11 +69,11 @@ class LedgerStore:
 
     def read_traced(self) -> DataFrame:
         """The whole ledger with each row's file and line, null unless it was delivered."""
-        return self._rows.read()
+        return self._settled_rows().read()
 
     def read_month(self, period: str) -> DataFrame:
         """One month, without opening the files of any other."""
-        return self._rows.read_months([period]).select(*c.LEDGER)
+        return self._settled_rows().read_months([period]).select(*c.LEDGER)
 
     def read_quarantine(self) -> DataFrame:
         """The delivered lines that were set aside."""
@@ -61,49 +81,50 @@ class LedgerStore:
 
     def start_from(self, ledger: DataFrame) -> None:
         """Store an opening ledger, unless the warehouse has a ledger already."""
-        untraced = {f.name: F.lit(None).cast(f.dataType) for f in (_FILE_NAME, _LINE_NO)}
-        self._rows.start_from(conform_ledger(ledger).withColumns(untraced))
+        finish_changes(self.folder)
+        if not self.exists():
+            self._rows.replace(_filled(conform_ledger(ledger), _TRACED_ROWS))
 
     @temporary_snapshots()
     def load(self, lines: DataFrame) -> None:
         """Make a delivery the whole ledger, in place of all that was stored."""
-        with cached(validation.check_lines(lines, self._null_tokens)) as checked:
-            self._rows.replace(validation.accepted(checked))
-            self._quarantine.replace(validation.rejected(checked))
-        self._files.replace(lines.select(c.FILE_NAME).distinct().withColumn("applied", F.lit(True)))
+        checked = validation.check_lines(lines, self._null_tokens)
+        with changing(self.folder) as change, cached(checked):
+            self._rows.replace(validation.accepted(checked), change)
+            self._quarantine.replace(validation.rejected(checked), change)
+            self._applied.replace(_filled(_file_names(lines), _APPLIED), change)
+
+    def append(self, lines: DataFrame) -> None:
+        """Add whole files, less whatever any load, reload or stream has taken from them before."""
+        with self._receiving(lines) as delivery:
+            self._append_files(delivery)
+
+    def append_lines(self, lines: DataFrame, change: Change) -> None:
+        """Add some lines of files, each with its header, when more of them may follow."""
+        with self._receiving(lines, change) as delivery:
+            self._append_new_lines(delivery)
+            taken = delivery.checked.groupBy(c.FILE_NAME, _block().alias("block"))
+            self._record(taken.agg(F.bit_or(_bit()).alias("streamed")), change)
 
-    @temporary_snapshots()
-    def append(self, lines: DataFrame, whole_files: bool = True) -> None:
-        """Add a delivery, skipping the files that were applied before.
-
-        A file is recorded as begun before its rows are written, and as applied after. One that is
-        begun but not applied may be partly stored, so only its missing lines are added.
+    def reload_month(self, lines: DataFrame, period: str) -> None:
+        """Replace one month by the delivery's rows of that month, if it has any.
 
-        Args:
-            whole_files: False if more lines of these files may follow, as in a stream. The files
-                then stay begun.
+        The files' other rows are left for a later append.
         """
-        self._rows.recover()
-        files = self._begin(lines)
-        if files.tallies["applied"] == files.count:
-            return
-        pending = files.frame.where(~F.col("applied").eqNullSafe(True)).select(c.FILE_NAME)
-        if files.tallies["applied"]:
-            lines = lookup(lines, pending, [c.FILE_NAME], "left_semi", files.size)
-        with cached(validation.check_lines(lines, self._null_tokens)) as checked:
-            _append_missing(self._rows, validation.accepted(checked), LINE, files)
-            self._set_aside(checked, files)
-        if whole_files:
-            self._files.append(pending.withColumn("applied", F.lit(True)))
+        with self._receiving(lines) as delivery:
+            self._replace_month(delivery, period)
+            self._set_aside(delivery.checked, delivery, known=delivery.applied.count > 0)
 
-    @temporary_snapshots()
-    def reload_month(self, lines: DataFrame, period: str) -> None:
-        """Replace one month by the delivery's rows of that month, if it has any."""
-        files = self._begin(lines)
-        with cached(validation.check_lines(lines, self._null_tokens)) as checked:
-            reissue = validation.accepted(checked).where(F.col(c.PERIOD) == period)
-            self._rows.replace_months(reissue)
-            self._set_aside(checked, files)
+    def take_delivery(self, lines: DataFrame, period: str) -> None:
+        """Let the delivery's rows of one month replace it, and append all its other rows.
+
+        The month stays as it is if those rows have all replaced it before.
+        """
+        reissued = F.col(REASON).isNull() & F.col(c.PERIOD).eqNullSafe(period)
+        with self._receiving(lines) as delivery:
+            if not _not_reloaded(delivery.checked.where(reissued), delivery.applied).isEmpty():
+                self._replace_month(delivery, period)
+            self._append_files(delivery._replace(checked=delivery.checked.where(~reissued)))
 
     @temporary_snapshots()
     def merge_corrections(self, feed: DataFrame, opening: DataFrame | None = None) -> None:
@@ -121,23 +142,50 @@ class LedgerStore:
         else:
             self.start_from(correct(conform_ledger(opening)))
 
-    def _begin(self, lines: DataFrame) -> Snapshot:
-        """Record new files as begun. Return all offered files with their ``applied`` before."""
-        known = self._files.read().groupBy(c.FILE_NAME).agg(F.bool_or("applied").alias("applied"))
-        applied = F.col("applied")
-        files = snapshot(
-            lines.select(c.FILE_NAME).distinct().join(known, c.FILE_NAME, "left"),
-            new=applied.isNull(),
-            begun=~applied,
-            applied=applied,
-        )
-        if files.tallies["new"]:
-            self._files.append(files.frame.where(applied.isNull()).fillna(False))
-        return files
-
-    def _set_aside(self, checked: DataFrame, files: Snapshot) -> None:
+    def _settled_rows(self) -> MonthlyTable:
+        if unfinished_changes(self.folder):
+            raise RuntimeError(f"{self.folder.path} is half changed; let its writer run to the end")
+        return self._rows
+
+    @contextmanager
+    def _receiving(self, lines: DataFrame, within: Change | None = None) -> Iterator[_Delivery]:
+        with temporary_snapshots(), changing(self.folder, within) as change:
+            records = self._applied.read()
+            if self._applied.folder.exists():
+                nearby = records.where(_in_reach_of(lines))
+                records = lookup(nearby, _file_names(lines), [c.FILE_NAME], "left_semi")
+            kinds = {"reloaded": F.isnotnull(c.PERIOD), "streamed": F.isnotnull("block")}
+            applied = snapshot(records, whole=_is_whole(), **kinds)
+            with cached(validation.check_lines(lines, self._null_tokens)) as checked:
+                yield _Delivery(lines, checked, applied, change)
+
+    def _replace_month(self, delivery: _Delivery, period: str) -> None:
+        reissue = validation.accepted(delivery.checked).where(F.col(c.PERIOD) == period)
+        self._rows.replace_months(reissue, change=delivery.change)
+        files = _file_names(delivery.lines)
+        self._record(files.withColumn(c.PERIOD, F.lit(period)), delivery.change)
+
+    def _append_files(self, delivery: _Delivery) -> None:
+        pending = _not_applied_whole(_file_names(delivery.lines), delivery.applied)
+        if not (delivery.applied.tallies["whole"] and pending.isEmpty()):
+            self._append_new_lines(delivery)
+            self._record(pending, delivery.change)
+
+    def _append_new_lines(self, delivery: _Delivery) -> None:
+        applied = delivery.applied
+        new = _not_streamed(_not_applied_whole(delivery.checked, applied), applied)
+        self._rows.append(_not_reloaded(validation.accepted(new), applied), delivery.change)
+        self._set_aside(new, delivery, known=applied.tallies["reloaded"] > 0)
+
+    def _set_aside(self, checked: DataFrame, delivery: _Delivery, known: bool) -> None:
+        """Quarantine the rejected lines; if some may be ``known`` there, only the others."""
         rejected = validation.rejected(checked)
-        _append_missing(self._quarantine, rejected, [*LINE, c.LINE_TEXT], files)
+        if known:
+            rejected = rejected.join(self._quarantine.read(), [*LINE, c.LINE_TEXT], "left_anti")
+        self._quarantine.append(rejected, delivery.change)
+
+    def _record(self, records: DataFrame, change: Change) -> None:
+        self._applied.append(_filled(records, _APPLIED), change)
 
 
 def set_aside_corrections(warehouse: Folder, feed: DataFrame) -> None:
@@ -145,15 +193,52 @@ def set_aside_corrections(warehouse: Folder, feed: DataFrame) -> None:
     save(warehouse / "quarantine/corrections", corrections.unusable_corrections(feed))
 
 
-def _append_missing(
-    table: MonthlyTable | Table, rows: DataFrame, key: Sequence[str], files: Snapshot
-) -> None:
-    """Append rows, less those that an earlier attempt at their file has stored."""
-    if files.tallies["begun"]:
-        begun = files.frame.where(~F.col("applied")).select(c.FILE_NAME)
-        # The range of names lets Parquet skip nearly all of the table by its statistics.
-        first, last = begun.agg(F.min(c.FILE_NAME), F.max(c.FILE_NAME)).first()
-        in_range = table.read().where(F.col(c.FILE_NAME).between(first, last)).select(*key)
-        stored = lookup(in_range, begun, [c.FILE_NAME], "left_semi", files.size)
-        rows = rows.join(stored, list(key), "left_anti")
-    table.append(rows)
+def _file_names(lines: DataFrame) -> DataFrame:
+    return lines.select(c.FILE_NAME).distinct()
+
+
+def _filled(rows: DataFrame, schema: StructType) -> DataFrame:
+    absent = [field for field in schema if field.name not in rows.columns]
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
+def _block() -> Column:
+    return F.shiftright(c.LINE_NO, 6)
+
+
+def _bit() -> Column:
+    return F.expr(f"shiftleft(1L, int({c.LINE_NO} & 63))")
+
+
+def _is_whole() -> Column:
+    return F.isnull(c.PERIOD) & F.isnull("block")
+
+
+def _in_reach_of(lines: DataFrame) -> Column:
+    """The records within the lines' range of names and blocks, by which Parquet skips the rest."""
+    data_block, block = F.when(~validation.is_header(), _block()), F.col("block")
+    ends = [end(value) for value in (c.FILE_NAME, data_block) for end in (F.min, F.max)]
+    first_name, last_name, first_block, last_block = lines.agg(*ends).first()
+    in_blocks = block.isNull() | (block == 0) | block.between(first_block, last_block)
+    return F.col(c.FILE_NAME).between(first_name, last_name) & in_blocks
+
+
+def _not_applied_whole(rows: DataFrame, applied: Snapshot) -> DataFrame:
+    if not applied.tallies["whole"]:
+        return rows
+    return lookup(rows, applied.frame.where(_is_whole()), [c.FILE_NAME], "left_anti", applied.size)
+
+
+def _not_reloaded(rows: DataFrame, applied: Snapshot) -> DataFrame:
+    if not applied.tallies["reloaded"]:
+        return rows
+    return lookup(rows, applied.frame, [c.FILE_NAME, c.PERIOD], "left_anti", applied.size)
+
+
+def _not_streamed(checked: DataFrame, applied: Snapshot) -> DataFrame:
+    if not applied.tallies["streamed"]:
+        return checked
+    keys = [c.FILE_NAME, "block"]
+    masks = applied.frame.groupBy(*keys).agg(F.bit_or("streamed").alias("streamed"))
+    marked = lookup(checked.withColumn("block", _block()), masks, keys, "left", applied.size)
+    return marked.where(F.zeroifnull("streamed").bitwiseAND(_bit()) == 0)

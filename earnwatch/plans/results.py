@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,35 +13,44 @@ from earnwatch.plans.ledger_store import set_aside_corrections
 from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.scale.snapshots import snapshot, temporary_snapshots
 from earnwatch.sources.inputs import CORRECTIONS, LEDGER, POLICIES
-from earnwatch.sources.monthly import MonthlyTable, in_months, month_versions, months_of
+from earnwatch.sources.monthly import (
+    MonthlyTable,
+    in_months,
+    laid_out_by_month,
+    month_versions,
+    months_of,
+)
 from earnwatch.sources.warehouse import open_warehouse, save
 
 
 def results_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    months_per_commit: int | None = None,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store every month's results under the policy then in force, and return them.
 
-    A stored month is classified again only if its rows or its policy have changed, so a run that
-    was stopped goes on with the months that are missing. Months that the ledger lacks are kept.
+    A stored month is classified again only if its rows or its policy have changed. One scan of the
+    ledger finds those months and a second lays them out, after which each is committed on its own,
+    so a run that was stopped keeps what it had finished. Months that the ledger lacks are kept.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     ledger = LEDGER.read(spark, data_dir)
-    calendar = snapshot(policies.policy_calendar(ledger, POLICIES.read(spark, data_dir)))
-    covered = in_months(months_of(calendar.frame))
+    contents = month_versions(ledger.drop(*c.DATES))
+    months = spark.range(1).select(F.explode(F.lit(list(contents)).cast("array<string>")))
+    enacted = policies.policy_calendar(months.toDF(c.PERIOD), POLICIES.read(spark, data_dir))
+    calendar = snapshot(enacted)
+    versions = {m: f"{contents[m]}.{terms}" for m, terms in month_versions(calendar.frame).items()}
+
+    schema = policies.classify_by_calendar(ledger.limit(0), calendar).schema
+    table = MonthlyTable(warehouse / "results_by_policy", schema)
+    stale, uncovered = table.stale_months(versions), contents.keys() - versions.keys()
     reason = F.when(is_valid_period(), "NO_POLICY").otherwise("INVALID_PERIOD")
-    uncovered = ledger.where(F.isnull(c.PERIOD) | ~covered).withColumn("reason", reason)
-    save(warehouse / "quarantine/unclassified_rows", uncovered)
-
-    def results_of(months: Sequence[str]) -> DataFrame:
-        return policies.classify_by_calendar(ledger.where(in_months(months)), calendar)
-
-    table = MonthlyTable(warehouse / "results_by_policy", results_of([]).schema)
-    versions = month_versions(ledger.where(covered).drop(*c.DATES), calendar.frame)
-    table.update_months(versions, results_of, months_per_commit)
+    with laid_out_by_month(ledger.where(in_months([*stale, *uncovered]))) as inputs:
+        set_aside = inputs.read_months(uncovered).withColumn("reason", reason)
+        save(warehouse / "quarantine/unclassified_rows", set_aside)
+        for month in stale:
+            rows = inputs.read_months([month])
+            table.replace_month(month, policies.classify_by_calendar(rows, calendar))
+            table.mark_version(month, versions[month])
     return table.read_months(versions)
 
 
@@ -55,22 +62,24 @@ def results_refresh(
 ) -> DataFrame:
     """Bring the stored results up to date with the corrections; return how each status moved.
 
-    Only the months whose rows, standing corrections or policy have changed are written again.
+    Only the months whose rows, standing corrections or policy have changed are written again,
+    and a month that has left the ledger is emptied.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     ledger, feed = LEDGER.read(spark, data_dir).drop(*c.DATES), CORRECTIONS.read(spark, data_dir)
     set_aside_corrections(warehouse, feed)
     standing = snapshot(corrections.standing_corrections(feed))
-
-    def results_of(months: Sequence[str]) -> DataFrame:
-        wanted = in_months(months)
-        corrected = corrections.apply_corrections(ledger.where(wanted), standing).where(wanted)
-        return classify(corrected, policy).select(*c.RESULTS)
-
     table = MonthlyTable(warehouse / "results", final_results(ledger, policy).schema)
     versions = month_versions(with_terms(ledger, policy), with_terms(standing.frame, policy))
-    table.update_months(versions, results_of)
-    return corrections.status_changes(ledger, standing, policy)
+    stale = table.stale_months(versions)
+    if outdated := [*stale, *(table.months() - versions.keys())]:
+        wanted = in_months(stale)
+        corrected = corrections.apply_corrections(ledger.where(wanted), standing).where(wanted)
+        table.replace_months(classify(corrected, policy), outdated)
+        for month in stale:
+            table.mark_version(month, versions[month])
+    corrected_months = ledger.where(in_months(months_of(standing.frame)))
+    return corrections.status_changes(corrected_months, standing, policy)
 
 
 def correction_history(

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from decimal import Decimal
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwatch.operators import audit_views, classification
@@ -14,20 +13,22 @@ from earnwatch.policy import DEFAULT_POLICY, Policy
 from earnwatch.sources.inputs import LEDGER
 
 # An analyst's question: the tax discrepancy cases of one category from a minimum net, with the
-# size of each earner's history. The salt spreads a fleet's many cases over tasks in the last join.
+# size of each earner's history. Only their earners' rows are counted. The salt spreads a fleet's
+# cases, even identical ones, over tasks in the last join, and makes Spark compute the cases once.
 ALERTS_WITH_HISTORY = """
 WITH cases AS (
     SELECT earner_uuid, net_income_defense_position, iva_reference_base,
-           pmod(hash(net_income_defense_position, iva_reference_base), 1024) AS salt
+           spark_partition_id() AS salt
     FROM view_tax_discrepancy_cases
     WHERE vehicle_category = :category AND net_income_defense_position >= :minimum_net
 ),
+salted_earners AS (SELECT DISTINCT earner_uuid, salt FROM cases),
 history AS (
-    SELECT earner_uuid, count(*) AS ledger_rows FROM earnings_core GROUP BY earner_uuid
+    SELECT earner_uuid, count(*) AS ledger_rows
+    FROM earnings_core LEFT SEMI JOIN salted_earners USING (earner_uuid)
+    GROUP BY earner_uuid
 ),
-salted_history AS (
-    SELECT * FROM (SELECT DISTINCT earner_uuid, salt FROM cases) JOIN history USING (earner_uuid)
-)
+salted_history AS (SELECT * FROM salted_earners JOIN history USING (earner_uuid))
 SELECT earner_uuid, net_income_defense_position, iva_reference_base,
        coalesce(ledger_rows, 0) AS ledger_rows
 FROM cases LEFT JOIN salted_history USING (earner_uuid, salt)
@@ -72,15 +73,21 @@ def register_views(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Publish the ledger, results and audit views for SQL; return each name's rows and columns."""
-    sizes = (
-        spark.table(name).agg(
+    ledger, results, *_ = _publish(spark, data_dir, policy)
+
+    def size(name: str, rows: Column) -> Column:
+        return F.struct(
             F.lit(name).alias("view_name"),
-            F.count("*").alias("row_count"),
+            rows.alias("row_count"),
             F.lit(len(spark.table(name).columns)).alias("column_count"),
         )
-        for name in _publish(spark, data_dir, policy)
-    )
-    return reduce(DataFrame.unionByName, sizes)
+
+    def sizes(name: str, *of_views: Column) -> DataFrame:
+        return spark.table(name).agg(F.array(size(name, F.count("*")), *of_views).alias("sizes"))
+
+    # The ledger's count reads no column, and all others come from one pass over the month.
+    case_lists = (size(view.name, F.count_if(view.holds())) for view in audit_views.AUDIT_VIEWS)
+    return sizes(ledger).union(sizes(results, *case_lists)).select(F.inline("sizes"))
 
 
 def sql_over_views(

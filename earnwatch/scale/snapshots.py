@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -26,16 +26,25 @@ class Snapshot:
     Attributes:
         frame: The rows, read back; it has no lineage before the written files.
         count: The number of rows.
-        size: About how many bytes the rows take in memory.
+        sizes: About how many bytes each column takes in memory.
         tallies: The number of rows that met each condition given to :func:`snapshot`.
     """
 
     frame: DataFrame
     count: int
-    size: int
+    sizes: Mapping[str, int]
     tallies: Mapping[str, int]
     folder: WorkFolder
 
+    @property
+    def size(self) -> int:
+        """About how many bytes the rows take in memory."""
+        return sum(self.sizes.values())
+
+    def size_of(self, names: Iterable[str]) -> int:
+        """About how many bytes some of the columns take in memory."""
+        return sum(self.sizes[name] for name in names)
+
     def discard(self) -> None:
         """Free the files early. Nothing may read the frame afterwards."""
         self.folder.remove()
@@ -57,17 +66,29 @@ def snapshot(rows: DataFrame, **conditions: Column) -> Snapshot:
     folder = WorkFolder(shared_folder(spark))
     _temporary_folders.get([]).append(folder)
     measured = Observation()
-    row_size = sum(_variable_sizes(rows.schema), F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    variable = dict(_variable_sizes(rows.schema))
     rows.observe(
         measured,
         F.count("*").alias("count"),
-        F.sum(row_size).alias("size"),
+        *(F.sum(size).alias(f"size_{index}") for index, size in enumerate(variable.values())),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     ).write.parquet(folder.path)
     folder.remove_at_exit()
     figures = measured.get
+    count = figures.pop("count")
+    sizes = dict.fromkeys(rows.columns, count * _BYTES_PER_VALUE)
+    for index, name in enumerate(variable):
+        sizes[name] += figures.pop(f"size_{index}") or 0
     frame = spark.read.schema(rows.schema).parquet(folder.path)
-    return Snapshot(frame, figures.pop("count"), figures.pop("size") or 0, figures, folder)
+    return Snapshot(frame, count, sizes, figures, folder)
+
+
+def ordered_snapshot(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows in the shared folder. Unlike Parquet files, they are read back in order."""
+    shared, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared.path)
+    return rows.checkpoint()
 
 
 @contextmanager
@@ -93,13 +114,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _variable_sizes(schema: StructType) -> Iterator[Column]:
+def _variable_sizes(schema: StructType) -> Iterator[tuple[str, Column]]:
     """The bytes of each text or nested column, beyond the fixed allowance for any value."""
     for field in schema:
         kind, value = field.dataType, named(field.name)
         if isinstance(kind, (StringType, BinaryType)):
-            yield F.zeroifnull(F.octet_length(value))
+            yield field.name, F.octet_length(value)
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            yield F.zeroifnull(F.array_size(value)) * _BYTES_PER_VALUE
+            yield field.name, F.array_size(value).cast("long") * _BYTES_PER_VALUE
         elif isinstance(kind, (ArrayType, MapType, StructType)):
-            yield F.zeroifnull(F.octet_length(F.to_json(value)))
+            yield field.name, F.octet_length(F.to_json(value))

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
-from earnwatch.operators.validation import accepted, check_lines
+from earnwatch.operators.validation import LINE, REASON, accepted, check_lines, rejected
 from earnwatch.scale.joins import lookup
+from earnwatch.scale.ordering import OrderedGroups
 from earnwatch.scale.snapshots import snapshot
+from earnwatch.sources.folders import Folder
+from earnwatch.sources.warehouse import save
+
+MAX_RECORD_LINES = 10_000
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
@@ -38,6 +43,58 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger rows that loading the CSV files at a path would accept."""
-    return accepted(check_lines(read_delivered_files(spark, path))).select(*c.LEDGER)
+def scan_csv_files(
+    spark: SparkSession,
+    path: str,
+    warehouse_dir: str | None = None,
+    max_record_lines: int = MAX_RECORD_LINES,
+) -> DataFrame:
+    """The ledger rows of the CSV files at a path, each file bound by its own header.
+
+    A quoted field may hold line breaks. Nothing is dropped silently: a bad header or record is an
+    error or, given a warehouse, goes to its ``quarantine/last_scan`` with the reason.
+
+    Args:
+        max_record_lines: A quote that stays open for more lines than this is taken for a stray one,
+            and its line is malformed.
+
+    Raises:
+        ValueError: If a record cannot be read and there is no warehouse.
+    """
+    records = _join_quoted_breaks(read_delivered_files(spark, path), max_record_lines)
+    checked = snapshot(check_lines(records), rejected=F.col(REASON).isNotNull())
+    if warehouse_dir:
+        save(Folder(spark, warehouse_dir) / "quarantine/last_scan", rejected(checked.frame))
+    elif count := checked.tallies["rejected"]:
+        name, line, reason, _ = rejected(checked.frame).orderBy(*LINE).first()
+        raise ValueError(f"{count} unreadable records; the first is {reason} at {name}:{line}")
+    return accepted(checked.frame).select(*c.LEDGER)
+
+
+def _join_quoted_breaks(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """Make one line, numbered as its first, of each record that spans several.
+
+    Such a record opens and closes with lines that hold an odd number of quotes. Only those lines
+    are sorted, so a large file still needs no single task.
+    """
+    text, line_no = F.col(c.LINE_TEXT), F.col(c.LINE_NO)
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"')))
+    uneven = snapshot(lines.where(quotes % 2 == 1).select(*LINE))
+    if not uneven.count:
+        return lines
+    ordered = OrderedGroups.of(uneven.frame, [c.FILE_NAME], [c.LINE_NO])
+    spanned = snapshot(
+        ordered.running_sum("place", F.lit(1))
+        .next_in_order("closing")
+        .to_frame()
+        .where((F.col("place") % 2 == 1) & (F.col("closing") - line_no < max_record_lines))
+        .select(c.FILE_NAME, line_no, F.explode(F.sequence(line_no, "closing")))
+        .toDF(c.FILE_NAME, "opening", c.LINE_NO)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, text)))[c.LINE_TEXT]
+    joined = (
+        lookup(lines, spanned.frame, LINE, "inner", spanned.size)
+        .groupBy(c.FILE_NAME, "opening")
+        .agg(F.array_join(in_order, "\n"))
+    )
+    return lookup(lines, spanned.frame, LINE, "left_anti", spanned.size).union(joined)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._location.getName()
+
     def parent(self) -> Folder:
         """The folder that holds this one."""
         return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
@@ -31,6 +38,11 @@ class Folder:
         """The folder's full address, which means the same on every machine."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def path_within(self, ancestor: Folder) -> str:
+        """The way here from a folder that holds this one."""
+        own, outer = (PurePosixPath(unquote(urlsplit(f.uri()).path)) for f in (self, ancestor))
+        return str(own.relative_to(outer))
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._files.mkdirs(self._location)
@@ -45,6 +57,16 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def visible_names(self) -> list[str]:
+        """The names that Spark reads: all but markers and other hidden ones."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder or file another path, which must be free."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
         self._files.createNewFile((self / name)._location)
@@ -57,15 +79,6 @@ class WorkFolder(Folder):
         name = f"earnwatch-work-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path.rstrip('/')}/{name}")
 
-    def move_to(self, target: Folder) -> None:
-        """Give the folder its final name, which must be free."""
-        if target.exists() or not self._files.rename(self._location, target._location):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
-    def unmark(self, name: str) -> None:
-        """Take a marker away again."""
-        self._files.delete((self / name)._location, False)
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._location, True)

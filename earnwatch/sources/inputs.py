@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from earnwatch import columns as c
+from earnwatch.functions.csv_text import NULL_TOKENS
 from earnwatch.functions.money import AMOUNT, RATE
 from earnwatch.sources.folders import Folder
 
@@ -106,6 +108,14 @@ ACCOUNT_LINKS = InputTable(
     "account_links", StructType(fields(StringType(), c.EARNER, "linked_uuid", "link_reason"))
 )
 
+ACCOUNT_IDENTIFIERS = InputTable(
+    "account_identifiers",
+    StructType(
+        fields(LongType(), "record_id")
+        + fields(StringType(), c.EARNER, "identifier_type", "identifier_value")
+    ),
+)
+
 POLICIES = InputTable(
     "policy_parameters",
     StructType(
@@ -118,21 +128,27 @@ POLICIES = InputTable(
 )
 
 
-def conform_ledger(rows: DataFrame) -> DataFrame:
+def conform_ledger(rows: DataFrame, null_tokens: Collection[str] = NULL_TOKENS) -> DataFrame:
     """Give any table the ledger's fourteen typed columns, bound by exact name.
 
     Absent columns become null. An unknown or repeated column is an error, because dropping it
-    quietly could hide a misspelled deduction.
+    quietly could hide a misspelled deduction. Where a column has to be converted, a null token
+    becomes null and any other unreadable value fails the job, with or without ANSI mode.
     """
     names = rows.columns
     refused = sorted({name for name in names if name not in c.LEDGER or names.count(name) > 1})
     if refused:
         raise ValueError(f"unknown or repeated ledger columns: {', '.join(refused)}")
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in names else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in LEDGER.schema
-        )
-    )
+
+    def conformed(field: StructField) -> Column:
+        if field.name not in names:
+            return F.lit(None).cast(field.dataType)
+        given = F.col(field.name)
+        if rows.schema[field.name].dataType == field.dataType:
+            return given
+        text = given.cast("string")
+        failure = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
+        converted = F.coalesce(given.try_cast(field.dataType), failure)
+        return F.when(given.isNotNull() & ~text.isin(list(null_tokens)), converted)
+
+    return rows.select(*(conformed(field).alias(field.name) for field in LEDGER.schema))

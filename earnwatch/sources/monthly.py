@@ -6,8 +6,8 @@ padded and malformed values survive unchanged and cannot multiply the folders.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +16,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from earnwatch import columns as c
 from earnwatch.functions.periods import is_valid_period
-from earnwatch.sources.folders import Folder, WorkFolder
-from earnwatch.sources.warehouse import Table, save
-
-log = logging.getLogger(__name__)
+from earnwatch.sources.changes import Change, changing, finish_changes
+from earnwatch.sources.folders import Folder, WorkFolder, shared_folder
+from earnwatch.sources.warehouse import Table
 
 MONTH = "month"
 UNDATED = "undated"
 
-# Empty marker files, which Spark skips when it reads. These two lie in a month's folder.
+# An empty marker file in a month's folder, which Spark skips when it reads.
 _VERSION = "_VERSION."
-_OUTDATED = "_OUTDATED"
-# These lie in a staging folder.
-_REPLACES = "_REPLACES."
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
 
 
 def month_partition() -> Column:
@@ -70,11 +64,6 @@ class MonthlyTable:
     def __init__(self, folder: Folder, schema: StructType) -> None:
         with_month = StructType([*schema, StructField(MONTH, StringType())])
         self._table = Table(folder, with_month, [MONTH])
-        self._staging = Folder(folder.spark, f"{folder.path}_staging")
-
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return self._table.folder.exists()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -84,109 +73,62 @@ class MonthlyTable:
         """The rows of some months, read from their folders only."""
         return self._table.read().where(F.col(MONTH).isin(list(months))).drop(MONTH)
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store opening rows, unless the table exists."""
-        self._table.start_from(_with_month(rows))
+    def months(self) -> list[str]:
+        """The months that are stored."""
+        return [name.removeprefix(f"{MONTH}=") for name in self._table.folder.visible_names()]
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add rows."""
-        self.recover()
-        self._table.append(_with_month(rows))
+        self._table.append(_with_month(rows), change)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, change: Change | None = None) -> None:
         """Store rows in place of all earlier ones."""
-        self.recover()
-        self._table.replace(_with_month(rows))
-
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that rows fall into, leaving the files of all others alone."""
-        self.recover()
-        self._table.replace_partitions(_with_month(rows))
-
-    def update_months(
-        self,
-        versions: Mapping[str, str],
-        derive: Callable[[Sequence[str]], DataFrame],
-        months_per_commit: int | None = None,
+        self._table.replace(_with_month(rows), change)
+
+    def replace_months(
+        self, rows: DataFrame, months: Collection[str] = (), change: Change | None = None
     ) -> None:
-        """Derive again the months that are missing or were made from other inputs.
-
-        Args:
-            versions: The :func:`month_versions` of the inputs. Other months are left alone.
-            derive: Gives all rows of some months.
-            months_per_commit: Commit after so many months, so that a stop loses less work. Each
-                commit reads the inputs once, which is cheap if they are laid out by month.
-        """
-        self.recover()
-        stale = sorted(month for month, to in versions.items() if not self._is_at(month, to))
-        step = months_per_commit or len(stale) or 1
-        for months in (stale[start : start + step] for start in range(0, len(stale), step)):
-            self._overwrite(months, derive(months))
-            for month in months:
-                self._month_folder(month).mark(_VERSION + versions[month])
+        """Replace the months that rows fall into, and the given ones even by no rows."""
+        self._table.replace_partitions(_with_month(rows), months, change)
+
+    def replace_month(self, month: str, rows: DataFrame) -> None:
+        """Replace one month by rows that are all its own. They are not shuffled."""
+        with changing(self._table.folder) as change:
+            draft = change.replacement_parts(self._table.folder) / f"{MONTH}={month}"
+            rows.write.parquet(draft.path)
 
     def rewrite_months(
-        self, months: Collection[str], change: Callable[[DataFrame], DataFrame]
+        self, months: Collection[str], revise: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace some months by a function of their present rows.
-
-        The old rows are the only source of the new ones, so they are not touched until the new
-        ones lie complete in a staging folder.
-        """
-        self.recover()
-        changed = change(self.read_months(months))
-        if not self._stored_folders(months):
-            self._overwrite(months, changed)
-            return
-        stage = WorkFolder(self._staging)
-        self._staged(stage).append(_with_month(changed))
-        for month in months:
-            stage.mark(_REPLACES + month)
-        stage.mark(_READY)
-        self._publish(stage)
-        stage.unmark(_READY)
-        stage.remove()
-
-    def recover(self) -> None:
-        """Publish what a stopped rewrite had staged. Every write does this first."""
-        for stage in (self._staging / name for name in self._staging.names()):
-            if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
-                log.warning("finishing an interrupted rewrite from %s", stage.path)
-                self._publish(stage)
-                stage.mark(_PUBLISHED)
-
-    def _publish(self, stage: Folder) -> None:
-        self._overwrite(_names_after(_REPLACES, stage), self._staged(stage).read())
-
-    def _overwrite(self, months: Collection[str], rows: DataFrame) -> None:
-        """Make rows the whole content of some months, even of those that get none."""
-        outdated = self._stored_folders(months)
-        for folder in outdated:
-            folder.mark(_OUTDATED)
-        self._table.replace_partitions(_with_month(rows))
-        # Spark passes over the months for which it has no rows, so they still have their marker.
-        for folder in outdated:
-            if (folder / _OUTDATED).exists():
-                save(folder, rows.drop(MONTH).limit(0))
-
-    def _staged(self, stage: Folder) -> Table:
-        return Table(stage, self._table.schema)
+        """Replace some months by a function of their present rows, writing each once."""
+        with changing(self._table.folder) as change:
+            self.replace_months(revise(self.read_months(months)), months, change)
+
+    def stale_months(self, versions: Mapping[str, str]) -> list[str]:
+        """The months of some :func:`month_versions` that are missing or made from other inputs."""
+        finish_changes(self._table.folder)
+        markers = {m: self._month_folder(m) / (_VERSION + to) for m, to in versions.items()}
+        return sorted(month for month, marker in markers.items() if not marker.exists())
+
+    def mark_version(self, month: str, version: str) -> None:
+        """Note the inputs that a month was made from. The note goes when the month is replaced."""
+        self._month_folder(month).mark(_VERSION + version)
 
     def _month_folder(self, month: str) -> Folder:
         return self._table.folder / f"{MONTH}={month}"
 
-    def _stored_folders(self, months: Collection[str]) -> list[Folder]:
-        stored = _names_after(f"{MONTH}=", self._table.folder)
-        return [self._month_folder(month) for month in stored if month in months]
 
-    def _is_at(self, month: str, version: str) -> bool:
-        folder = self._month_folder(month)
-        return (folder / (_VERSION + version)).exists() and not (folder / _OUTDATED).exists()
+@contextmanager
+def laid_out_by_month(rows: DataFrame) -> Iterator[MonthlyTable]:
+    """A working copy of rows, for the length of a block, in which a month is cheap to read."""
+    work = WorkFolder(shared_folder(rows.sparkSession))
+    try:
+        table = MonthlyTable(work / "rows", rows.schema)
+        table.append(rows)
+        yield table
+    finally:
+        work.remove()
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_partition())
-
-
-def _names_after(prefix: str, folder: Folder) -> list[str]:
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]

@@ -1,20 +1,21 @@
 """The Parquet tables that jobs keep, each under a fixed name in a warehouse folder.
 
 They are plain partitioned Parquet, readable without this library. A table takes one writer at a
-time.
+time, and a write that fails leaves it as it was.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earnwatch.sources.changes import Change, changing
 from earnwatch.sources.folders import Folder, WorkFolder, shared_folder
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,10 @@ def save(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> D
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a fixed schema. It reads as empty until it is written."""
+    """A Parquet table with a fixed schema. It reads as empty until it is written.
+
+    A write takes effect at once, or together with the rest of the ``change`` that it is given.
+    """
 
     folder: Folder
     schema: StructType
@@ -52,25 +56,39 @@ class Table:
             return spark.range(1).select(*blanks).limit(0)
         return spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Store opening rows, unless the table exists. They appear all at once or not at all."""
-        if not self.folder.exists():
-            draft = WorkFolder(self.folder.parent())
-            Table(draft, self.schema, self.partition_by).append(rows)
-            draft.move_to(self.folder)
-
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add rows."""
-        self._write(rows, "append")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store rows in place of all earlier ones. They must not be read from this table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that rows fall into, leaving the files of all others alone."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-        writer.mode(mode).options(**options).parquet(self.folder.path)
+        with changing(self.folder, change) as change:
+            self._write(change.addition(self.folder), rows)
+
+    def replace(self, rows: DataFrame, change: Change | None = None) -> None:
+        """Store rows in place of all earlier ones."""
+        with changing(self.folder, change) as change:
+            self._write(change.replacement(self.folder), rows)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection = (), change: Change | None = None
+    ) -> None:
+        """Replace the partitions that rows fall into, and those of ``values`` even by no rows.
+
+        The files of all other partitions are left alone.
+        """
+        (column,) = self.partition_by
+        with changing(self.folder, change) as change:
+            draft = change.replacement_parts(self.folder)
+            self._write(draft, rows)
+            written = draft.visible_names()
+            emptied = {f"{column}={value}" for value in values}.difference(written)
+            if emptied and not written and emptied.issuperset(self.folder.visible_names()):
+                # Other readers need one file to learn the schema from.
+                blank = rows.select(*self.schema.names).drop(column).limit(0)
+                blank.write.parquet((draft / min(emptied)).path)
+            for name in emptied:
+                (draft / name).create()
+
+    def _write(self, folder: Folder, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            # Gathers small partitions and splits large ones, so files follow the data, not tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(folder.path)

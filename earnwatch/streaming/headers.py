@@ -4,27 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from earnwatch import columns as c
-from earnwatch.operators.validation import LINE, is_header
+from earnwatch.operators.validation import LINE, is_header, refuse_all
+from earnwatch.plans.ledger_store import REJECTED_LINES
 from earnwatch.scale.joins import lookup
 from earnwatch.scale.snapshots import snapshot
+from earnwatch.sources.changes import Change
 from earnwatch.sources.folders import Folder
-from earnwatch.sources.inputs import CSV_LINES
-from earnwatch.streaming.tables import BatchLog
+from earnwatch.sources.inputs import CSV_LINES, fields
+from earnwatch.sources.warehouse import Table
+
+BATCH = "batch"
 
 
 class HeaderGate:
-    """Remembers every header, and holds back the lines of a file until its header has come."""
+    """Remembers every header, and keeps a file's lines in quarantine until its header has come."""
+
+    def __init__(self, warehouse: Folder) -> None:
+        by_batch = StructType([*REJECTED_LINES, *fields(LongType(), BATCH)])
+        self._headers = Table(warehouse / "stream_state/headers", CSV_LINES.schema)
+        self._waiting = Table(warehouse / "quarantine/headerless_lines", by_batch, [BATCH])
 
-    def __init__(self, folder: Folder) -> None:
-        self._held = BatchLog(folder, CSV_LINES.schema)
+    def admit(self, lines: DataFrame, batch_id: int, change: Change) -> DataFrame:
+        """The lines, new or waiting, that this batch makes readable, with their headers.
 
-    def admit(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """The lines, new or held, that this batch makes readable, with their headers."""
-        earlier = self._held.read(before=batch_id)
+        Those that were waiting leave the quarantine, and new ones without a header enter it.
+        """
+        # The range of names lets Parquet skip what earlier batches stored, by its statistics.
+        first, last = lines.agg(F.min(c.FILE_NAME), F.max(c.FILE_NAME)).first()
+        in_range = F.col(c.FILE_NAME).between(first, last)
         files = lines.select(c.FILE_NAME).distinct()
-        remembered = earlier.where(is_header()).join(files, c.FILE_NAME, "left_semi")
+        remembered = self._headers.read().where(in_range).join(files, c.FILE_NAME, "left_semi")
         headers = snapshot(
             lines.where(is_header())
             .withColumn("new", F.lit(True))
@@ -39,15 +51,16 @@ class HeaderGate:
             names = of_files.select(c.FILE_NAME)
             return lookup(source.where(~is_header()), names, [c.FILE_NAME], how, headers.size)
 
-        waiting = data_lines(lines, headers.frame, "left_anti")
-        self._held.write(new_headers.unionByName(waiting), batch_id)
+        held = self._waiting.read()
+        released = data_lines(held.where(in_range), new_headers, "left_semi")
+        thinned = [row[0] for row in released.select(BATCH).distinct().collect()]
+        staying = data_lines(held.where(F.col(BATCH).isin(thinned)), new_headers, "left_anti")
+        entering = refuse_all(data_lines(lines, headers.frame, "left_anti"))
+        waiting = staying.unionByName(entering.withColumn(BATCH, F.lit(batch_id)))
+        self._waiting.replace_partitions(waiting, [*thinned, batch_id], change)
+        self._headers.append(new_headers, change)
         return (
             headers.frame.drop("new")
             .unionByName(data_lines(lines, headers.frame, "left_semi"))
-            .unionByName(data_lines(earlier, new_headers, "left_semi"))
+            .unionByName(released.select(*CSV_LINES.schema.names))
         )
-
-    def still_waiting(self) -> DataFrame:
-        """The lines of files whose header has not come so far."""
-        held = self._held.read()
-        return lookup(held, held.where(is_header()).select(c.FILE_NAME), [c.FILE_NAME], "left_anti")

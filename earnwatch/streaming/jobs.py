@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwatch import columns as c
-from earnwatch.operators import audit_views, corrections, entries, summaries, validation
+from earnwatch.operators import audit_views, corrections, crossings, entries, summaries
 from earnwatch.operators.classification import classify
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.policy import DEFAULT_POLICY, Policy
-from earnwatch.scale.joins import lookup
-from earnwatch.scale.snapshots import snapshot, temporary_snapshots
+from earnwatch.scale.ordering import last_per_key
+from earnwatch.scale.snapshots import snapshot
+from earnwatch.sources.changes import Change
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
-from earnwatch.sources.monthly import MonthlyTable, months_of
-from earnwatch.sources.warehouse import Table, open_warehouse, save
+from earnwatch.sources.warehouse import Table, open_warehouse
 from earnwatch.streaming.headers import HeaderGate
-from earnwatch.streaming.runner import CATCH_UP, LARGE_STATE, Pace, run_stream
-from earnwatch.streaming.tables import BATCH, BatchLog, CurrentRows
+from earnwatch.streaming.runner import CATCH_UP, LARGE_STATE, Pace, run_batches, run_stream
+from earnwatch.streaming.tables import CurrentRows
 
 
 def stream_ledger_load(
@@ -32,16 +32,13 @@ def stream_ledger_load(
 ) -> DataFrame:
     """Load CSV lines into the stored ledger as they arrive, each row with its file and line."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    store, gate = LedgerStore(warehouse), HeaderGate(warehouse / "held_lines")
+    store, gate = LedgerStore(warehouse), HeaderGate(warehouse)
 
-    @temporary_snapshots()
-    def load(lines: DataFrame, batch_id: int) -> None:
-        store.append(gate.admit(lines, batch_id), whole_files=False)
+    def load(lines: DataFrame, batch_id: int, change: Change) -> None:
+        store.append_lines(gate.admit(lines, batch_id, change), change)
 
     arrivals = CSV_LINES.stream(spark, data_dir, pace.files_per_batch)
-    run_stream(arrivals.writeStream.foreachBatch(load), warehouse, "ledger_load", pace)
-    with temporary_snapshots():
-        save(warehouse / "quarantine/headerless_lines", validation.refuse_all(gate.still_waiting()))
+    run_batches(arrivals, load, store.folder, "ledger_load", pace)
     return store.read_traced()
 
 
@@ -97,27 +94,33 @@ def stream_corrections_upsert(
 ) -> DataFrame:
     """Keep the current status of each corrected earner-month while corrections arrive.
 
-    A deletion stays in the table as a marker, so an older correction cannot revive its month.
+    A deletion leaves the table but stays in the stream's state, so that an older correction cannot
+    revive its month.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     arrivals = CORRECTIONS.stream(spark, data_dir, pace.files_per_batch)
-    quarantine = BatchLog(
+    quarantine = Table(
         warehouse / "quarantine/streamed_corrections",
         corrections.unusable_corrections(arrivals).schema,
     )
     statuses = CurrentRows(
-        warehouse / "corrected_statuses",
+        warehouse,
+        "corrected_statuses",
         corrections.corrected_statuses(arrivals, policy).schema,
-        corrections.ISSUE_ORDER,
-        pace.batches_per_compaction,
+        publish=lambda standing: standing.where(corrections.is_upsert()).drop("change_type"),
     )
 
-    def apply(feed: DataFrame, batch_id: int) -> None:
-        quarantine.write(corrections.unusable_corrections(feed), batch_id)
-        statuses.upsert(corrections.corrected_statuses(feed, policy), batch_id)
+    def apply(feed: DataFrame, _: int, change: Change) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            known = stored.unionByName(corrections.corrected_statuses(feed, policy))
+            return last_per_key(known, c.EARNER_MONTH, corrections.ISSUE_ORDER)
 
-    run_stream(arrivals.writeStream.foreachBatch(apply), warehouse, "corrected_statuses", pace)
-    return statuses.read().where(corrections.is_upsert()).drop("change_type")
+        unusable = corrections.unusable_corrections(feed)
+        quarantine.append(unusable.join(quarantine.read(), "correction_id", "left_anti"), change)
+        statuses.update(corrections.usable_corrections(feed), merged, change)
+
+    run_batches(arrivals, apply, statuses.folder, "corrected_statuses", pace)
+    return statuses.read()
 
 
 def stream_threshold_crossings(
@@ -129,30 +132,32 @@ def stream_threshold_crossings(
 ) -> DataFrame:
     """Keep the payout at which each earner's month-to-date net first reached the threshold.
 
-    A late entry can move or cancel a crossing, so entries are kept in a table and the earner-months
-    that a batch touches are worked out again. Keyed state would put a whole fleet in one task.
+    A late entry can move or cancel a crossing, so entries are kept in a table by day, and the
+    earner-days that a batch affects are worked out again. Keyed state would put a whole fleet in
+    one task.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     feed = PAYOUT_ENTRIES.stream(spark, data_dir, pace.files_per_batch)
     arrivals = entries.income_entries(feed, policy)
-    seen = MonthlyTable(warehouse / "income_entries", arrivals.schema)
-    crossings = CurrentRows(
-        warehouse / "threshold_crossings",
-        entries.CROSSING_SCHEMA,
-        [BATCH],
-        pace.batches_per_compaction,
-    )
+    seen = Table(warehouse / "stream_state/income_entries", arrivals.schema, [entries.DAY])
+    months = CurrentRows(warehouse, "threshold_crossings", crossings.MONTH_STATE, crossings.crossed)
+
+    def apply(income: DataFrame, _: int, change: Change) -> None:
+        stored, day = seen.read(), F.col(entries.DAY)
+        same_days = stored.where(day.isin(crossings.days_of(income)))
+        new = snapshot(income.distinct().join(same_days, "entry_id", "left_anti")).frame
+
+        def entries_on(days: list[str]) -> DataFrame:
+            return stored.unionByName(new).where(day.isin(days))
+
+        def revised(state: DataFrame) -> DataFrame:
+            return crossings.revise_months(state, new, entries_on, policy)
 
-    @temporary_snapshots()
-    def update(income: DataFrame, batch_id: int) -> None:
-        seen.append(income)
-        touched = snapshot(income.select(*c.EARNER_MONTH).distinct())
-        months = seen.read_months(months_of(touched.frame))
-        affected = lookup(months, touched.frame, c.EARNER_MONTH, "left_semi", touched.size)
-        crossings.upsert(entries.threshold_crossings(affected, policy), batch_id)
+        seen.append(new, change)
+        months.update(new, revised, change)
 
-    run_stream(arrivals.writeStream.foreachBatch(update), warehouse, "threshold_crossings", pace)
-    return crossings.read().where(F.col("entry_id").isNotNull())
+    run_batches(arrivals, apply, months.folder, "threshold_crossings", pace)
+    return months.read()
 
 
 def _keep_summary(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from earnwatch.scale.snapshots import cached, temporary_snapshots
+from earnwatch.sources.changes import Change, changing
 from earnwatch.sources.folders import Folder
 
 # For state that grows with the data: keep it off the heap, and checkpoint only its changes.
@@ -28,12 +30,10 @@ class Pace:
         files_per_batch: The most input files in one micro-batch; all that wait if not set.
         interval: Keep running and look for input this often, such as ``"1 minute"``. If it is not
             set, the stream stops when it has caught up.
-        batches_per_compaction: How often a table of current rows drops its superseded ones.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    batches_per_compaction: int = 16
 
 
 CATCH_UP = Pace()
@@ -57,6 +57,30 @@ def run_stream(
         query.stop()
 
 
+def run_batches(
+    arrivals: DataFrame,
+    apply: Callable[[DataFrame, int, Change], None],
+    table: Folder,
+    name: str,
+    pace: Pace,
+) -> None:
+    """Apply each micro-batch to a table of a warehouse exactly once.
+
+    The batch's id is recorded in the same change as its writes, so a replayed batch is skipped.
+    """
+    warehouse = table.parent()
+    written = warehouse / f"checkpoints/{name}/written"
+
+    @temporary_snapshots()
+    def apply_once(rows: DataFrame, batch_id: int) -> None:
+        with changing(table) as change, cached(rows):
+            if str(batch_id) not in written.names():
+                apply(rows, batch_id, change)
+                change.replacement(written).mark(str(batch_id))
+
+    run_stream(arrivals.writeStream.foreachBatch(apply_once), warehouse, name, pace)
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them as it starts."""

@@ -1,70 +1,61 @@
-"""Tables that micro-batches write to. Writing the same batch again changes none of them."""
+"""A table of current rows that micro-batches insert into, update and delete from."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from earnwatch import columns as c
-from earnwatch.scale.ordering import last_per_key
+from earnwatch.scale.snapshots import snapshot
+from earnwatch.sources.changes import Change
 from earnwatch.sources.folders import Folder
-from earnwatch.sources.monthly import MonthlyTable, months_of
+from earnwatch.sources.monthly import month_partition
 from earnwatch.sources.warehouse import Table
 
-BATCH = "batch"
+PART = "part"
 
-
-class BatchLog:
-    """Rows stored in one folder per batch, which a repeat of that batch replaces."""
-
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        self._table = Table(folder, _with_batch_field(schema), [BATCH])
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self._table.replace_partitions(_stamped(rows, batch_id))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        rows = self._table.read()
-        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
+# Part of the stored layout: tables that were written with another number must be rebuilt.
+_PARTS_PER_MONTH = 4
 
 
 class CurrentRows:
-    """One current row per earner-month, the last in a given order.
+    """A stream's state for each earner-month, and the rows that it publishes from that state.
 
-    A batch only appends its own rows, so its cost does not grow with the table. Reading picks the
-    current ones, and every so many batches the months written since are cut down to those.
+    Both are kept in parts by month and earner, and a batch rewrites only the parts that it touches.
+    The published table holds nothing but current rows, so any Parquet reader can use it.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, order: Sequence[str], batches_per_compaction: int
+        self,
+        warehouse: Folder,
+        name: str,
+        state: StructType,
+        publish: Callable[[DataFrame], DataFrame],
     ) -> None:
-        self._table = MonthlyTable(folder, _with_batch_field(schema))
-        self._order = order
-        self._batches_per_compaction = batches_per_compaction
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert rows, each superseding the stored one of its key if it comes later in order."""
-        self._table.append(_stamped(rows, batch_id))
-        if (batch_id + 1) % self._batches_per_compaction == 0:
-            recent = F.col(BATCH) > batch_id - self._batches_per_compaction
-            self._table.rewrite_months(months_of(self._table.read().where(recent)), self._current)
+        self.folder = warehouse / name
+        with_part = StructType([*state, StructField(PART, StringType())])
+        self._state = Table(warehouse / f"stream_state/{name}", with_part, [PART])
+        self._published = Table(self.folder, publish(self._state.read()).schema, [PART])
+        self._publish = publish
+
+    def update(
+        self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], change: Change
+    ) -> None:
+        """Replace the state of the parts that some earner-months lie in by a function of it."""
+        parts = [row[0] for row in keys.select(_part()).distinct().collect()]
+        if parts:
+            stored = self._state.read().where(F.col(PART).isin(parts)).drop(PART)
+            revised = snapshot(revise(stored).withColumn(PART, _part())).frame
+            self._state.replace_partitions(revised, parts, change)
+            self._published.replace_partitions(self._publish(revised), parts, change)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._table.read()).drop(BATCH)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, c.EARNER_MONTH, self._order)
-
-
-def _with_batch_field(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(BATCH, LongType())])
+        """The published rows."""
+        return self._published.read().drop(PART)
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+def _part() -> Column:
+    return F.concat_ws("_", month_partition(), F.pmod(F.xxhash64(c.EARNER), _PARTS_PER_MONTH))

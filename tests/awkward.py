@@ -213,6 +213,19 @@ def _links(random: Random) -> list[dict]:
     ]
 
 
+def _identifiers(random: Random) -> list[dict]:
+    rows = [
+        {
+            "record_id": number,
+            c.EARNER: _earner(random),
+            "identifier_type": random.choice(["PHONE", "PHONE", "NATIONAL_ID", "phone", "", None]),
+            "identifier_value": random.choice([f"v{random.randrange(40)}"] * 4 + [" ", "", None]),
+        }
+        for number in range(150)
+    ]
+    return rows + rows[:10]
+
+
 def _policies(random: Random) -> list[dict]:
     def fraction(high: int) -> Decimal:
         return Decimal(random.randint(1, high)).scaleb(-6)
@@ -244,5 +257,6 @@ _BUILDERS = {
     inputs.PAYOUT_ENTRIES.name: _entries,
     inputs.REFERRALS.name: _referrals,
     inputs.ACCOUNT_LINKS.name: _links,
+    inputs.ACCOUNT_IDENTIFIERS.name: _identifiers,
     inputs.POLICIES.name: _policies,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import itertools
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -31,6 +31,7 @@ TABLES = (
     inputs.PAYOUT_ENTRIES,
     inputs.REFERRALS,
     inputs.ACCOUNT_LINKS,
+    inputs.ACCOUNT_IDENTIFIERS,
     inputs.POLICIES,
 )
 
@@ -88,6 +89,18 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files, by the session's own task metrics."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    own_jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in own_jobs for stage in tracker.getJobInfo(job).stageIds}
+    run = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in run)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The data files under a folder. Spark never gives a new file an old name."""
     return set(Path(folder).rglob("part-*"))
@@ -117,6 +130,13 @@ def correction(number: int, issued: str, change: str = "UPSERT", **values) -> di
     return {"correction_id": number, "change_type": change, **times, **statement(**values)}
 
 
+def payout(number: int, day: int, amount, earner="e", iva=None, posted: int = 0) -> dict:
+    """A service payout earned on a day of March 2026, and posted on that day unless given."""
+    earned_at, posted_at = (instant(f"2026-03-{d:02d}") for d in (day, posted or day))
+    row = {"entry_id": number, c.EARNER: earner, "earned_at": earned_at, "posted_at": posted_at}
+    return {**row, "entry_type": "SERVICE", "amount": money(amount), c.IVA: money(iva)}
+
+
 def delivery(name: str, *texts: str) -> list[dict]:
     """The numbered lines of one delivered file."""
     return [

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from earnwatch import classify
 from earnwatch import columns as c
-from earnwatch.plans import ledger, results
+from earnwatch.plans import audit, ledger, results
 from earnwatch.plans.ledger_store import LedgerStore
+from earnwatch.sources import changes
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES, POLICIES
 from earnwatch.sources.monthly import MonthlyTable
-from earnwatch.sources.warehouse import Table
+from earnwatch.sources.warehouse import Table, save
+from earnwatch.streaming.jobs import stream_ledger_load
 from tests import awkward
 from tests.support import (
-    Stopped,
     assert_matches_definition,
     bag,
     correction,
@@ -27,6 +28,7 @@ from tests.support import (
     frame,
     instant,
     money,
+    physical_plan,
     statement,
     stopping_after,
 )
@@ -36,6 +38,11 @@ HEADER = "earner_uuid,period,gross_monthly_income"
 FIRST = delivery("first.csv", HEADER, "a,2026-03,1", "a,2026-03,1", "b,2026-02,2", "c,2026-03,?")
 SECOND = delivery("second.csv", HEADER, "a,2026-03,1", "d,,3")
 OPENING = [statement("old", "2026-03"), statement("old", "2026-01"), statement("old", "")]
+REISSUE = delivery("f.csv", HEADER, "a,2026-03,100", "b,2026-03,200", "c,2026-04,300", "d,,?")
+FIXES = [
+    correction(1, "2026-04-01", "DELETE", earner="a"),
+    correction(2, "2026-04-01", earner="b", gross=999),
+]
 
 
 @pytest.fixture
@@ -55,7 +62,7 @@ def month_folder(warehouse: Folder, month: str) -> Path:
 
 def test_an_opening_ledger_appears_whole_or_not_at_all(spark, warehouse):
     store, opening = LedgerStore(warehouse), frame(spark, LEDGER, OPENING)
-    with stopping_after(Table, "append"):
+    with stopping_after(Table, "_write"):
         store.start_from(opening)
     assert not store.exists()
     store.start_from(opening)
@@ -71,10 +78,18 @@ def test_a_load_replaces_everything_and_its_files_count_as_applied(spark, store)
     assert contents(store) == ["a 2026-03"] * 3 + ["b 2026-02", "d None"]
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("writes_done", [1, 2, 3, 4])
-def test_an_append_stopped_after_any_write_loses_and_doubles_nothing(spark, store, writes_done):
-    with stopping_after(Table, "append", writes_done):
+@pytest.mark.parametrize(
+    "stop",
+    [
+        pytest.param((Table, "append", 1), marks=pytest.mark.slow),
+        pytest.param((Table, "append", 2), marks=pytest.mark.slow),
+        (Table, "append", 3),
+        (Folder, "mark", 1),
+        *(pytest.param((Folder, "move_to", moves), marks=pytest.mark.slow) for moves in (2, 3, 4)),
+    ],
+)
+def test_an_append_stopped_after_any_write_loses_and_doubles_nothing(spark, store, stop):
+    with stopping_after(*stop):
         store.append(frame(spark, CSV_LINES, FIRST))
     store.append(frame(spark, CSV_LINES, FIRST + SECOND))
     appended = [row for row in contents(store) if not row.startswith("old")]
@@ -82,14 +97,70 @@ def test_an_append_stopped_after_any_write_loses_and_doubles_nothing(spark, stor
     assert bag(store.read_quarantine()) == {("first.csv", 5, "BAD_AMOUNT", "c,2026-03,?"): 1}
 
 
-def test_an_append_completes_a_half_committed_file(spark, store, warehouse):
-    with stopping_after(Table, "append", 2):
+def test_an_append_completes_a_half_committed_file(spark, store):
+    with stopping_after(Folder, "move_to"):
         store.append(frame(spark, CSV_LINES, FIRST))
-    shutil.rmtree(month_folder(warehouse, "2026-02"))
+    with pytest.raises(RuntimeError, match="half changed"):
+        store.read()
     store.append(frame(spark, CSV_LINES, FIRST))
     assert contents(store)[:4] == ["a 2026-03", "a 2026-03", "b 2026-02", "old "]
 
 
+@pytest.mark.parametrize("route", ["reload", "stream"])
+def test_a_file_offered_again_undoes_no_correction(spark, warehouse, tmp_path, route):
+    store, lines = LedgerStore(warehouse), frame(spark, CSV_LINES, REISSUE)
+    if route == "reload":
+        store.reload_month(lines, "2026-03")
+    else:
+        deliver(tmp_path, CSV_LINES, REISSUE[:3] + REISSUE[4:])
+        stream_ledger_load(spark, str(tmp_path), warehouse.path)
+    store.merge_corrections(frame(spark, CORRECTIONS, FIXES))
+    for _ in range(2):
+        store.append(lines)
+        assert bag(store.read(), c.EARNER, c.GROSS) == {("b", 999): 1, ("c", 300): 1}
+    assert store.read_quarantine().count() == 1
+
+
+def test_a_close_survives_stops_and_repeats_and_reports_what_is_stored(spark, warehouse, tmp_path):
+    def close(name: str, fixes: list[dict]) -> tuple:
+        for table, rows in ((LEDGER, OPENING), (CSV_LINES, REISSUE), (CORRECTIONS, fixes)):
+            deliver(tmp_path / name, table, rows)
+        return audit.month_end_close(spark, str(tmp_path / name), report="raw", **stored).first()
+
+    stored = {"warehouse_dir": warehouse.path}
+    with stopping_after(Folder, "move_to", 2):
+        close("stopped", FIXES)
+    assert close("restarted", FIXES) == close("repeated", []) == ("raw", 4, 1299, None)
+
+    bundle = audit.report_bundle(spark, "no input is read", report="presumptive", **stored)
+    assert bag(bundle, "row_count") == {(1,): 1}
+    assert bag(audit.report_edge_cases(spark, "", **stored), c.EARNER, c.NET) == {("b", 999): 1}
+    assert "= 2026-03)], Pushed" in physical_plan(audit.report_vehicle(spark, "", **stored))
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, warehouse):
+    save(warehouse / "table", spark.range(3))
+    with pytest.raises(Exception, match="on purpose"):
+        save(warehouse / "table", spark.range(1).where(F.raise_error("on purpose").isNull()))
+    assert spark.read.parquet((warehouse / "table").path).count() == 3
+
+
+def test_only_files_of_the_same_run_are_ever_removed(spark, warehouse, monkeypatch):
+    save(warehouse / "table", spark.range(3))
+    earlier = {part.name for part in data_files(warehouse.path)}
+    monkeypatch.setattr(changes, "_own_folders", {})
+    for size in (4, 5):
+        assert save(warehouse / "table", spark.range(size)).count() == size
+    others = data_files(warehouse.path) - data_files((warehouse / "table").path)
+    assert {part.name for part in others} == earlier
+
+
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, sample_dir, warehouse):
+    LedgerStore(warehouse).start_from(LEDGER.read(spark, sample_dir).repartition(16))
+    files = data_files(warehouse.path)
+    assert len(files) == len({part.parent for part in files})
+
+
 def test_null_tokens_can_be_chosen(spark, warehouse):
     store = LedgerStore(warehouse, null_tokens=["?"])
     store.load(frame(spark, CSV_LINES, delivery("f.csv", HEADER, "NA,,?", "b,2026-03,NA")))
@@ -117,7 +188,7 @@ def test_a_merge_can_empty_a_month_and_leaves_uncorrected_ones_alone(spark, stor
         store.merge_corrections(frame(spark, CORRECTIONS, feed + feed))
         assert contents(store) == ["new soon", "old ", "old 2026-01"]
     assert data_files(month_folder(warehouse, "2026-01")) == january
-    assert not data_files(Path(warehouse.path, "ledger_staging"))
+    assert not data_files(Path(warehouse.path, "_staging"))
     set_aside = spark.read.parquet((warehouse / "quarantine/corrections").path)
     assert bag(set_aside, "correction_id", "reason") == {(4, "UNKNOWN_TYPE"): 1}
 
@@ -128,24 +199,19 @@ def test_a_merge_into_a_stored_ledger_gives_the_defined_result(spread, awkward_d
     assert_matches_definition(merged, "ledger_corrections_merge", awkward_dir)
 
 
-def test_a_merge_stopped_with_a_month_gone_recovers_it(spark, store, warehouse, monkeypatch):
+def test_a_merge_stopped_with_a_month_gone_recovers_it(spark, store, warehouse):
     feed = frame(spark, CORRECTIONS, [correction(1, "2026-04-01", earner="new")])
-
-    def lose_the_month(*_):
-        shutil.rmtree(month_folder(warehouse, "2026-03"))
-        raise Stopped
-
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(MonthlyTable, "_publish", lose_the_month)
+    with stopping_after(Folder, "move_to", 2):
         store.merge_corrections(feed)
+    assert not month_folder(warehouse, "2026-03").exists()
     LedgerStore(warehouse).merge_corrections(feed)
     assert contents(store) == ["new 2026-03", "old ", "old 2026-01", "old 2026-03"]
 
 
 def test_a_backfill_goes_on_with_the_missing_months(spark, awkward_dir, warehouse):
     table = Path(warehouse.path, "results_by_policy")
-    with stopping_after(MonthlyTable, "_overwrite", 2):
-        results.results_backfill(spark, awkward_dir, warehouse.path, months_per_commit=3)
+    with stopping_after(MonthlyTable, "replace_month", 2):
+        results.results_backfill(spark, awkward_dir, warehouse.path)
     august = data_files(table / "month=2025-08")
     assert august and not data_files(table / "month=2026-03")
 
@@ -193,6 +259,16 @@ def test_refreshed_results_equal_a_classification_of_the_merged_ledger(spark, tm
     assert bag(stored, *c.RESULTS) == bag(classify(merged), *c.RESULTS)
 
 
+def test_a_refresh_empties_a_month_that_has_left_the_ledger(spark, tmp_path, warehouse):
+    for periods in (["2026-02", "2026-03"], ["2026-03"], []):
+        folder = tmp_path / str(len(periods))
+        deliver(folder, LEDGER, [statement(period=period) for period in periods])
+        deliver(folder, CORRECTIONS, [])
+        results.results_refresh(spark, str(folder), warehouse_dir=warehouse.path)
+        stored = spark.read.parquet((warehouse / "results").path)
+        assert sorted(row.period for row in stored.collect()) == periods
+
+
 def test_late_corrections_take_their_place_in_the_history(spark, awkward_dir, tmp_path):
     feed = awkward.rows_of(CORRECTIONS)
     for name, part in {"early": feed[:200], "late": feed[150:]}.items():

@@ -9,12 +9,12 @@ import pytest
 from earnwatch import DEFAULT_POLICY
 from earnwatch import columns as c
 from earnwatch.catalog import jobs
-from earnwatch.operators import validation
+from earnwatch.operators import reports, validation
 from earnwatch.plans.audit_run import stored_audit
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.scale.snapshots import cached
 from earnwatch.sources.inputs import CSV_LINES, LEDGER
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_read
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +60,28 @@ def test_summaries_scan_the_ledger_once_and_pair_no_rows(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-def test_top_rows_are_cut_before_the_shuffle(plan_of):
-    assert "TakeOrderedAndProject" in plan_of("report_edge_cases")
+@pytest.mark.parametrize(
+    "name, passes",
+    [("register_views", 2), ("sql_over_views", 2), ("results_backfill", 3), ("results_refresh", 3)],
+)
+def test_how_often_the_ledger_or_a_working_copy_is_read(spark, sample_dir, name, passes):
+    rows = rows_read(spark, lambda: jobs()[name](spark, sample_dir).limit(1).collect())
+    assert rows // LEDGER.read(spark, sample_dir).count() == passes
+
+
+def test_identical_cases_are_salted_by_their_task_and_other_earners_are_not_counted(plan_of):
+    plan = plan_of("sql_over_views")
+    assert "SPARK_PARTITION_ID() AS salt" in plan
+    assert re.search(r"partial_count.*LeftSemi", plan, re.DOTALL)
+
+
+def test_an_exported_report_is_not_sorted_again(plan_of):
+    assert not re.search("Exchange|Sort|earnings_core", plan_of("report_tax_alerts"))
+
+
+def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
+    audit = reports.Audit.of(LEDGER.read(spark, sample_dir), DEFAULT_POLICY)
+    assert "TakeOrderedAndProject" in physical_plan(reports.edge_cases(audit))
     assert re.search("WindowGroupLimit .* Partial", plan_of("edge_cases_by_group"))
     assert re.search("WindowGroupLimit .* Partial", plan_of("audit_sample"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from earnwatch import columns as c
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.scale import snapshots
+from earnwatch.sources import changes
 from earnwatch.sources.folders import Folder
 from earnwatch.sources.inputs import CORRECTIONS, CSV_LINES, LEDGER, PAYOUT_ENTRIES
 from earnwatch.sources.warehouse import Table
@@ -22,13 +24,15 @@ from tests.support import (
     correction,
     data_files,
     deliver,
+    delivery,
     instant,
-    money,
+    payout,
+    rows_read,
     statement,
     stopping_after,
 )
 
-FILE_BY_FILE = Pace(files_per_batch=1, batches_per_compaction=2)
+FILE_BY_FILE = Pace(files_per_batch=1)
 
 INPUTS = {
     "stream_ledger_load": CSV_LINES,
@@ -87,33 +91,69 @@ def test_every_line_is_loaded_or_quarantined_even_if_headers_come_last(
         catch_up(name, [line for line in lines if line[c.LINE_NO] == 1])
     assert_matches_definition(catch_up(name), name, tmp_path)
     headerless = spark.read.parquet((warehouse / "quarantine/headerless_lines").path)
-    set_aside = LedgerStore(warehouse).read_quarantine().unionByName(headerless)
+    set_aside = LedgerStore(warehouse).read_quarantine().unionByName(headerless.drop("batch"))
     assert_matches_definition(set_aside, "ledger_load_rejects", tmp_path)
 
 
-def test_an_older_correction_does_not_revive_a_month_after_compaction(spark, catch_up, warehouse):
-    name = "stream_corrections_upsert"
-    assert catch_up(name, [correction(1, "2026-04-01")]).count() == 1
-    deletion = [correction(3, "2026-04-03", "DELETE"), correction(9, "2026-04-09", "HOLD")]
-    assert catch_up(name, deletion).count() == 0
-    assert spark.read.parquet((warehouse / "corrected_statuses").path).count() == 1
-    assert catch_up(name, [correction(2, "2026-04-02")]).count() == 0
+def test_lines_are_in_quarantine_for_just_as_long_as_their_header_is_missing(
+    spark, catch_up, warehouse
+):
+    def waiting() -> list[str]:
+        stored = spark.read.parquet((warehouse / "quarantine/headerless_lines").path)
+        return sorted(row.line_text for row in stored.collect())
+
+    one, other = delivery("one.csv", c.EARNER, "a"), delivery("other.csv", c.EARNER, "b")
+    with stopping_after(changes, "_publish"):
+        catch_up("stream_ledger_load", [one[1], other[1]])
+    assert waiting() == ["a", "b"]
+    assert bag(catch_up("stream_ledger_load", [one[0]]), c.EARNER) == {("a",): 1}
+    assert waiting() == ["b"]
+
+
+def test_the_stored_statuses_are_the_current_ones_after_each_batch(spark, catch_up, warehouse):
+    def stored_after(*feed: dict) -> list[int]:
+        returned = catch_up("stream_corrections_upsert", list(feed))
+        stored = spark.read.parquet((warehouse / "corrected_statuses").path)
+        assert bag(stored, *returned.columns) == bag(returned)
+        return sorted(row.correction_id for row in stored.collect())
+
+    unusable, january = correction(9, "2026-04-09", "HOLD"), {"period": "2026-01"}
+    assert stored_after(correction(1, "2026-04-01"), unusable) == [1]
+    assert stored_after(correction(3, "2026-04-03", "DELETE"), unusable) == []
+    assert stored_after(correction(2, "2026-04-02"), correction(4, "2026-04-01", **january)) == [4]
+    untouched = {part for part in data_files(warehouse.path) if "2026-01" in part.parent.name}
+    forget_commit(warehouse, 2)
+    assert stored_after(correction(5, "2026-04-05")) == [4, 5]
+    assert untouched and untouched <= data_files(warehouse.path)
     set_aside = spark.read.parquet((warehouse / "quarantine/streamed_corrections").path)
     assert bag(set_aside, "correction_id") == {(9,): 1}
 
 
-def test_late_entries_move_and_cancel_a_crossing(catch_up):
-    def entry(day: int, amount: int) -> dict:
-        values = {"amount": money(amount), "earned_at": instant(f"2026-03-{day:02d}")}
-        return {"entry_id": day, c.EARNER: "e", "entry_type": "SERVICE", **values}
-
+def test_late_entries_move_and_cancel_a_stored_crossing(spark, catch_up, warehouse):
     def crossings(*entries: dict) -> list[tuple]:
-        rows = catch_up("stream_threshold_crossings", list(entries))
-        return list(bag(rows, "entry_id", "net_at_crossing", "month_net"))
+        catch_up("stream_threshold_crossings", list(entries))
+        stored = spark.read.parquet((warehouse / "threshold_crossings").path)
+        return list(bag(stored, "entry_id", "net_at_crossing", "month_net").elements())
+
+    refunded_within_a_day = [payout(1, 10, 6000), payout(2, 20, 4000), payout(3, 20, -1000)]
+    assert crossings(*refunded_within_a_day) == [(2, 10000, 9000)]
+    assert crossings(payout(4, 25, 500)) == [(2, 10000, 9500)]
+    forget_commit(warehouse, 1)
+    assert crossings(payout(5, 5, 5000), payout(2, 20, 4000)) == [(1, 11000, 14500)]
+    assert crossings(payout(6, 1, -9000)) == []
+
 
-    assert crossings(entry(10, 6000), entry(20, 4000)) == [(20, 10000, 10000)]
-    assert crossings(entry(5, 5000), entry(20, 4000)) == [(10, 11000, 15000)]
-    assert crossings(entry(1, -9000)) == []
+@pytest.mark.slow
+@pytest.mark.parametrize("name", ["stream_ledger_load", "stream_threshold_crossings"])
+def test_a_later_batch_reads_no_more_than_an_early_one(spark, catch_up, name):
+    def batch(day: int) -> list[dict]:
+        if name == "stream_ledger_load":
+            lines = delivery("large.csv", c.EARNER, *map(str, range(1000 * day - 1)))
+            return lines[-1000:] + delivery(f"large.csv.{day:02d}", c.EARNER, "a")
+        return [payout(1000 * day + n, day, 1, f"e{n % 20}") for n in range(1000)]
+
+    reads = [rows_read(spark, partial(catch_up, name, batch(day))) for day in range(1, 8)]
+    assert reads[-1] <= 1.1 * reads[2], reads
 
 
 def test_a_file_with_an_old_date_is_still_taken_in(catch_up, tmp_path):

@@ -8,12 +8,16 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from earnwatch import columns as c
 from earnwatch.operators import validation
 from earnwatch.sources.deliveries import read_delivered_files, scan_csv_files
-from earnwatch.sources.inputs import CSV_LINES
+from earnwatch.sources.exports import write_csv
+from earnwatch.sources.inputs import CSV_LINES, LEDGER, conform_ledger
 from tests import awkward
-from tests.support import bag, delivery, frame, money
+from tests.support import bag, delivery, frame, money, statement
 
 
 def split_by_hand(record: str) -> list[str] | None:
@@ -103,10 +107,40 @@ def test_lines_are_numbered_through_files_that_many_tasks_read(spread, tmp_path)
     assert found == {(f, n + 1): texts[n] for f, size in sizes.items() for n in range(size)}
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header_and_nothing_is_lost_silently(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    # Made up, with an unreadable amount and a misspelled header.
     marked = "\N{BYTE ORDER MARK}earner_uuid,tips_amount\r\na,1.005\r\nb,NA\r\nc,abc\r\n"
-    (tmp_path / "one.csv").write_bytes(marked.encode())
-    (tmp_path / "two.csv").write_text('tips_amount,earner_uuid\n"2", d \n')
-    (tmp_path / "three.csv").write_text("earner_uuid,tip\ne,3\n")
-    rows = bag(scan_csv_files(spark, str(tmp_path)), c.EARNER, c.TIPS)
+    (inbox / "one.csv").write_bytes(marked.encode())
+    (inbox / "two.csv").write_text('tips_amount,earner_uuid\n"2", d \n3,"open\n')
+    (inbox / "three.csv").write_text("earner_uuid,tip\ne,3\n")
+    with pytest.raises(ValueError, match="4 unreadable records.*BAD_AMOUNT.*one.csv:4"):
+        scan_csv_files(spark, str(inbox))
+
+    rows = bag(scan_csv_files(spark, str(inbox), str(tmp_path)), c.EARNER, c.TIPS)
     assert rows == {("a", money("1.01")): 1, ("b", None): 1, (" d ", money(2)): 1}
+    reasons = bag(spark.read.parquet(str(tmp_path / "quarantine/last_scan")), validation.REASON)
+    assert reasons == {("BAD_AMOUNT",): 1, ("MALFORMED_LINE",): 1, ("BAD_HEADER",): 2}
+
+
+def test_quoted_line_breaks_survive_files_that_many_tasks_read(spread, warehouse):
+    session = spread.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    ids = ["plain", "a\nb", "\n", 'a"\r\n\n"",b', "x\ny\n"] * 3
+    rows = frame(session, LEDGER, [statement(text, category=text, gross=1) for text in ids])
+    write_csv(rows.coalesce(1), warehouse)
+    assert bag(scan_csv_files(session, warehouse.path)) == bag(rows)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_conforming_reads_null_tokens_and_refuses_junk_in_any_session(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+
+    def conformed(text: str):
+        rows = session.range(1).select(*(F.lit(text).alias(n) for n in (c.EARNER, c.TIPS)))
+        return conform_ledger(rows).select(c.EARNER, c.TIPS).first()
+
+    assert conformed("NA") == ("NA", None) and conformed("1.005") == ("1.005", money("1.01"))
+    with pytest.raises(Exception, match="unreadable tips_amount: abc"):
+        conformed("abc")
