@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwatch.llm.dedup.simhash import drop_near_duplicates
@@ -14,13 +17,13 @@ from earnwatch.scale.snapshots import snapshot
 
 def keep_well_ranked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts, learnt from the folder's labels."""
-    scored = classify_quality(_with_original(docs), training_labels(spark, sf_dir))
-    return scored.where(F.col("predicted") == 1).select("original.*")
+    classify = partial(classify_quality, labels=training_labels(spark, sf_dir))
+    return _keep(docs, classify, F.col("predicted") == 1)
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are long enough and do not repeat themselves too much."""
-    return judge_repetition(_with_original(docs)).where("kept").select("original.*")
+    return _keep(docs, judge_repetition, F.col("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_original(docs: DataFrame) -> DataFrame:
-    """What the filters read, with the whole row kept apart from the columns that they add."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
+    """The rows that pass. Other columns go by neutral names meanwhile, so none is replaced."""
+    names = [n if n in ("doc_id", "text") else f"other_{i}" for i, n in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).where(passes).select(*names).toDF(*docs.columns)
