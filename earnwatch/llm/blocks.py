@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnwatch.functions.names import spare_name
 
 BLOCK_BYTES = 512 * 1024
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 BlockFunction = Callable[[pa.Array], pa.Array]
 
 
@@ -31,7 +37,13 @@ def map_blocks(
 
     Every task calls ``start`` once, and then the function that it returns on one block after
     another. Values are never cut, so memory follows ``block_bytes`` plus the longest value.
+
+    A task holds several copies of each batch that it sends to Python. Unless the session has chosen
+    their size, it is therefore lowered here from 64 to 4 MiB; no result depends on it.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
@@ -42,6 +54,8 @@ def map_blocks(
                 stop = int(np.searchsorted(bounds, bounds[first] + block_bytes))
                 yield function(batch[first:stop])
                 first = stop
+        del function
+        _release_memory()
 
     return F.arrow_udf(by_block, result)(values)
 
@@ -95,3 +109,11 @@ def split_words(texts: pa.Array) -> Words:
     filled = pc.binary_length(words).to_numpy() > 0
     row = pc.list_parent_indices(lists).to_numpy()[filled]
     return Words(words.filter(filled), row, np.searchsorted(row, np.arange(len(texts) + 1)))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker outlives its task and shares the executor's limit."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
