@@ -13,6 +13,8 @@ TABLES = ("documents", "labels", "pages", "embeddings", "conversations")
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
     return Path(os.environ["TOKENIZER_DIR"])
 
 
