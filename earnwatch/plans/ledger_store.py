@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from earnwatch import columns as c
 from earnwatch.functions.csv_text import NULL_TOKENS
@@ -33,9 +33,9 @@ _TRACED_ROWS = StructType([_FILE_NAME, _LINE_NO, *LEDGER.schema])
 REJECTED_LINES = StructType([_FILE_NAME, _LINE_NO, *fields(StringType(), REASON), _LINE_TEXT])
 
 # A record with only a name says that the whole file was applied. One with a period covers the
-# file's rows of that month, and one with a block has a bit for each of 64 lines that was streamed.
-_APPLIED = StructType(
-    [_FILE_NAME, *fields(StringType(), c.PERIOD), *fields(LongType(), "block", "streamed")]
+# file's rows of that month, and one with a block has a bitmap of its lines that were streamed.
+_APPLIED = (
+    StructType([_FILE_NAME]).add(c.PERIOD, "string").add("block", "long").add("streamed", "binary")
 )
 
 
@@ -103,8 +103,9 @@ class LedgerStore:
         """Add some lines of files, each with its header, when more of them may follow."""
         with self._receiving(lines, change) as delivery:
             self._append_new_lines(delivery)
-            taken = delivery.checked.groupBy(c.FILE_NAME, _block().alias("block"))
-            self._record(taken.agg(F.bit_or(_bit()).alias("streamed")), change)
+            blocks = _with_block(delivery.checked).groupBy(c.FILE_NAME, "block")
+            streamed = F.bitmap_construct_agg(F.bitmap_bit_position(c.LINE_NO))
+            self._record(blocks.agg(streamed.alias("streamed")), change)
 
     def reload_month(self, lines: DataFrame, period: str) -> None:
         """Replace one month by the delivery's rows of that month, if it has any.
@@ -152,7 +153,7 @@ class LedgerStore:
         with temporary_snapshots(), changing(self.folder, within) as change:
             records = self._applied.read()
             if self._applied.folder.exists():
-                nearby = records.where(_in_reach_of(lines))
+                nearby = records.where(in_name_range(lines))
                 records = lookup(nearby, _file_names(lines), [c.FILE_NAME], "left_semi")
             kinds = {"reloaded": F.isnotnull(c.PERIOD), "streamed": F.isnotnull("block")}
             applied = snapshot(records, whole=_is_whole(), **kinds)
@@ -193,6 +194,12 @@ def set_aside_corrections(warehouse: Folder, feed: DataFrame) -> None:
     save(warehouse / "quarantine/corrections", corrections.unusable_corrections(feed))
 
 
+def in_name_range(lines: DataFrame) -> Column:
+    """Whether a file name lies among those of some lines. Parquet skips the rest by statistics."""
+    first, last = lines.agg(F.min(c.FILE_NAME), F.max(c.FILE_NAME)).first()
+    return F.col(c.FILE_NAME).between(first, last)
+
+
 def _file_names(lines: DataFrame) -> DataFrame:
     return lines.select(c.FILE_NAME).distinct()
 
@@ -202,27 +209,14 @@ def _filled(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
-def _block() -> Column:
-    return F.shiftright(c.LINE_NO, 6)
-
-
-def _bit() -> Column:
-    return F.expr(f"shiftleft(1L, int({c.LINE_NO} & 63))")
+def _with_block(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("block", F.bitmap_bucket_number(c.LINE_NO))
 
 
 def _is_whole() -> Column:
     return F.isnull(c.PERIOD) & F.isnull("block")
 
 
-def _in_reach_of(lines: DataFrame) -> Column:
-    """The records within the lines' range of names and blocks, by which Parquet skips the rest."""
-    data_block, block = F.when(~validation.is_header(), _block()), F.col("block")
-    ends = [end(value) for value in (c.FILE_NAME, data_block) for end in (F.min, F.max)]
-    first_name, last_name, first_block, last_block = lines.agg(*ends).first()
-    in_blocks = block.isNull() | (block == 0) | block.between(first_block, last_block)
-    return F.col(c.FILE_NAME).between(first_name, last_name) & in_blocks
-
-
 def _not_applied_whole(rows: DataFrame, applied: Snapshot) -> DataFrame:
     if not applied.tallies["whole"]:
         return rows
@@ -239,6 +233,8 @@ def _not_streamed(checked: DataFrame, applied: Snapshot) -> DataFrame:
     if not applied.tallies["streamed"]:
         return checked
     keys = [c.FILE_NAME, "block"]
-    masks = applied.frame.groupBy(*keys).agg(F.bit_or("streamed").alias("streamed"))
-    marked = lookup(checked.withColumn("block", _block()), masks, keys, "left", applied.size)
-    return marked.where(F.zeroifnull("streamed").bitwiseAND(_bit()) == 0)
+    bitmaps = applied.frame.groupBy(*keys).agg(F.bitmap_or_agg("streamed").alias("streamed"))
+    position = F.bitmap_bit_position(c.LINE_NO).cast("int")
+    byte = F.conv(F.hex(F.substr("streamed", F.shiftright(position, 3) + 1, F.lit(1))), 16, 10)
+    marked = lookup(_with_block(checked), bitmaps, keys, "left", applied.size)
+    return marked.where(F.zeroifnull(F.getbit(byte.cast("int"), position % 8)) == 0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earnwatch.sources.changes import Change, changing
-from earnwatch.sources.folders import Folder, WorkFolder, shared_folder
+from earnwatch.sources.folders import Folder, shared_folder
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructType
 
 from earnwatch import columns as c
 from earnwatch.operators.validation import LINE, is_header, refuse_all
-from earnwatch.plans.ledger_store import REJECTED_LINES
+from earnwatch.plans.ledger_store import REJECTED_LINES, in_name_range
 from earnwatch.scale.joins import lookup
 from earnwatch.scale.snapshots import snapshot
 from earnwatch.sources.changes import Change
@@ -32,9 +32,7 @@ class HeaderGate:
 
         Those that were waiting leave the quarantine, and new ones without a header enter it.
         """
-        # The range of names lets Parquet skip what earlier batches stored, by its statistics.
-        first, last = lines.agg(F.min(c.FILE_NAME), F.max(c.FILE_NAME)).first()
-        in_range = F.col(c.FILE_NAME).between(first, last)
+        in_range = in_name_range(lines)
         files = lines.select(c.FILE_NAME).distinct()
         remembered = self._headers.read().where(in_range).join(files, c.FILE_NAME, "left_semi")
         headers = snapshot(

@@ -121,6 +121,17 @@ def test_a_file_offered_again_undoes_no_correction(spark, warehouse, tmp_path, r
     assert store.read_quarantine().count() == 1
 
 
+def test_an_append_adds_just_the_lines_that_a_stream_has_not_taken(spread, tmp_path):
+    numbers = [*range(2, 20), 32768, 32769, 32770, 10**12]
+    header, *_ = delivery("long.csv", c.EARNER)
+    lines = [{**header, c.LINE_NO: number, c.LINE_TEXT: "e"} for number in numbers]
+    store = LedgerStore(Folder(spread, tmp_path))
+    with changes.changing(store.folder) as change:
+        store.append_lines(frame(spread, CSV_LINES, [header, *lines[::3]]), change)
+    store.append(frame(spread, CSV_LINES, [header, *lines]))
+    assert sorted(row.line_no for row in store.read_traced().collect()) == numbers
+
+
 def test_a_close_survives_stops_and_repeats_and_reports_what_is_stored(spark, warehouse, tmp_path):
     def close(name: str, fixes: list[dict]) -> tuple:
         for table, rows in ((LEDGER, OPENING), (CSV_LINES, REISSUE), (CORRECTIONS, fixes)):
