@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +28,10 @@ ChunkEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 _MEMO_BYTES = 32 * 1024 * 1024
-_CHUNKS_PER_CALL = 1024
+_MEMO_SLOT_BITS = 22
+_CHUNKS_PER_CALL = 32
+_CHUNKS_PER_PROBE = 32 * 1024
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The split pattern of vocabularies that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -76,13 +81,16 @@ def library_encoder(content: str) -> ChunkEncoder:
     tokenizer.no_padding()
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
+        ids, words, sizes = array("I"), array("I"), []
+        firsts = range(0, len(chunks), _CHUNKS_PER_CALL)
+        for first in firsts:
             some = chunks[first : first + _CHUNKS_PER_CALL]
             encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+            ids.fromlist(encoded.ids)
+            words.fromlist(encoded.word_ids)
+            sizes.append(len(encoded))
+        lengths = np.bincount(np.repeat(firsts, sizes) + words, minlength=len(chunks))
+        return np.array(ids, ID_TYPE), bounds_of(lengths)
 
     return encode
 
@@ -130,7 +138,11 @@ def word_ends(data: np.ndarray) -> np.ndarray:
 
 
 class _Memo:
-    """Encodes blocks of texts, remembering the ids of the chunks seen so far until it is full."""
+    """Encodes blocks of texts, remembering the ids of the chunks seen so far until it is full.
+
+    A table of slots, which lasts from block to block, names the one remembered chunk that a new one
+    may equal. The two are always compared, so a shared slot costs time and never changes an id.
+    """
 
     def __init__(self, encode: ChunkEncoder, by_word: bool) -> None:
         self._encode = encode
@@ -150,17 +162,48 @@ class _Memo:
         return cut_bytes(ids, id_bounds * ID_TYPE.itemsize, pa.binary())
 
     def _forget(self) -> None:
-        self._chunks = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        # A free slot names the empty string, which no chunk equals.
+        self._slots = np.zeros(2**_MEMO_SLOT_BITS, np.int32)
+        self._chunks = pa.array([""], pa.string())
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
         if self._chunks.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks = coded.dictionary
-        if new := self._chunks[known:].to_pylist():
-            ids, bounds = self._encode(new)
-            lists = pa.ListArray.from_arrays(bounds, ids.astype(np.uint32))
-            self._ids = pa.concat_arrays([self._ids, lists])
-        return self._ids.take(coded.indices[known:])
+        places = np.empty(len(chunks), np.int32)
+        for first in range(0, len(chunks), _CHUNKS_PER_PROBE):
+            some = slice(first, first + _CHUNKS_PER_PROBE)
+            places[some] = self._recall(chunks[some])
+        if (missed := np.flatnonzero(places == 0)).size:
+            new = chunks.take(missed).dictionary_encode()
+            places[missed] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        return self._ids.take(places)
+
+    def _recall(self, chunks: pa.Array) -> np.ndarray:
+        """Each chunk's place among the remembered ones, or 0."""
+        places = self._slots[_slots_of(chunks)]
+        return places * pc.equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)
+
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Encode and remember different chunks, and return their places."""
+        ids, bounds = self._encode(chunks.to_numpy(zero_copy_only=False).tolist())
+        places, slots = len(self._chunks) + np.arange(len(chunks)), _slots_of(chunks)
+        # Common chunks are met early, so the first to take a slot keeps it.
+        free = self._slots[slots] == 0
+        self._slots[slots[free]] = places[free]
+        lists = pa.ListArray.from_arrays(bounds, ids.astype(np.uint32))
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._ids = pa.concat_arrays([self._ids, lists])
+        return places
+
+
+def _slots_of(chunks: pa.Array) -> np.ndarray:
+    """A hash of the length and the first and last eight bytes of each chunk; none may be empty."""
+    data, bounds = byte_view(chunks)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    beyond = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    hashes = lengths.view(np.uint64)
+    for places in (starts, np.maximum(bounds[1:] - 8, starts)):
+        hashes = (hashes ^ hashes >> 32 ^ eights[places] << beyond) * _HASH_MULTIPLIER
+    return (hashes >> (64 - _MEMO_SLOT_BITS)).view(np.int64)

@@ -55,6 +55,15 @@ def test_odd_random_and_very_long_texts(spark, tokenizer_dir, monkeypatch, name)
     assert_like_the_library(spark, tokenizer_dir / name, [*ODD_TEXTS, *jumbles, *long])
 
 
+@pytest.mark.parametrize("slot_bits", [1, 22])
+def test_chunks_that_share_a_slot_keep_their_own_ids(spark, tokenizer_dir, monkeypatch, slot_bits):
+    monkeypatch.setattr(chunks, "_BLOCK_BYTES", 100)
+    monkeypatch.setattr(chunks, "_MEMO_SLOT_BITS", slot_bits)
+    alike_at_both_ends = [f"beginning{middle}andending \0 \0\0" for middle in "abcé"]
+    texts = [*alike_at_both_ends, prose(40, 1), prose(40, 2)] * 3
+    assert_like_the_library(spark, tokenizer_dir / queries.PACKING_TOKENIZER, texts)
+
+
 def test_blocks_without_any_word(spark, tokenizer_dir):
     assert_like_the_library(spark, tokenizer_dir / queries.ENCODING_TOKENIZER, [None, "", " \n"])
 
