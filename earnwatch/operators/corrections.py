@@ -14,7 +14,7 @@ from earnwatch import columns as c
 from earnwatch.functions import rules
 from earnwatch.functions.money import INCOME
 from earnwatch.policy import Policy
-from earnwatch.scale.joins import lookup
+from earnwatch.scale.joins import lookup, without_keys
 from earnwatch.scale.ordering import OrderedGroups, last_per_key
 from earnwatch.scale.snapshots import Snapshot
 
@@ -74,7 +74,7 @@ def corrected_statuses(corrections: DataFrame, policy: Policy) -> DataFrame:
 
 def apply_corrections(ledger: DataFrame, standing: Snapshot) -> DataFrame:
     """Drop every row of a corrected earner-month, and add the statements that upserts supply."""
-    kept = _match_corrected(ledger, standing, "left_anti")
+    kept = without_keys(ledger, standing, c.EARNER_MONTH)
     supplied = standing.frame.where(is_upsert())
     return kept.unionByName(supplied, allowMissingColumns=True).select(*ledger.columns)
 
@@ -93,8 +93,9 @@ def filed_and_restated(ledger: DataFrame, standing: Snapshot) -> DataFrame:
 def status_changes(ledger: DataFrame, standing: Snapshot, policy: Policy) -> DataFrame:
     """Each corrected earner-month's net and status before and after its standing correction."""
     net = rules.defense_net(policy)
+    keys, size = standing.frame.select(*c.EARNER_MONTH), standing.size_of(c.EARNER_MONTH)
     before = (
-        _match_corrected(ledger, standing, "left_semi")
+        lookup(ledger, keys, c.EARNER_MONTH, "left_semi", size)
         .groupBy(*c.EARNER_MONTH)
         .agg(F.count("*").alias("rows_before"), F.max(net).alias("net_before"))
     )
@@ -140,11 +141,6 @@ def version_history(known_versions: DataFrame) -> DataFrame:
     )
 
 
-def _match_corrected(rows: DataFrame, standing: Snapshot, how: str) -> DataFrame:
-    keys = c.EARNER_MONTH
-    return lookup(rows, standing.frame.select(*keys), keys, how, standing.size_of(keys))
-
-
 def _defect() -> Column:
     known_type = F.coalesce(F.col("change_type").isin(UPSERT, DELETE), F.lit(False))
     return rules.first_match(

@@ -1,15 +1,16 @@
-"""A many-to-one join that neither broadcasts blindly nor sends a hot key to one task."""
+"""Many-to-one joins that neither broadcast blindly nor send a hot key to one task."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnwatch.functions.names import spare_name
-from earnwatch.scale.snapshots import snapshot
+from earnwatch.functions.names import named, spare_name
+from earnwatch.scale.snapshots import Snapshot, snapshot
 
 BROADCAST_SETTING = "spark.earnwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -17,6 +18,13 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY_BUCKETS = 16_384
 HOT_SHARE = 0.001
 
+# A Bloom filter is a table of 64-bit words, and a key sets three bits in one of them. About one
+# other key in a hundred passes at the usual load, and one in six at the highest.
+_BITS_PER_KEY = 3
+_USUAL_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 16
+_BROADCAST_BYTES_PER_WORD = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -38,12 +46,30 @@ def lookup(
     if table_size is None:
         stored = snapshot(table)
         table, table_size = stored.frame, stored.size
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if table_size <= limit:
+    if table_size <= _broadcast_limit(rows):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, on, how)
 
 
+def without_keys(rows: DataFrame, table: Snapshot, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in a table, for wide rows of which most stay.
+
+    Keys too large to broadcast are reduced to a Bloom filter that is not. Rows that fail it cannot
+    match and are never shuffled; a second scan takes the others through the exact join. If even a
+    filter would be too large, all rows go through that join. The result is the same in every case.
+    """
+    keys, size, limit = table.frame.select(*on), table.size_of(on), _broadcast_limit(rows)
+    columns = [named(name) for name in rows.columns]
+    words = min(table.count // _USUAL_KEYS_PER_WORD + 1, limit // _BROADCAST_BYTES_PER_WORD)
+    # Equal values of different types have different hashes.
+    same_types = keys.dtypes == rows.select(*on).dtypes
+    if size <= limit or table.count > words * _MOST_KEYS_PER_WORD or not same_types:
+        return lookup(rows, keys, on, "left_anti", size).select(*columns)
+    suspects, cleared = _screen(rows, keys, on, words)
+    unmatched = lookup(suspects, keys, on, "left_anti", size)
+    return cleared.select(*columns).union(unmatched.select(*columns))
+
+
 def key_bucket(keys: Sequence[str]) -> Column:
     """One of a fixed number of hash buckets for a key, null keys included."""
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
@@ -66,6 +92,26 @@ def heavy_buckets(rows: DataFrame, keys: Sequence[str], share: float) -> tuple[d
     return dict(found.heavy), found.total or 0
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _screen(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a Bloom filter of the keys lets pass, and the rest."""
+    word, bits = spare_name("word", rows), spare_name("bits", rows)
+    place, pattern = F.pmod(F.xxhash64(*on), F.lit(words)), F.hash(*on)
+    # A shift reads only the lowest six bits of its distance.
+    distances = (F.shiftright(pattern, 6 * n) for n in range(_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), by) for by in distances)
+    own_bits = reduce(lambda a, b: a.bitwiseOR(b), ones)
+    bloom = keys.groupBy(place.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    marked = rows.withColumn(word, place).join(F.broadcast(bloom), word, "left")
+    passes = F.zeroifnull(bits).bitwiseAND(own_bits) == own_bits
+    return marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Split each hot key into pieces of about ``HOT_SHARE`` and copy its table rows to each."""
     heavy, total = heavy_buckets(rows, on, HOT_SHARE)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnwatch.scale.joins import BROADCAST_SETTING, lookup
+from earnwatch.scale import joins
+from earnwatch.scale.joins import BROADCAST_SETTING, lookup, without_keys
 from earnwatch.scale.ordering import OrderedGroups, first_per_group, sort_evenly
 from earnwatch.scale.snapshots import snapshot
 from earnwatch.sources.folders import CHECKPOINT_SETTING, shared_folder
@@ -60,6 +61,33 @@ def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
     assert is_broadcast(10) and not is_broadcast(1000)
 
 
+@pytest.mark.parametrize(
+    "limit, key_type, shuffled",
+    [
+        (10_000, "long", range(1)),
+        (4_000, "long", range(900, 1000)),
+        (4_000, "int", [ROWS]),
+        (100, "long", [ROWS]),
+    ],
+    ids=["keys broadcast", "filter broadcast", "other type of key", "no room for a filter"],
+)
+def test_rows_that_cannot_match_bypass_the_join(spark, monkeypatch, limit, key_type, shuffled):
+    session, counts, join = spread_session(spark), [], joins._salted_join
+
+    def counted(rows: DataFrame, *others) -> DataFrame:
+        counts.append(rows.count())
+        return join(rows, *others)
+
+    monkeypatch.setattr(joins, "_salted_join", counted)
+    session.conf.set(BROADCAST_SETTING, limit)
+    key = F.nullif(F.col("id") % 3000, F.lit(2999))
+    rows = session.range(ROWS).select("id", key, "id").toDF("_bits", "key", "a.b")
+    table = snapshot(session.range(300).select(F.col("id").cast(key_type).alias("key")))
+    kept = sorted(map(tuple, without_keys(rows, table, ["key"]).collect()))
+    assert kept == [tuple(row) for row in rows.collect() if row.key is None or row.key >= 300]
+    assert sum(counts) in shuffled
+
+
 def test_a_sort_splits_runs_of_identical_rows(skewed):
     ordered = sort_evenly(skewed.select("key"), "key")
     keys = [row.key for row in ordered.collect()]
