@@ -14,7 +14,7 @@ from earnwatch.functions.names import named, spare_name
 from earnwatch.llm.blocks import map_blocks, whole_text
 from earnwatch.llm.components import connected_components
 from earnwatch.llm.dedup.pigeonring import Ring, near_links
-from earnwatch.scale.joins import lookup
+from earnwatch.scale.joins import lookup, without_keys
 from earnwatch.scale.snapshots import snapshot
 
 SHINGLE_WORDS = 3
@@ -94,9 +94,9 @@ def drop_near_duplicates(
     set_aside = snapshot(by_id.where(~F.col("leads") | F.col("shared")), unclear=unclear)
     columns = [named(name) for name in docs.columns]
     has_id = F.col("doc_id").isNotNull()
-    kept = lookup(docs.where(has_id), set_aside.frame, ["doc_id"], "left_anti", set_aside.size)
+    kept = without_keys(docs.where(has_id), set_aside, ["doc_id"])
     if not set_aside.tallies["unclear"]:
-        return kept.select(*columns)
+        return kept
 
     # A null or repeated id does not single out a row, so these rows are found by fingerprint.
     def with_unclear_id(rows: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def drop_near_duplicates(
         .groupBy(group)
         .agg(F.min_by(F.struct(*columns), whole_text("text")).alias("row"))
     )
-    return kept.select(*columns).union(chosen.select("row.*"))
+    return kept.union(chosen.select("row.*"))
 
 
 def _simhash(words: list[bytes], shingle_words: int) -> int:
