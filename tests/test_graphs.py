@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
 import pytest
 
+from earnwatch.graphs import hierarchy
 from earnwatch.graphs.components import connected_components, strong_components
 from earnwatch.graphs.hierarchy import descendant_totals, trace_roots
 from earnwatch.scale.snapshots import Snapshot, snapshot
@@ -96,7 +98,14 @@ def tangle() -> list[tuple[str, str]]:
     return edges + edges[:50]
 
 
-def test_roots_and_depths(spark, parents, passes):
+def test_roots_and_depths(spark, parents, monkeypatch):
+    passes = []
+
+    def recorded(*args, **kwargs) -> Snapshot:
+        passes.append(snapshot(*args, **kwargs))
+        return passes[-1]
+
+    monkeypatch.setattr(hierarchy, "snapshot", recorded)
     above = distances(parents.items())
     expected = {}
     for node, steps in above.items():
@@ -105,6 +114,7 @@ def test_roots_and_depths(spark, parents, passes):
     links = snapshot(edge_frame(spark, parents.items(), ("node", "parent")))
     assert bag(trace_roots(links), "node", "parent", "root", "depth") == expected
     assert len(passes) <= 12
+    assert all(after.count == before.tallies["open"] for before, after in pairwise(passes))
 
 
 def test_descendant_totals(spark, parents, passes):
