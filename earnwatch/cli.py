@@ -72,6 +72,11 @@ def _load(arguments: argparse.Namespace, policy: Policy) -> None:
     _print_quarantine(store)
 
 
+def _compact(arguments: argparse.Namespace, policy: Policy) -> None:
+    months = LedgerStore(_loaded_warehouse(arguments)).compact()
+    print(f"months compacted: {', '.join(months) or 'none'}")
+
+
 def _report(arguments: argparse.Namespace, policy: Policy) -> None:
     chosen = select_reports(arguments.report)
     report_stored_ledger(_loaded_warehouse(arguments), policy, chosen).show(truncate=False)
@@ -178,6 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", choices=["append", "replace", "replace-month"], default="append")
     load.set_defaults(command=_load)
 
+    compact = commands.add_parser("compact", help="merge the stored ledger's small files")
+    compact.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    compact.set_defaults(command=_compact)
+
     report = commands.add_parser(
         "report", parents=[policy], help="write reports and exports from the stored ledger"
     )

@@ -17,6 +17,7 @@ from earnwatch import columns as c
 from earnwatch.functions import csv_text
 from earnwatch.functions.rules import first_match
 from earnwatch.scale.joins import lookup
+from earnwatch.scale.snapshots import Snapshot, snapshot
 
 REASON = "reason"
 BAD_HEADER = "BAD_HEADER"
@@ -40,12 +41,35 @@ def is_header() -> Column:
     return F.col(c.LINE_NO) == 1
 
 
-def check_lines(lines: DataFrame, null_tokens: Collection[str] = csv_text.NULL_TOKENS) -> DataFrame:
+def read_headers(lines: DataFrame) -> Snapshot:
+    """Each header's ``width``, null if it is bad, and the columns' ``positions``, -1 if absent."""
+    names, ledger_names = F.col("names"), F.lit(list(c.LEDGER))
+    # The intersection drops both unknown and repeated names.
+    well_named = F.array_size(F.array_intersect(names, ledger_names))
+    width = F.when(well_named == F.array_size(names), well_named)
+    positions = F.transform(ledger_names, lambda n: (F.array_position(names, n) - 1).cast("int"))
+    return snapshot(
+        lines.where(is_header())
+        .withColumn("record", _record())
+        .withColumn("names", csv_text.split_record(F.col("record")))
+        .select(c.FILE_NAME, width.alias("width"), positions.alias("positions"))
+    )
+
+
+def check_lines(
+    lines: DataFrame,
+    null_tokens: Collection[str] = csv_text.NULL_TOKENS,
+    headers: Snapshot | None = None,
+) -> DataFrame:
     """Every line that is neither empty nor a good header, as ledger values or with a reason.
 
     A file whose header is missing or malformed, repeats a name or names a column that the ledger
     lacks is refused whole. Columns that a header leaves out are null.
+
+    Args:
+        headers: What :func:`read_headers` gave for these lines, if the caller has it already.
     """
+    headers = headers or read_headers(lines)
     refused, fields = F.col("width").isNull(), F.col("fields")
     in_ledger_order = F.transform(
         "positions", lambda index: csv_text.without_null_token(F.get(fields, index), null_tokens)
@@ -59,7 +83,7 @@ def check_lines(lines: DataFrame, null_tokens: Collection[str] = csv_text.NULL_T
         ]
     )
     return (
-        lookup(lines, _layouts(lines.where(is_header())), [c.FILE_NAME], "left")
+        lookup(lines, headers.frame.where(~refused), [c.FILE_NAME], "left", headers.size)
         .where(~_is_empty() & (refused | ~is_header()))
         .withColumn("record", _record())
         .withColumn("fields", csv_text.split_record(F.col("record")))
@@ -100,20 +124,6 @@ def _is_empty() -> Column:
     return text.isin("", "\r") | (is_header() & only_mark)
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """For each good header, its ``width`` and the ledger columns' ``positions``, -1 if absent."""
-    names, ledger_names = F.col("names"), F.lit(list(c.LEDGER))
-    # The intersection drops both unknown and repeated names.
-    well_named = F.array_size(F.array_intersect(names, ledger_names))
-    positions = F.transform(ledger_names, lambda n: (F.array_position(names, n) - 1).cast("int"))
-    return (
-        headers.withColumn("record", _record())
-        .withColumn("names", _evaluated_here(csv_text.split_record(F.col("record"))))
-        .where(well_named == F.array_size(names))
-        .select(c.FILE_NAME, F.array_size(names).alias("width"), positions.alias("positions"))
-    )
-
-
 def _field(name: str) -> Column:
     return F.get("bound", c.LEDGER.index(name))
 

@@ -88,11 +88,15 @@ class LedgerStore:
     @temporary_snapshots()
     def load(self, lines: DataFrame) -> None:
         """Make a delivery the whole ledger, in place of all that was stored."""
-        checked = validation.check_lines(lines, self._null_tokens)
+        headers = validation.read_headers(lines)
+        checked = validation.check_lines(lines, self._null_tokens, headers)
         with changing(self.folder) as change, cached(checked):
+            rejected = validation.rejected(checked)
+            # A file with any content has a header or is refused, so no scan is needed for names.
+            files = headers.frame.select(c.FILE_NAME).union(rejected.select(c.FILE_NAME))
             self._rows.replace(validation.accepted(checked), change)
-            self._quarantine.replace(validation.rejected(checked), change)
-            self._applied.replace(_filled(_file_names(lines), _APPLIED), change)
+            self._quarantine.replace(rejected, change)
+            self._applied.replace(_filled(files.distinct(), _APPLIED), change)
 
     def append(self, lines: DataFrame) -> None:
         """Add whole files, less whatever any load, reload or stream has taken from them before."""
@@ -143,6 +147,10 @@ class LedgerStore:
         else:
             self.start_from(correct(conform_ledger(opening)))
 
+    def compact(self) -> list[str]:
+        """Merge the small files that appends and batches leave, and name the months rewritten."""
+        return self._rows.compact()
+
     def _settled_rows(self) -> MonthlyTable:
         if unfinished_changes(self.folder):
             raise RuntimeError(f"{self.folder.path} is half changed; let its writer run to the end")

@@ -61,6 +61,10 @@ class Folder:
         """The names that Spark reads: all but markers and other hidden ones."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes of all files within the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def move_to(self, target: Folder) -> None:
         """Give the folder or file another path, which must be free."""
         self._files.mkdirs(target._location.getParent())

@@ -22,6 +22,7 @@ from earnwatch.sources.warehouse import Table
 
 MONTH = "month"
 UNDATED = "undated"
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 # An empty marker file in a month's folder, which Spark skips when it reads.
 _VERSION = "_VERSION."
@@ -104,6 +105,19 @@ class MonthlyTable:
         with changing(self._table.folder) as change:
             self.replace_months(revise(self.read_months(months)), months, change)
 
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
+        """Rewrite the months that have several files of a small average size, and name them."""
+
+        def is_fragmented(month: str) -> bool:
+            folder = self._month_folder(month)
+            files = len(folder.visible_names())
+            return files > 1 and folder.size() < files * small_file_bytes
+
+        finish_changes(self._table.folder)
+        if months := list(filter(is_fragmented, self.months())):
+            self.replace_months(self.read_months(months))
+        return months
+
     def stale_months(self, versions: Mapping[str, str]) -> list[str]:
         """The months of some :func:`month_versions` that are missing or made from other inputs."""
         finish_changes(self._table.folder)

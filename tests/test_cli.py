@@ -35,6 +35,7 @@ def test_audit_then_append_then_query(command, tmp_path):
 
     (inbox / "two.csv").write_text(HEADER + "cy,2026-03,A,100\n")
     assert "rows in the ledger: 2" in command("load", *places)
+    assert "months compacted: 2026-03" in command("compact", "--warehouse", warehouse)
     assert "20100.00" in command("report", "--warehouse", warehouse, "--report", "raw")
 
     query = "SELECT net_income_defense_position FROM final_results WHERE earner_uuid = :who"

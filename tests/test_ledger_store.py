@@ -69,6 +69,35 @@ def test_an_opening_ledger_appears_whole_or_not_at_all(spark, warehouse):
     assert bag(store.read()) == bag(opening)
 
 
+def test_compacting_rewrites_only_fragmented_months_and_changes_no_row(spark, store, warehouse):
+    store.append(frame(spark, CSV_LINES, FIRST))
+    rows, january = bag(store.read_traced()), data_files(month_folder(warehouse, "2026-01"))
+    with stopping_after(Folder, "move_to"):
+        store.compact()
+    assert store.compact() == []
+    assert len(data_files(month_folder(warehouse, "2026-03"))) == 1
+    assert data_files(month_folder(warehouse, "2026-01")) == january
+    store.append(frame(spark, CSV_LINES, FIRST))
+    assert bag(store.read_traced()) == rows
+
+
+def test_a_load_records_files_without_rows_and_reads_the_lines_twice(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(name):
+        reads.add(1)
+        return name
+
+    headerless = delivery("headerless.csv", HEADER, "a,2026-03,1")[1:]
+    lines = [*SECOND, *delivery("bare.csv", HEADER), *delivery("bad.csv", "what"), *headerless]
+    name = counted.asNondeterministic()(c.FILE_NAME)
+    LedgerStore(warehouse).load(frame(spark, CSV_LINES, lines).withColumn(c.FILE_NAME, name))
+    recorded = spark.read.parquet((warehouse / "delivered_files").path)
+    assert bag(recorded, c.FILE_NAME) == {(line[c.FILE_NAME],): 1 for line in lines}
+    assert reads.value == 2 * len(lines)
+
+
 def test_a_load_replaces_everything_and_its_files_count_as_applied(spark, store):
     store.append(frame(spark, CSV_LINES, SECOND))
     store.load(frame(spark, CSV_LINES, FIRST))
