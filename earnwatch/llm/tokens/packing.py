@@ -13,7 +13,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from earnwatch.functions.names import spare_name
 from earnwatch.llm.tokens.chunks import ID_TYPE, library_encoder, token_count, token_ids
-from earnwatch.scale.snapshots import snapshot
+from earnwatch.scale.joins import lookup
+from earnwatch.scale.snapshots import Snapshot, snapshot
 
 SHARD_PIECES = 8192
 
@@ -93,7 +94,8 @@ def pack(
     A hash of ``doc_id``, ``piece`` and ``length`` deals the pieces into shards of about
     ``shard_pieces``, so that each has the corpus's mix of lengths. Each shard is packed longest
     first, by vector best-fit. Ties go to the smaller id and the earlier sequence, which makes the
-    result independent of the input's partitions.
+    result independent of the input's partitions. The exceptions are rows without an id and shards
+    that repeated rows have filled to over twice their size: those are dealt by position.
 
     Every row is placed, also one with a null id or a repeated one; a null length takes no tokens.
     An empty table stays empty. Other columns travel with their piece, except earlier ones named
@@ -104,8 +106,6 @@ def pack(
         raise ValueError(f"pieces may have at most {capacity.longest_piece} tokens")
     shard = spare_name("shard", pieces)
     shards = max(1, math.ceil(stored.count / shard_pieces))
-    # Rows without an id are told apart by their place in the stored file.
-    identity = F.coalesce(F.col("doc_id"), stored.frame.metadataColumn("_metadata")["row_index"])
 
     def pack_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -115,8 +115,8 @@ def pack(
         return rows.append_column("offset", pa.array(offsets))
 
     schema = StructType([*stored.frame.schema, *(StructField(n, LongType()) for n in _PLACE)])
-    dealt = F.pmod(F.xxhash64(identity, "piece", "length"), F.lit(shards))
-    return stored.frame.withColumn(shard, dealt).groupBy(shard).applyInArrow(pack_shard, schema)
+    dealt = _deal(stored, shard, shards, most=2 * shard_pieces)
+    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -157,3 +157,24 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         sequences[piece], offsets[piece] = chosen, capacity.tokens - room[0, chosen]
         room[:, chosen] -= need[:, 0]
     return sequences, offsets
+
+
+def _deal(pieces: Snapshot, shard: str, shards: int, most: int) -> DataFrame:
+    """Add each piece's ``shard``. One that would hold more than ``most`` is spread over all.
+
+    A row's place in the stored files tells it from its copies, and is the same when a lost task
+    runs again.
+    """
+    place, crowded = (spare_name(stem, pieces.frame) for stem in ("place", "crowded"))
+    file = pieces.frame.metadataColumn("_metadata")
+    part = F.substring_index(file["file_name"], "-", 2)
+    by_content = F.xxhash64(F.coalesce("doc_id", place), "piece", "length")
+    placed = pieces.frame.withColumn(place, F.xxhash64(part, file["row_index"]))
+    dealt = placed.withColumn(shard, F.pmod(by_content, F.lit(shards)))
+    sizes = dealt.groupBy(shard).agg((F.count("*") > most).alias(crowded))
+    overfull = snapshot(sizes.where(F.col(crowded)))
+    if overfull.count:
+        final = F.when(F.col(crowded), F.pmod(place, F.lit(shards))).otherwise(F.col(shard))
+        dealt = lookup(dealt, overfull.frame, [shard], "left", overfull.size)
+        dealt = dealt.withColumn(shard, final)
+    return dealt.drop(place, crowded)

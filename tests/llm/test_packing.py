@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -90,6 +90,18 @@ def test_shards_place_odd_rows_alike_however_the_input_is_partitioned(spark):
     count_valid_sequences(places_of(one), Capacity())
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_shards(spark):
+    rng, shards = random.Random(2), 12
+    rows = [(n, 0, rng.randint(1, 2048)) for n in range(800)] + [(-1, 0, 700)] * 400
+    pieces = with_clashes(table(spark, rows, PIECES), "count", "_place", "_crowded", "_metadata")
+    packed = pack(pieces, shard_pieces=len(rows) // shards)
+    placed = packed.collect()
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(row[:3] for row in placed) == sorted(rows)
+    count_valid_sequences(places_of(placed), Capacity())
+    assert max(Counter(row.sequence_id % shards for row in placed).values()) < len(rows) / 6
+
+
 def test_null_ids_are_placed_and_overlong_pieces_refused(spark):
     rows = pack(table(spark, [(None, 0, 1024)] * 4, PIECES)).collect()
     assert count_valid_sequences(places_of(rows), Capacity()) == 2
