@@ -16,6 +16,7 @@ from earnwatch.operators.reports import ALL_REPORTS, Audit, Report, select_repor
 from earnwatch.plans.ledger_store import LedgerStore
 from earnwatch.policy import Policy
 from earnwatch.sources import exports
+from earnwatch.sources.changes import replacing
 from earnwatch.sources.folders import Folder
 
 CONTROL_TOTAL = "control_total"
@@ -62,7 +63,8 @@ def write_reports(audit: Audit, chosen: Mapping[str, Report], warehouse: Folder)
         if report.export_name:
             exports.write_csv(rows, exports.export_folder(warehouse, report.export_name))
         else:
-            rows.write.mode("overwrite").parquet((warehouse / f"reports/{name}").path)
+            with replacing(warehouse / f"reports/{name}") as draft:
+                rows.write.parquet(draft.path)
         return written.get
 
     with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:

@@ -71,6 +71,13 @@ def changing(table: Folder, within: Change | None = None) -> Iterator[Change]:
         stage.remove()
 
 
+@contextmanager
+def replacing(target: Folder) -> Iterator[Folder]:
+    """A folder to write to, which takes the target's place if the block ends without an error."""
+    with changing(target) as change:
+        yield change.replacement(target)
+
+
 def unfinished_changes(table: Folder) -> list[Folder]:
     """The changes to a table that are committed but not wholly in place."""
     staging = _staging(table)

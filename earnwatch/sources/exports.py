@@ -1,10 +1,11 @@
-"""Files for people and systems outside Spark."""
+"""Files for people and systems outside Spark. An export that fails leaves the last one in place."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from earnwatch.sources.changes import replacing
 from earnwatch.sources.folders import Folder
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text is "".
@@ -27,7 +28,8 @@ def write_csv(rows: DataFrame, folder: Folder) -> None:
     Every part file has a header, an empty export has just that, and the parts, taken in name
     order, keep the order of the rows.
     """
-    rows.write.options(**_CSV_FORMAT).mode("overwrite").csv(folder.path)
+    with replacing(folder) as draft:
+        rows.write.options(**_CSV_FORMAT).csv(draft.path)
 
 
 def read_csv(folder: Folder, schema: StructType) -> DataFrame:
@@ -40,7 +42,8 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
 
 def write_json(rows: DataFrame, folder: Folder) -> None:
     """Write one JSON record per line in place of the earlier export, nulls spelled out."""
-    rows.write.mode("overwrite").json(folder.path, ignoreNullFields=False)
+    with replacing(folder) as draft:
+        rows.write.json(draft.path, ignoreNullFields=False)
 
 
 def read_json(folder: Folder, schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from earnwatch import Policy
 from earnwatch import columns as c
@@ -13,7 +14,7 @@ from earnwatch.catalog import jobs, sql_definition
 from earnwatch.operators.reports import REPORTS
 from earnwatch.plans import audit, views
 from earnwatch.plans.ledger_store import LedgerStore
-from earnwatch.sources import exports
+from earnwatch.sources import changes, exports
 from earnwatch.sources.inputs import LEDGER
 from earnwatch.sources.warehouse import Table
 from tests.support import bag, data_files, frame, run_sql, statement, stopping_after
@@ -73,6 +74,27 @@ def test_csv_and_json_exports_keep_every_value(spark, warehouse):
     assert bag(exports.read_json(warehouse / "json", rows.schema)) == bag(rows)
 
 
+@pytest.mark.parametrize(
+    "write, read",
+    [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)],
+    ids=["csv", "json"],
+)
+def test_an_export_outlives_a_failed_one_and_is_shelved_by_a_later_run(
+    spark, warehouse, monkeypatch, write, read
+):
+    folder, rows = warehouse / "cases", spark.range(3, numPartitions=1)
+    write(rows, folder)
+    first = {part.name for part in data_files(folder.path)}
+    with pytest.raises(Exception, match="unwritable"):
+        write(rows.select(F.raise_error("unwritable").cast("long").alias("id")), folder)
+    assert bag(read(folder, rows.schema)) == bag(rows)
+
+    monkeypatch.setattr(changes, "_own_folders", {})
+    write(rows.where("id = 2"), folder)
+    assert bag(read(folder, rows.schema)) == {(2,): 1}
+    assert {part.name for part in data_files((warehouse / "_replaced").path)} == first
+
+
 def test_the_audit_ends_alike_after_a_stop_and_counts_what_it_wrote(spark, awkward_dir, warehouse):
     def run():
         summary = audit.monthly_audit_run(spark, awkward_dir, warehouse_dir=warehouse.path)
