@@ -73,6 +73,19 @@ def passes(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def kept(monkeypatch) -> list[Snapshot]:
+    """Gains every snapshot that a hierarchy writes without discarding the one before."""
+    written = []
+
+    def recorded(*args, **kwargs) -> Snapshot:
+        written.append(snapshot(*args, **kwargs))
+        return written[-1]
+
+    monkeypatch.setattr(hierarchy, "snapshot", recorded)
+    return written
+
+
 @pytest.fixture(scope="module")
 def parents() -> dict[str, str]:
     random = Random(0)
@@ -98,14 +111,7 @@ def tangle() -> list[tuple[str, str]]:
     return edges + edges[:50]
 
 
-def test_roots_and_depths(spark, parents, monkeypatch):
-    passes = []
-
-    def recorded(*args, **kwargs) -> Snapshot:
-        passes.append(snapshot(*args, **kwargs))
-        return passes[-1]
-
-    monkeypatch.setattr(hierarchy, "snapshot", recorded)
+def test_roots_and_depths(spark, parents, kept):
     above = distances(parents.items())
     expected = {}
     for node, steps in above.items():
@@ -113,11 +119,11 @@ def test_roots_and_depths(spark, parents, monkeypatch):
         expected[node, parents.get(node), root, steps.get(root)] = 1
     links = snapshot(edge_frame(spark, parents.items(), ("node", "parent")))
     assert bag(trace_roots(links), "node", "parent", "root", "depth") == expected
-    assert len(passes) <= 12
-    assert all(after.count == before.tallies["open"] for before, after in pairwise(passes))
+    assert len(kept) <= 12
+    assert all(after.count == before.tallies["open"] for before, after in pairwise(kept))
 
 
-def test_descendant_totals(spark, parents, passes):
+def test_descendant_totals(spark, parents, passes, kept):
     weights = {node: number % 17 - 5 for number, node in enumerate(parents)}
     expected = {}
     for node, steps in distances([(parent, node) for node, parent in parents.items()]).items():
@@ -128,7 +134,10 @@ def test_descendant_totals(spark, parents, passes):
     rows = [(node, parent, weights[node]) for node, parent in parents.items()]
     links = snapshot(edge_frame(spark, rows, ("node", "parent", "weight")))
     assert bag(descendant_totals(links)) == expected
-    assert len(passes) <= 22
+    later_passes = [state for state in kept if "growing" in state.tallies]
+    assert len(passes) + len(later_passes) <= 22
+    assert all(state.frame.where("node = 'hub'").isEmpty() for state in later_passes)
+    assert later_passes[-1].count < kept[0].count
 
 
 def test_connected_components(spark, tangle, passes):
