@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnwatch.graphs.shuffling import shuffled, unshuffled
-from earnwatch.scale.joins import lookup
+from earnwatch.scale.joins import partitioned_lookup
 from earnwatch.scale.snapshots import Snapshot, snapshot
 
 ENDS = ("source", "target")
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop().frame
     for merge in reversed(merges):
         final = components.toDF("component", "final")
-        components = lookup(merge.frame, final, ["component"], "left").select(
+        components = partitioned_lookup(merge.frame, final, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -72,10 +72,11 @@ def strong_components(edges: Snapshot) -> DataFrame:
 
 def with_ends(edges: DataFrame, nodes: DataFrame, nodes_size: int) -> DataFrame:
     """The edges between listed nodes, with their columns as ``source_*`` and ``target_*``."""
+    joined = edges
     for end in ENDS:
         renamed = nodes.toDF(*(end if n == "node" else f"{end}_{n}" for n in nodes.columns))
-        edges = lookup(edges, renamed, [end], "inner", nodes_size)
-    return edges
+        joined = partitioned_lookup(joined, renamed, [end], "inner", nodes_size, edges)
+    return joined
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def _trim(edges: Snapshot) -> DataFrame:
         kept = _without_loops(edges.frame)
         for end, other in (ENDS, reversed(ENDS)):
             continued = edges.frame.select(F.col(other).alias(end)).distinct()
-            kept = lookup(kept, continued, [end], "left_semi", edges.size)
+            kept = partitioned_lookup(kept, continued, [end], "left_semi", edges.size, edges.frame)
         trimmed = snapshot(kept) if edges is given else edges.advance(kept)
         if not 0 < trimmed.count <= _TRIM_YIELD * edges.count:
             return trimmed.frame
@@ -133,8 +134,9 @@ def _first_reachers(edges: DataFrame, seed: int) -> Snapshot:
     """
     arrows = _both_ways(edges.select(*(shuffled(end, seed).alias(end) for end in ENDS)))
     arrows = arrows.withColumnRenamed("target", "node")
+    # Keys start with the node, because a sort is fast only if its first key tells rows apart.
     state = snapshot(
-        arrows.groupBy("forward", "node").agg(
+        arrows.groupBy("node", "forward").agg(
             F.least(F.min("source"), "node").alias("first"),
             F.when(F.count("*") == 1, F.min("source")).otherwise(F.col("node")).alias("top"),
         )
@@ -144,13 +146,13 @@ def _first_reachers(edges: DataFrame, seed: int) -> Snapshot:
         pointers = state.frame.withColumn("held", F.col("first")).unpivot(
             ["forward", "node", "held"], ["first", "top"], "pointer", "source"
         )
-        heard = lookup(
+        heard = partitioned_lookup(
             pointers.unionByName(arrows, allowMissingColumns=True),
             state.frame.select("forward", F.col("node").alias("source"), "first", "top"),
-            ["forward", "source"],
+            ["source", "forward"],
             table_size=state.size,
         )
-        advanced = heard.groupBy("forward", "node").agg(
+        advanced = heard.groupBy("node", "forward").agg(
             F.least(F.min("first"), F.min("held")).alias("first"),
             F.min(F.when(pointer == "top", F.col("top"))).alias("top"),
             F.bool_or(pointer.isNull()).alias("has_neighbour"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnwatch.scale import joins
-from earnwatch.scale.joins import BROADCAST_SETTING, lookup, without_keys
+from earnwatch.scale.joins import BROADCAST_SETTING, lookup, partitioned_lookup, without_keys
 from earnwatch.scale.ordering import OrderedGroups, first_per_group, sort_evenly
 from earnwatch.scale.snapshots import snapshot
 from earnwatch.sources.folders import CHECKPOINT_SETTING, shared_folder
@@ -61,6 +61,25 @@ def test_a_table_is_broadcast_by_its_measured_bytes_not_its_rows(spark):
     assert is_broadcast(10) and not is_broadcast(1000)
 
 
+def test_a_partitioned_lookup_broadcasts_only_far_below_the_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "10000")
+
+    def is_broadcast(join, count: int) -> bool:
+        return "Broadcast" in physical_plan(join(session.range(ROWS), session.range(count), ["id"]))
+
+    assert is_broadcast(lookup, 500) and not is_broadcast(partitioned_lookup, 500)
+    assert is_broadcast(partitioned_lookup, 10)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_partitioned_lookup_equals_a_plain_join(wide, skewed, how):
+    rows, table = skewed.where("id % 5 > 0"), wide.range(-1, 600).toDF("key")
+    joined = partitioned_lookup(rows, table, ["key"], how, origin=skewed)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+    assert largest_share(joined) < 1 / 5
+
+
 @pytest.mark.parametrize(
     "limit, key_type, shuffled",
     [
